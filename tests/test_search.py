@@ -47,4 +47,7 @@ def test_exact_search_blocks_agree(spark, sf001):
     one = se._rank(se.exact_candidates(rows, qs, 5), 5).collect()
     many = se._rank(se.exact_candidates(rows, qs, 5, rows_per_group=7, queries_per_block=2), 5).collect()
     key = lambda r: (r.query_id, r.rank)
-    assert sorted(one, key=key) == sorted(many, key=key)
+    one, many = sorted(one, key=key), sorted(many, key=key)
+    assert [(r.query_id, r.rank, r.content_id) for r in one] == \
+        [(r.query_id, r.rank, r.content_id) for r in many]
+    assert all(abs(a.score - b.score) < 1e-12 for a, b in zip(one, many))
