@@ -22,6 +22,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stream_path(spark: SparkSession, base: str, name: str) -> str:
+    """Path for reading table ``name`` as a file stream.
+
+    The file source needs a folder or a glob; a table stored as one file is
+    addressed by a glob that matches exactly that file.
+    """
+    path = table_path(base, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def save_table(df: DataFrame, base: str, name: str, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> str:
     """Overwrite table ``name`` under ``base``; new columns are allowed because
