@@ -105,3 +105,98 @@ def folder_preview(listing: DataFrame, root: str = OUTPUT_ROOT, limit: int = 25)
     folders = under.where(~is_file).select(folder.alias("name")).distinct().select(
         F.concat(F.lit(root), F.col("name")).alias("path"), "name", F.lit(0).cast("bigint").alias("size"))
     return files.unionByName(folders).orderBy("name").limit(limit)
+
+
+# ---------------------------------------------------------------------------
+# Running the conversion
+# ---------------------------------------------------------------------------
+
+STATUS_SCHEMA = "src string, dst string, status string, reason string, error string"
+
+
+def convert_pending(decisions: DataFrame, converter, mounts: dict[str, str] | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Convert every ``pending`` source and return one status row per
+    source: ``success``, ``failed`` (with ``'{type}: {message}'``) or the
+    ``skipped`` row it came with.
+
+    ``converter(data: bytes, name: str) -> bytes`` runs on executors; each
+    task reads its sources, converts them one by one and writes each PDF
+    through a temporary name and a rename, so a failed or repeated task
+    never leaves a partial PDF.  One file's failure does not stop the others.
+    The result must be materialised once: every evaluation converts again.
+    """
+    import pyarrow as pa
+
+    from pagewright.sources.blobs import physical, read_one, write_one
+
+    mounts = dict(mounts or {})
+    todo = decisions.where(F.col("status") == "pending")
+    if partitions:
+        todo = todo.repartition(partitions, "src")
+
+    def run(batches):
+        fs_cache: dict = {}
+        for batch in batches:
+            srcs = batch.column("src").to_pylist()
+            dsts = batch.column("dst").to_pylist()
+            status, errors = [], []
+            for src, dst in zip(srcs, dsts):
+                try:
+                    data = read_one(fs_cache, physical(src, mounts))
+                    pdf = converter(data, src.rsplit("/", 1)[-1])
+                    if not pdf:
+                        raise RuntimeError("converter produced no output")
+                    write_one(fs_cache, physical(dst, mounts), pdf)
+                    status.append("success")
+                    errors.append(None)
+                except Exception as exc:
+                    status.append("failed")
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(srcs, pa.string()), pa.array(dsts, pa.string()),
+                 pa.array(status, pa.string()), pa.array([None] * len(srcs), pa.string()),
+                 pa.array(errors, pa.string())],
+                names=["src", "dst", "status", "reason", "error"])
+
+    converted = todo.select("src", "dst").mapInArrow(run, STATUS_SCHEMA)
+    skipped = decisions.where(F.col("status") != "pending").select(
+        "src", "dst", "status", "reason", F.lit(None).cast("string").alias("error"))
+    return converted.unionByName(skipped)
+
+
+def run_summary(status: DataFrame) -> DataFrame:
+    """Found, succeeded, skipped and failed counts of a conversion run."""
+    return status.agg(
+        F.count(F.lit(1)).alias("found"),
+        F.count_if(F.col("status") == "success").alias("succeeded"),
+        F.count_if(F.col("status") == "skipped").alias("skipped"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+    )
+
+
+def soffice_converter(timeout: int = 300, binary: str = "soffice"):
+    """Converter backed by a headless office suite: the file is converted in
+    a private scratch folder of the task (own user profile, so parallel
+    conversions on one machine never share state), with a time limit; the
+    scratch folder is removed afterwards."""
+
+    def convert(data: bytes, name: str) -> bytes:
+        import os
+        import subprocess
+        import tempfile
+
+        with tempfile.TemporaryDirectory(prefix="convert-") as scratch:
+            src = os.path.join(scratch, name)
+            with open(src, "wb") as f:
+                f.write(data)
+            profile = "file://" + os.path.join(scratch, "profile")
+            subprocess.run(
+                [binary, f"-env:UserInstallation={profile}", "--headless", "--convert-to", "pdf",
+                 "--outdir", scratch, src],
+                check=True, timeout=timeout, capture_output=True)
+            stem = name.rsplit(".", 1)[0] if "." in name.lstrip(".") else name
+            with open(os.path.join(scratch, stem + ".pdf"), "rb") as f:
+                return f.read()
+
+    return convert

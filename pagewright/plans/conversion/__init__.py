@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagewright.operators import conversion as cv
-from pagewright.sources.tables import read_table
+from pagewright.sources.blobs import list_files
+from pagewright.sources.tables import load_saved, read_table, save_table
 
 
 def _listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +50,28 @@ def orphan_conversion_outputs(spark: SparkSession, tables_dir: str) -> DataFrame
 def converted_files_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 25 entries of the converted-output folder, one level deep."""
     return cv.folder_preview(_listing(spark, tables_dir))
+
+
+def run_office_conversion(spark: SparkSession, listing: DataFrame, converter, out_dir: str,
+                          mounts: dict[str, str] | None = None,
+                          src_root: str = cv.SOURCE_ROOT, dst_root: str = cv.OUTPUT_ROOT,
+                          partitions: int | None = None) -> DataFrame:
+    """The whole conversion job.
+
+    Lists the Word sources, plans mirrored destinations, skips those whose
+    PDF exists (in ``listing`` or among the files now under ``dst_root``) and
+    duplicates, converts the rest in parallel on executors, and writes
+    ``conversion_decisions``, ``conversion_status`` and
+    ``conversion_summary`` below ``out_dir``.  A rerun after a stop skips
+    everything already converted.  Returns the status table.
+    """
+    plan = cv.plan_conversions(cv.list_documents(listing, src_root), dst_root)
+    existing = listing.select("path").unionByName(
+        list_files(spark, dst_root, mounts).select("path"))
+    save_table(cv.pending_conversions(plan, existing), out_dir, "conversion_decisions")
+    decisions = load_saved(spark, out_dir, "conversion_decisions")
+    save_table(cv.convert_pending(decisions, converter, mounts, partitions), out_dir,
+               "conversion_status")
+    status = load_saved(spark, out_dir, "conversion_status")
+    save_table(cv.run_summary(status), out_dir, "conversion_summary")
+    return status

@@ -32,7 +32,9 @@ def physical(uri: str, mounts: dict[str, str] | None) -> str:
     return uri
 
 
-def _write_one(fs_cache: dict, target: str, data: bytes) -> None:
+def write_one(fs_cache: dict, target: str, data: bytes) -> None:
+    """Write ``data`` to ``target`` through a hidden temporary file and a
+    rename, so the target is either absent, the old file or the new one."""
     from pyarrow import fs as pafs
 
     # One file system per scheme and authority (container, account, bucket).
@@ -85,7 +87,7 @@ def write_files(df: DataFrame, path_col: str, bytes_col: str,
                     errors.append(f"{bytes_col} is null")
                     continue
                 try:
-                    _write_one(fs_cache, physical(p, mounts), b)
+                    write_one(fs_cache, physical(p, mounts), b)
                     written.append(True)
                     errors.append(None)
                 except Exception as exc:
@@ -138,3 +140,37 @@ def describe_files(df: DataFrame, path_col: str,
                  pa.array(digests, pa.string())], names=[path_col, "byte_length", "content_sha256"])
 
     return df.select(path_col).mapInArrow(run, out_schema)
+
+
+def list_files(spark, root: str, mounts: dict[str, str] | None = None):
+    """Listing of the files under ``root`` (a logical URI): logical ``path``,
+    ``modification_time`` and ``length``; the bytes are never read.  Like
+    every ``binaryFile`` listing it omits empty and hidden files."""
+    from pyspark.sql import functions as F
+
+    target = physical(root, mounts)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    schema = "path string, modification_time timestamp, length bigint"
+    if not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(target)
+             .select("path", F.col("modificationTime").alias("modification_time"), "length"))
+    prefix = fs.makeQualified(hpath).toString().rstrip("/") + "/"
+    logical = F.concat(F.lit(root.rstrip("/") + "/"), F.substring("path", len(prefix) + 1, 1 << 30))
+    return files.select(F.when(F.col("path").startswith(prefix), logical)
+                        .otherwise(F.col("path")).alias("path"), "modification_time", "length")
+
+
+def read_one(fs_cache: dict, target: str) -> bytes:
+    """Bytes of one file, opening each store's file system once per task."""
+    from pyarrow import fs as pafs
+
+    store = "/".join(target.split("/", 3)[:3]) if "://" in target else "file"
+    if store not in fs_cache:
+        fs_cache[store] = (pafs.FileSystem.from_uri(target)[0] if "://" in target
+                           else pafs.LocalFileSystem())
+    path = pafs.FileSystem.from_uri(target)[1] if "://" in target else target
+    with fs_cache[store].open_input_stream(path) as f:
+        return f.read()

@@ -35,7 +35,7 @@ def spark():
     # A shared folder for written tables and checkpoints; set only when the
     # environment has not named one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "work"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "work"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
