@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pagewright.functions.paths import storage_url
 from pagewright.operators import documents as dc
+from pagewright.operators import extraction as ex
 from pagewright.sources.blobs import describe_files, write_files
 from pagewright.sources.tables import load_saved, read_table, save_table, work_location
 
@@ -227,3 +228,11 @@ def upload_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     mounts = _image_mounts(spark, tables_dir, "upload_images")
     images = dc.describe_images(_raw_images(spark, tables_dir), keep_bytes=True)
     return run_upload_images(spark, images, _out(spark, "upload_images", tables_dir), mounts)
+
+
+def extract_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embedded images and one PNG render per page, decoded from the bytes
+    of every catalogued document, named and identified like the bronze
+    image table and carrying the image bytes."""
+    raw = ex.extract_images(_catalog(spark, tables_dir, with_content=True), ex.TextPageBackend())
+    return dc.describe_images(raw, keep_bytes=True)

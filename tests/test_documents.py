@@ -96,3 +96,35 @@ def test_duplicates_have_one_keeper(spark):
                            ("s://e.pdf", b"")])
     got = dc.duplicate_files(dc.catalog_documents(files, with_content=True)).orderBy("path").collect()
     assert [(r.path, r.copies, r.keeper) for r in got] == [("s://a.pdf", 2, True), ("s://b.pdf", 2, False)]
+
+
+def test_page_renders_round_trip(spark, sf001):
+    import struct
+    import zlib
+
+    import numpy as np
+
+    from pagewright.operators import extraction as ex
+
+    backend = ex.TextPageBackend()
+    renders = plans.extract_images(spark, sf001)
+    pages = plans.extract_pages(spark, sf001)
+    assert renders.count() == pages.count()
+    assert renders.where("image_kind <> 'page_render' OR image_mime <> 'image/png'").count() == 0
+    joined = renders.join(pages, ["doc_id", "page_num"]).limit(12).collect()
+    for r in joined:
+        data = bytes(r.image_bytes)
+        assert data[:8] == b"\x89PNG\r\n\x1a\n" and r.byte_length == len(data)
+        w, h = struct.unpack(">II", data[16:24])
+        assert (w, h) == (r.width, r.height) == (backend.width, backend.height)
+        idat, pos = b"", 8
+        while pos < len(data):
+            n = struct.unpack(">I", data[pos:pos + 4])[0]
+            if data[pos + 4:pos + 8] == b"IDAT":
+                idat += data[pos + 8:pos + 8 + n]
+            pos += 12 + n
+        px = np.frombuffer(zlib.decompress(idat), np.uint8).reshape(h, w + 1)[:, 1:]
+        m = backend.margin
+        cells = px[m:m + backend.rows * backend.cell_h, m:m + backend.cols * backend.cell_w]
+        grey = cells.reshape(backend.rows, backend.cell_h, backend.cols, backend.cell_w).min(axis=(1, 3)) < 255
+        assert (grey == backend.layout(r.page_text_raw)).all()
