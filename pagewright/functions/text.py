@@ -17,8 +17,14 @@ WHITESPACE_CLASS = (
 # The six characters of Java's ``\s``: space, tab, LF, VT, FF, CR.
 JAVA_WHITESPACE_CLASS = r" \t\n\x{0b}\f\r"
 
+# The same characters listed one by one, for ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _NOT_KEPT = "[^A-Za-z0-9" + WHITESPACE_CLASS + "]"
-_EDGE_WS = "^[" + WHITESPACE_CLASS + "]+|[" + WHITESPACE_CLASS + "]+$"
 _WS_RUN = "[" + WHITESPACE_CLASS + "]+"
 _JAVA_WS_RUN = "[" + JAVA_WHITESPACE_CLASS + "]+"
 
@@ -38,8 +44,8 @@ def clean_text(c: Column | str) -> Column:
     spaces survive, so that a later split on U+0020 keeps a tab inside its
     token.  ``'  Don't STOP, now!  '`` becomes ``'dont stop now'``.
     """
-    deleted = F.regexp_replace(_col(c), _NOT_KEPT, "")
-    return F.regexp_replace(F.lower(deleted), _EDGE_WS, "")
+    deleted = F.regexp_replace(_col(c), _NOT_KEPT + "+", "")
+    return F.btrim(F.lower(deleted), F.lit(WHITESPACE_CHARS))
 
 
 def normalize_whitespace(c: Column | str) -> Column:

@@ -45,7 +45,7 @@ def png_gray(pixels: np.ndarray) -> bytes:
 
     raw = np.hstack([np.zeros((h, 1), np.uint8), pixels.astype(np.uint8)]).tobytes()
     return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 0, 0, 0, 0))
-            + chunk(b"IDAT", zlib.compress(raw, 6)) + chunk(b"IEND", b""))
+            + chunk(b"IDAT", zlib.compress(raw, 1)) + chunk(b"IEND", b""))
 
 
 class TextPageBackend:

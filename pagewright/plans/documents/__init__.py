@@ -129,7 +129,7 @@ def index_text_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1200/150 chunks of each row of the shared ``documents`` table."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents", spread=True).select("doc_id", "text")
     return dc.chunk_text(docs, "text", *dc.GOLD_CHUNK, keep=["doc_id"])
 
 
@@ -234,5 +234,6 @@ def extract_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embedded images and one PNG render per page, decoded from the bytes
     of every catalogued document, named and identified like the bronze
     image table and carrying the image bytes."""
-    raw = ex.extract_images(_catalog(spark, tables_dir, with_content=True), ex.TextPageBackend())
+    files = read_table(spark, tables_dir, "doc_files", spread=True)
+    raw = ex.extract_images(dc.catalog_documents(files, with_content=True), ex.TextPageBackend())
     return dc.describe_images(raw, keep_bytes=True)

@@ -18,7 +18,7 @@ LINE_KEYS = ["corpus", "file_path", "line_no"]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return read_table(spark, tables_dir, "text_lines", spread=True)
 
 
 def _stops(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def preview_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most frequent non-stop words per language of ``documents``."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    docs = read_table(spark, tables_dir, "documents", spread=True).select("doc_id", "text", "lang")
     lines = fq.lines_from_documents(docs).select("corpus", "line")
     counts = fq.remove_stop_words(fq.word_counts(fq.tokenize(lines, ["corpus"]), ["corpus"]),
                                   _stops(spark, tables_dir))

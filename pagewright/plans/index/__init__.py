@@ -27,7 +27,7 @@ def _out(spark: SparkSession, job: str, tables_dir: str) -> str:
 
 
 def _catalog(spark: SparkSession, tables_dir: str, with_content: bool = False) -> DataFrame:
-    return dc.catalog_documents(read_table(spark, tables_dir, "doc_files"), with_content=with_content)
+    return dc.catalog_documents(read_table(spark, tables_dir, "doc_files", spread=True), with_content=with_content)
 
 
 def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,13 +47,13 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One vector per extracted image (null when it has no bytes)."""
-    images = dc.describe_images(read_table(spark, tables_dir, "raw_images"), keep_bytes=True)
+    images = dc.describe_images(read_table(spark, tables_dir, "raw_images", spread=True), keep_bytes=True)
     return images.select("image_id", "doc_id", image_embedding("image_bytes").alias("embedding"))
 
 
 def shape_image_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image index rows: stored-image path and nested page location."""
-    images = dc.describe_images(read_table(spark, tables_dir, "raw_images"))
+    images = dc.describe_images(read_table(spark, tables_dir, "raw_images", spread=True))
     return ix.shape_image_metadata(images, _catalog(spark, tables_dir))
 
 
@@ -74,8 +74,8 @@ def run_build_index(spark: SparkSession, files: DataFrame, raw_images: DataFrame
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole indexing job over the container's documents and images."""
-    return run_build_index(spark, read_table(spark, tables_dir, "doc_files"),
-                           read_table(spark, tables_dir, "raw_images"),
+    return run_build_index(spark, read_table(spark, tables_dir, "doc_files", spread=True),
+                           read_table(spark, tables_dir, "raw_images", spread=True),
                            _out(spark, "build_index", tables_dir))
 
 
@@ -107,6 +107,6 @@ def incremental_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     are re-indexed, the rest is kept as it is."""
     out = _out(spark, "incremental_index_refresh", tables_dir)
     return run_index_refresh(spark, read_table(spark, tables_dir, "search_index"),
-                             read_table(spark, tables_dir, "doc_files"),
-                             read_table(spark, tables_dir, "raw_images"),
+                             read_table(spark, tables_dir, "doc_files", spread=True),
+                             read_table(spark, tables_dir, "raw_images", spread=True),
                              posixpath.join(out, "refreshed"))

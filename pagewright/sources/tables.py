@@ -17,9 +17,22 @@ def table_path(base: str, name: str) -> str:
     return posixpath.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = False) -> DataFrame:
+    """Read ``<base>/<name>.parquet``; column pruning and filters reach the scan.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a small table stored as one large row group) is spread over all
+    cores before CPU-heavy work; a scan that already has enough splits --
+    any table at scale -- is left as it is, so no shuffle is added there.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    return spread_partitions(spark, df) if spread else df
+
+
+def spread_partitions(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` over at least ``defaultParallelism`` partitions."""
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def stream_path(spark: SparkSession, base: str, name: str) -> str:
