@@ -99,3 +99,13 @@ def test_sample_is_stable_under_repartition(spark, sf001):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     with pytest.raises(ValueError):
         fq.sample_rows(lines, 1.5, 7, "file_path")
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_vocabulary_estimate_within_five_percent(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
+    exact = {r.corpus: r.distinct_words for r in plans.corpus_stats(spark, d).collect()}
+    est = {r.corpus: r.distinct_words_estimate for r in plans.approx_vocabulary_size(spark, d).collect()}
+    assert set(est) == {c for c, n in exact.items() if n > 0}
+    for corpus, n in est.items():
+        assert abs(n - exact[corpus]) <= 0.05 * exact[corpus], corpus
