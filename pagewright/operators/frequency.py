@@ -165,3 +165,32 @@ def preview(df: DataFrame, by: list[str], order_by: list[str], offset: int, limi
     """Rows ``offset+1 .. offset+limit`` of each group in the given order."""
     ranked = top_k(df, by, [F.asc(c) for c in order_by], offset + limit, pos_col)
     return ranked.where(F.col(pos_col) > offset).withColumn(pos_col, F.col(pos_col).cast("int"))
+
+
+def distinctive_words(counts: DataFrame, by: str = "corpus", k: int = 10) -> DataFrame:
+    """Words most characteristic of each corpus against all the others.
+
+    Dunning's log-likelihood G2 compares a word's count ``a`` in the corpus
+    (``n_c`` tokens) with its count ``b`` in the other corpora (``n_o``
+    tokens): ``G2 = 2 (a ln(a / E1) + b ln(b / E2))`` with expected counts
+    ``E1 = n_c (a + b) / N`` and ``E2 = n_o (a + b) / N``.  Only words
+    relatively more frequent in the corpus than elsewhere rank; ties go to
+    the word.  With a single corpus there is nothing to compare against and
+    no row is returned.
+    """
+    corpus_tokens = bounded_broadcast(counts.groupBy(by).agg(F.sum("frequency").alias("n_c")))
+    word_tokens = counts.groupBy("word").agg(F.sum("frequency").alias("n_w"))
+    grand = counts.select(F.sum("frequency").cast("double")).scalar()
+    a = F.col("frequency").cast("double")
+    b = (F.col("n_w") - F.col("frequency")).cast("double")
+    n_c = F.col("n_c").cast("double")
+    n_o = grand - n_c
+    e1 = n_c * (a + b) / grand
+    e2 = n_o * (a + b) / grand
+    g2 = 2 * (a * F.ln(a / e1) + F.when(b > 0, b * F.ln(b / e2)).otherwise(F.lit(0.0)))
+    scored = counts.join(corpus_tokens, by).join(word_tokens, "word").where(
+        (n_o > 0) & (a * n_o > b * n_c)).select(
+        by, "word", "frequency", b.cast("bigint").alias("other_frequency"), g2.alias("log_likelihood"))
+    ranked = top_k(scored, [by], [F.desc("log_likelihood"), F.asc("word")], k)
+    return ranked.select(by, F.col("rank").cast("int"), "word", "frequency", "other_frequency",
+                         "log_likelihood")

@@ -157,10 +157,16 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
 
 def exact_candidates(rows: DataFrame, qs: DataFrame, k: int,
                      rows_per_group: int = INDEX_ROWS_PER_GROUP,
-                     queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
-    """Top ``k`` per query of every (index group, query block) pair."""
-    p = _blocks(rows.count(), rows_per_group)
-    b = _blocks(qs.count(), queries_per_block)
+                     queries_per_block: int = QUERIES_PER_BLOCK,
+                     n_rows: int | None = None, n_queries: int | None = None) -> DataFrame:
+    """Top ``k`` per query of every (index group, query block) pair.
+
+    Group counts come from ``n_rows`` / ``n_queries`` when given (an upper
+    bound such as the table's row count, which Parquet answers from its
+    footers without reading any vector), else from counting the inputs.
+    """
+    p = _blocks(rows.count() if n_rows is None else n_rows, rows_per_group)
+    b = _blocks(qs.count() if n_queries is None else n_queries, queries_per_block)
     g_rows = rows.select(F.pmod(F.xxhash64("content_id"), F.lit(p)).cast("int").alias("ib"),
                          F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("qb"),
                          "content_id", "vec")
@@ -174,7 +180,8 @@ def exact_candidates(rows: DataFrame, qs: DataFrame, k: int,
 def vector_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIMENSION) -> DataFrame:
     """Exact top-``k`` index rows per query by cosine similarity; rows and
     queries with unusable vectors are left out; ties by ``content_id``."""
-    return _rank(exact_candidates(usable_index(index, dim), usable_queries(queries, dim), k), k)
+    return _rank(exact_candidates(usable_index(index, dim), usable_queries(queries, dim), k,
+                                  n_rows=index.count(), n_queries=queries.count()), k)
 
 
 def _hyperplanes(tables: int, bits: int, dim: int, seed: int) -> np.ndarray:
@@ -211,7 +218,7 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, table
     """
     rows = usable_index(index, dim)
     qs = usable_queries(queries, dim)
-    n = rows.count()
+    n = index.count()
     bits = max(0, min(20, int(math.floor(math.log2(max(n, 1) / bucket_rows))))) if n else 0
     sig = _signature_udf(_hyperplanes(tables, bits, dim, seed), tables, bits)
     r_codes = rows.select("content_id", "vec", F.posexplode(sig("vec")).alias("t", "code"))
@@ -231,7 +238,7 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, table
              .dropDuplicates(["query_id", "content_id"]))
     short = qs.join(cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("m")), "query_id", "left") \
         .where(F.coalesce(F.col("m"), F.lit(0)) < min(k, n)).select("query_id", "vec")
-    exact = exact_candidates(rows, short, k, rows_per_group)
+    exact = exact_candidates(rows, short, k, rows_per_group, n_rows=n)
     found = cands.join(short.select("query_id"), "query_id", "left_anti")
     return _rank(found.unionByName(exact), k)
 

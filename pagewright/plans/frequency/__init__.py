@@ -156,3 +156,9 @@ def word_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = work_location(spark, "word_frequency_job", key)
     return run_word_frequency_job(spark, _lines(spark, tables_dir), _stops(spark, tables_dir),
                                   out_dir)
+
+
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten non-stop words per corpus most over-represented against the
+    other corpora, by log-likelihood."""
+    return fq.distinctive_words(_content_counts(spark, tables_dir), "corpus", 10)

@@ -12,7 +12,7 @@ QUERIES = [
     "line_counts", "clean_lines", "line_tokens", "word_counts", "top_words_with_stop_words",
     "top_words", "corpus_stats", "frequency_histogram", "rare_word_share", "tf_idf",
     "sample_lines", "sample_words", "preview_clean_lines", "documents_top_words",
-    "word_frequency_job",
+    "word_frequency_job", "distinctive_words",
 ]
 
 
@@ -22,7 +22,8 @@ def test_matches_sql(spark, sf001, name):
     assert_same(df, sf001, load_sql("pagewright.plans.frequency", name))
 
 
-@pytest.mark.parametrize("name", ["top_words", "corpus_stats", "frequency_histogram", "tf_idf"])
+@pytest.mark.parametrize("name", ["top_words", "corpus_stats", "frequency_histogram", "tf_idf",
+                                  "distinctive_words"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(plans, name)(spark, odd)
     assert_same(df, odd, load_sql("pagewright.plans.frequency", name))
