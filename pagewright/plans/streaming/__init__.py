@@ -21,8 +21,13 @@ from pagewright.streaming import jobs
 from pagewright.streaming.versioned import read_latest
 
 
+# Part of every checkpoint location: raise it when a job's state or output
+# layout changes, so a new layout never resumes from an old checkpoint.
+STATE_LAYOUT = "1"
+
+
 def _dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
-    key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{tables_dir}|{STATE_LAYOUT}".encode()).hexdigest()[:12]
     root = work_location(spark, job, key)
     return posixpath.join(root, "out"), posixpath.join(root, "checkpoint")
 
