@@ -264,7 +264,7 @@ def duplicate_files(catalog_with_content: DataFrame) -> DataFrame:
     groups = hashed.groupBy("content_hash").agg(
         F.count(F.lit(1)).cast("int").alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") > 1)
-    return hashed.join(groups, "content_hash").select(
+    return hashed.join(bounded_broadcast(groups), "content_hash").select(
         "content_hash", "path", "copies", (F.col("path") == F.col("first_path")).alias("keeper"))
 
 

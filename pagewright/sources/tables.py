@@ -62,6 +62,26 @@ def save_table(df: DataFrame, base: str, name: str, fmt: str = "parquet",
     return path
 
 
+def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet",
+                       partition_by: list[str] | None = None) -> str:
+    """Overwrite catalogue table ``name`` (``schema.table``), creating its
+    schema when missing; the table is replaced whole, so new columns are
+    allowed.  Returns the name."""
+    spark = df.sparkSession
+    if "." in name:
+        schema = name.rsplit(".", 1)[0]
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return name
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    return spark.table(name)
+
+
 def load_saved(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(posixpath.join(base, name))
 
