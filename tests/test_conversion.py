@@ -31,6 +31,7 @@ def test_destination(spark, rel, dst):
 
 def test_duplicates_and_existing(spark):
     root, out = cv.SOURCE_ROOT, cv.OUTPUT_ROOT
+    # A made-up listing for the test.
     listing = spark.createDataFrame(
         [(root + "a.doc",), (root + "a.docx",), (root + "b.docx",), (out + "b.pdf",), (root + "c.txt",)],
         "path string").selectExpr("path", "timestamp'2026-01-01' AS modification_time", "1L AS length")

@@ -35,6 +35,7 @@ def _files(spark, rows):
 
 
 def test_pages_and_errors(spark):
+    # Made-up files for the test; z.pdf is deliberately not valid UTF-8.
     files = _files(spark, [
         ("s://a/x.pdf", "one\fTWO\r\nlines\f".encode()),
         ("s://a/y.pdf", b""),
@@ -92,6 +93,7 @@ def test_export_round_trip(spark):
 
 
 def test_duplicates_have_one_keeper(spark):
+    # Made-up files for the test.
     files = _files(spark, [("s://b.pdf", b"same"), ("s://a.pdf", b"same"), ("s://c.pdf", b"other"),
                            ("s://e.pdf", b"")])
     got = dc.duplicate_files(dc.catalog_documents(files, with_content=True)).orderBy("path").collect()
