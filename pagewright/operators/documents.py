@@ -275,3 +275,15 @@ def export_summary(raw: DataFrame) -> DataFrame:
         F.count("image_bytes").alias("written"),
         F.count_if(F.col("image_bytes").isNull()).alias("skipped_null_bytes"),
     )
+
+
+def page_statistics(pages: DataFrame) -> DataFrame:
+    """Per document: pages, blank pages (nothing but whitespace), total and
+    longest page length in code points -- a check of extraction before
+    chunking."""
+    blank = F.length(normalize_whitespace("page_text_raw")) == 0
+    return pages.groupBy("doc_id").agg(
+        F.count(F.lit(1)).cast("int").alias("pages"),
+        F.count_if(blank).cast("int").alias("blank_pages"),
+        F.sum("page_text_len").cast("bigint").alias("text_len"),
+        F.max("page_text_len").cast("int").alias("longest_page"))

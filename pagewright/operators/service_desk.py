@@ -197,3 +197,26 @@ def unmatched_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
     known request of their kind."""
     return (replies.select("request_id", "kind", F.col("attempt").cast("int").alias("attempt"))
             .join(requests, ["request_id", "kind"], "left_anti").distinct())
+
+
+# Delivery-delay bands (upper bounds in seconds) of the intake report.
+DELAY_BANDS = [("under 1 minute", 60), ("under 1 hour", 3600), ("under 1 day", 86400)]
+LAST_BAND = "1 day or more"
+
+
+def intake_delays(incidents: DataFrame) -> DataFrame:
+    """Copies per delivery-delay band (``received_at - submitted_at``) with
+    the share of all copies and the longest delay in the band, in seconds;
+    the basis for choosing how late a streaming intake must still accept a
+    request.  Redelivered copies count, since each is a delivery."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / 1e6
+    band = None
+    for name, upper in DELAY_BANDS:
+        band = (F.when(delay < upper, F.lit(name)) if band is None
+                else band.when(delay < upper, F.lit(name)))
+    band = band.otherwise(F.lit(LAST_BAND))
+    per_band = incidents.select(band.alias("band"), delay.alias("delay")).groupBy("band").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("delay").alias("max_delay_seconds"))
+    total = incidents.select(F.count(F.lit(1)).cast("double")).scalar()
+    return per_band.select("band", "copies", (F.col("copies") / total).alias("share"),
+                           "max_delay_seconds")

@@ -237,3 +237,8 @@ def extract_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "doc_files", spread=True)
     raw = ex.extract_images(dc.catalog_documents(files, with_content=True), ex.TextPageBackend())
     return dc.describe_images(raw, keep_bytes=True)
+
+
+def page_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages, blank pages and text lengths of every readable document."""
+    return dc.page_statistics(dc.extract_pages(_catalog(spark, tables_dir, with_content=True)))

@@ -115,3 +115,8 @@ def callback_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Callback intake over the ``callbacks`` table."""
     return run_callback_intake(spark, _callbacks(spark, tables_dir),
                                _out(spark, "callback_intake_job", tables_dir))
+
+
+def intake_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident deliveries per delay band, for sizing late-arrival handling."""
+    return sd.intake_delays(_incidents(spark, tables_dir))
