@@ -12,12 +12,14 @@ buckets (Charikar 2002): rows and queries meet only inside shared buckets of
 ``L`` hash tables; an over-full bucket is split by salting the index side.
 Queries left with fewer than ``k`` candidates are answered exactly.
 
-Keyword search is BM25 (Robertson and Zaragoza 2009) over a posting table:
-query terms join postings on the term, scores are summed per pair.
+Keyword search is BM25 (Robertson and Zaragoza 2009), blocked the same way:
+term statistics are aggregates, and each (row group, query block) pair is
+scored in one task from an in-memory posting list of the group.
 """
 
 from __future__ import annotations
 
+import collections
 import math
 
 import numpy as np
@@ -247,40 +249,90 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, table
 # Keyword search
 # ---------------------------------------------------------------------------
 
-def postings(index: DataFrame) -> DataFrame:
-    """``(content_id, term, f)`` for title plus chunk text, with the row's
-    term count ``dl``."""
-    text = F.concat(F.coalesce(F.col("document_title"), F.lit("")), F.lit(" "),
-                    F.coalesce(F.col("content_text"), F.lit("")))
-    terms = index.select("content_id", split_terms(text).alias("terms"))
-    per_row = terms.select("content_id", F.size("terms").alias("dl"),
-                           F.explode("terms").alias("term"))
-    return per_row.groupBy("content_id", "term", "dl").agg(F.count(F.lit(1)).alias("f"))
+def _bm25_in_group(k: int, avgdl: float):
+    """Scores the queries of one block against the rows of one group:
+    per query term, NumPy adds the term's BM25 weight to the rows holding
+    it; only the top ``k`` rows with a positive score per query leave."""
+
+    def run(rows: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
+        out_q, out_c, out_s = [], [], []
+        if not rows.empty and not qs.empty:
+            ids = rows["content_id"].to_numpy()
+            dl = rows["dl"].to_numpy(dtype=np.float64)
+            norm = BM25_K1 * (1 - BM25_B + BM25_B * dl / avgdl)
+            postings_: dict = {}
+            for ri, terms in enumerate(rows["terms"]):
+                for term, f in collections.Counter(terms).items():
+                    postings_.setdefault(term, ([], []))
+                    postings_[term][0].append(ri)
+                    postings_[term][1].append(f)
+            postings_ = {t: (np.asarray(r), np.asarray(f, dtype=np.float64))
+                         for t, (r, f) in postings_.items()}
+            for qid, terms, idfs in zip(qs["query_id"], qs["terms"], qs["idfs"]):
+                scores = np.zeros(len(ids))
+                for term, idf in zip(terms, idfs):
+                    hit = postings_.get(term)
+                    if hit is not None:
+                        r, f = hit
+                        scores[r] += idf * f * (BM25_K1 + 1) / (f + norm[r])
+                pick = np.nonzero(scores > 0)[0]
+                if len(pick) > k:
+                    kth = np.partition(scores[pick], len(pick) - k)[len(pick) - k]
+                    pick = pick[scores[pick] >= kth]
+                order = sorted(pick, key=lambda j: (-scores[j], ids[j]))[:k]
+                out_q.extend([qid] * len(order))
+                out_c.extend(ids[order].tolist())
+                out_s.extend(scores[order].tolist())
+        return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"),
+                             "content_id": pd.Series(out_c, dtype="object"),
+                             "score": pd.Series(out_s, dtype="float64")})
+
+    return run
 
 
-def keyword_search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def keyword_search(index: DataFrame, queries: DataFrame, k: int = 10,
+                   rows_per_group: int = INDEX_ROWS_PER_GROUP,
+                   queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
     """Top-``k`` rows per query by BM25 of the query's distinct terms.
 
-    Collection statistics (N, average length) are one aggregate; document
-    frequencies one more; scores are the join of query terms with postings
-    on the term, summed per (query, row).  Only rows with score > 0 rank.
+    Collection statistics (N, average length) and document frequencies are
+    aggregates.  Scoring is blocked like exact vector search: rows are
+    hashed into groups, queries (with their terms' idf attached) into
+    blocks, and each (group, block) pair is scored in one task.  A term
+    found in most rows and most queries therefore costs CPU in the tasks
+    that hold them, never a (query, row) pair per match in a shuffle.  Only
+    rows with score > 0 rank; ties go to ``content_id``.
     """
-    post = postings(index)
-    lengths = index.select(F.size(split_terms(F.concat(
-        F.coalesce(F.col("document_title"), F.lit("")), F.lit(" "),
-        F.coalesce(F.col("content_text"), F.lit(""))))).alias("dl"))
-    n_rows = lengths.select(F.count(F.lit(1)).cast("double")).scalar()
-    avgdl = lengths.select(F.avg("dl")).scalar()
-    df_t = post.groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
+    text = F.concat(F.coalesce(F.col("document_title"), F.lit("")), F.lit(" "),
+                    F.coalesce(F.col("content_text"), F.lit("")))
+    rows = index.select("content_id", split_terms(text).alias("terms")).withColumn(
+        "dl", F.size("terms"))
+    stats = rows.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("dl").alias("avgdl")) \
+        .first()
+    n_rows, avgdl = stats["n"], stats["avgdl"]
+    if not n_rows:
+        return _rank(rows.select(F.lit(0).cast("long").alias("query_id"), "content_id",
+                                 F.lit(0.0).alias("score")).limit(0), k)
+    df_t = rows.select("content_id", F.explode(F.array_distinct("terms")).alias("term")) \
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
     q_terms = queries.select(F.col("query_id").cast("long").alias("query_id"),
                              F.explode(F.array_distinct(split_terms("query_text"))).alias("term"))
-    matched = q_terms.join(post, "term").join(df_t, "term")
-    idf = F.ln(1 + (n_rows - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    tf = F.col("f") * (BM25_K1 + 1) / (
-        F.col("f") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / avgdl))
-    scores = matched.groupBy("query_id", "content_id").agg(F.sum(idf * tf).alias("score")) \
-        .where(F.col("score") > 0)
-    return _rank(scores, k)
+    idf = F.ln(1 + (F.lit(n_rows) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
+    q = q_terms.join(df_t, "term").groupBy("query_id").agg(
+        F.collect_list(F.struct("term", idf.alias("idf"))).alias("t"))
+    q = q.select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("idfs"))
+    p = _blocks(int(n_rows), rows_per_group)
+    b = _blocks(queries.count(), queries_per_block)
+    g_rows = rows.select(F.pmod(F.xxhash64("content_id"), F.lit(p)).cast("int").alias("ib"),
+                         F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("qb"),
+                         "content_id", "terms", "dl")
+    g_qs = q.select(F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("ib"),
+                    F.pmod(F.xxhash64("query_id"), F.lit(b)).cast("int").alias("qb"),
+                    "query_id", "terms", "idfs")
+    scorer = _bm25_in_group(k, float(avgdl))
+    cands = (g_rows.groupBy("ib", "qb").cogroup(g_qs.groupBy("ib", "qb"))
+             .applyInPandas(lambda r, qq: scorer(r, qq), _CANDIDATES))
+    return _rank(cands, k)
 
 
 def hybrid_search(vector_ranked: DataFrame, keyword_ranked: DataFrame, k: int = 5,

@@ -51,3 +51,15 @@ def test_exact_search_blocks_agree(spark, sf001):
     assert [(r.query_id, r.rank, r.content_id) for r in one] == \
         [(r.query_id, r.rank, r.content_id) for r in many]
     assert all(abs(a.score - b.score) < 1e-12 for a, b in zip(one, many))
+
+
+def test_keyword_blocks_agree(spark, sf001):
+    index = spark.read.parquet(f"{sf001}/search_index.parquet")
+    queries = spark.read.parquet(f"{sf001}/search_queries.parquet")
+    one = se.keyword_search(index, queries, 10).collect()
+    many = se.keyword_search(index, queries, 10, rows_per_group=9, queries_per_block=3).collect()
+    key = lambda r: (r.query_id, r.rank)
+    one, many = sorted(one, key=key), sorted(many, key=key)
+    assert [(r.query_id, r.rank, r.content_id) for r in one] == \
+        [(r.query_id, r.rank, r.content_id) for r in many]
+    assert all(abs(a.score - b.score) < 1e-9 for a, b in zip(one, many))
