@@ -9,8 +9,9 @@ broadcast, and the per-task memory is bounded by the group sizes.
 
 Approximate search replaces the all-pairs product with random-hyperplane
 buckets (Charikar 2002): rows and queries meet only inside shared buckets of
-``L`` hash tables; an over-full bucket is split by salting the index side.
-Queries left with fewer than ``k`` candidates are answered exactly.
+``L`` hash tables, queries also probing neighbouring buckets; an over-full
+bucket is split by salting the index side.  Queries left with fewer than
+``k`` candidates are answered exactly.
 
 Keyword search is BM25 (Robertson and Zaragoza 2009), blocked the same way:
 term statistics are aggregates, and each (row group, query block) pair is
@@ -190,52 +191,66 @@ def _hyperplanes(tables: int, bits: int, dim: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((tables * max(bits, 1), dim))
 
 
-def _signature_udf(planes: np.ndarray, tables: int, bits: int):
-    """Pandas UDF: vector -> one bucket code per hash table."""
+def _bucket_udf(planes: np.ndarray, tables: int, bits: int, probes: int):
+    """Pandas UDF: vector -> bucket keys ``t * 2**bits + code``, one per
+    hash table, plus (for ``probes > 0``) the neighbouring buckets reached
+    by flipping each of the ``probes`` least certain bits of that table
+    (multi-probe LSH, Lv et al. 2007)."""
     weights = (1 << np.arange(bits)).astype(np.int64) if bits else np.zeros(0, np.int64)
+    offsets = (np.arange(tables, dtype=np.int64) << bits)
 
     @F.pandas_udf(ArrayType(IntegerType()))
-    def signature(vecs: pd.Series) -> pd.Series:
+    def buckets(vecs: pd.Series) -> pd.Series:
         if not bits:
-            return pd.Series([[0] * tables] * len(vecs))
-        m = _stack(vecs)
-        signs = (m @ planes.T) >= 0
-        codes = signs.reshape(len(m), tables, bits).astype(np.int64) @ weights
-        return pd.Series([row.astype(int).tolist() for row in codes])
-
-    return signature
-
-
-def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, tables: int = 16,
-                         bucket_rows: int = 64, seed: int = 17, dim: int = DIMENSION,
+            return pd.Series([offsets.tolist()] * len(vecs))
+        proj = (_stack(vecs) @ planes.T).reshape(len(vecs), tables, bits)
+        codes = (proj >= 0).astype(np.int64) @ weights + offsets
+        out = [codes]
+        if probes:
+            order = np.argsort(np.abs(proj), axis=2)[:, :, :probes]
+            for j in range(probes):
+                out.append(codes ^ (1 << order[:, :, j]))
+        keys = np.concatenate(out, axis=1)
+        return pd.Series([row.astype(int).tolist() for row in keys])
+
+    return buckets
+
+
+def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, tables: int = 8,
+                         bucket_rows: int = 64, probes: int = 8, seed: int = 17,
+                         dim: int = DIMENSION,
                          rows_per_group: int = INDEX_ROWS_PER_GROUP) -> DataFrame:
     """Approximate top-``k`` cosine search with random-hyperplane buckets.
 
     ``bits = log2(n / bucket_rows)`` hyperplanes per table give buckets of
-    about ``bucket_rows`` rows; ``tables`` independent tables raise recall.
-    Buckets above ``rows_per_group`` rows are split into salted parts (the
-    query is sent to every part), so a hot bucket never lands in one task.
-    Scores are exact cosines of the candidate pairs; queries with fewer than
-    ``k`` candidates fall back to the exact search.
+    about ``bucket_rows`` rows.  Each index row goes to one bucket per table
+    (so the shuffle carries ``tables`` copies of the index); each query also
+    probes the neighbouring buckets of its least certain bits, which raises
+    recall at the cost of query copies, not index copies.  Buckets above
+    ``rows_per_group`` rows are split into salted parts (the query is sent to
+    every part), so a hot bucket never lands in one task.  Scores are exact
+    cosines of the candidate pairs; queries with fewer than ``k`` candidates
+    fall back to the exact search.
     """
     rows = usable_index(index, dim)
     qs = usable_queries(queries, dim)
     n = index.count()
     bits = max(0, min(20, int(math.floor(math.log2(max(n, 1) / bucket_rows))))) if n else 0
-    sig = _signature_udf(_hyperplanes(tables, bits, dim, seed), tables, bits)
-    r_codes = rows.select("content_id", "vec", F.posexplode(sig("vec")).alias("t", "code"))
-    q_codes = qs.select("query_id", "vec", F.posexplode(sig("vec")).alias("t", "code"))
+    planes = _hyperplanes(tables, bits, dim, seed)
+    r_keys = rows.select("content_id", "vec",
+                         F.explode(_bucket_udf(planes, tables, bits, 0)("vec")).alias("key"))
+    q_keys = qs.select("query_id", "vec", F.explode(F.array_distinct(
+        _bucket_udf(planes, tables, bits, min(probes, bits))("vec"))).alias("key"))
     # One row per non-empty bucket: at most tables * 2**bits rows.
-    sizes = r_codes.groupBy("t", "code").agg(F.count(F.lit(1)).alias("n")).select(
-        "t", "code", F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_group)).cast("int")
-        .alias("parts"))
-    g_rows = r_codes.join(sizes, ["t", "code"]).select(
-        "t", "code", F.pmod(F.xxhash64("content_id"), F.col("parts")).cast("int").alias("part"),
+    sizes = r_keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).select(
+        "key", F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_group)).cast("int").alias("parts"))
+    g_rows = r_keys.join(sizes, "key").select(
+        "key", F.pmod(F.xxhash64("content_id"), F.col("parts")).cast("int").alias("part"),
         "content_id", "vec")
-    g_qs = q_codes.join(sizes, ["t", "code"]).select(
-        "t", "code", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+    g_qs = q_keys.join(sizes, "key").select(
+        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         "query_id", "vec")
-    cands = (g_rows.groupBy("t", "code", "part").cogroup(g_qs.groupBy("t", "code", "part"))
+    cands = (g_rows.groupBy("key", "part").cogroup(g_qs.groupBy("key", "part"))
              .applyInPandas(lambda a, q: _top_in_group(k)(a, q), _CANDIDATES)
              .dropDuplicates(["query_id", "content_id"]))
     short = qs.join(cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("m")), "query_id", "left") \

@@ -63,3 +63,30 @@ def test_keyword_blocks_agree(spark, sf001):
     assert [(r.query_id, r.rank, r.content_id) for r in one] == \
         [(r.query_id, r.rank, r.content_id) for r in many]
     assert all(abs(a.score - b.score) < 1e-9 for a, b in zip(one, many))
+
+
+def test_approx_recall_on_clustered_vectors(spark):
+    import numpy as np
+
+    # Made-up clustered vectors for the test: 16,000 rows around 400 centres.
+    rng = np.random.default_rng(5)
+    dim = 32
+    centres = rng.standard_normal((400, dim))
+    rows = centres[rng.integers(0, 400, 16000)] + 0.35 * rng.standard_normal((16000, dim))
+    qv = centres[rng.integers(0, 400, 60)] + 0.35 * rng.standard_normal((60, dim))
+    index = spark.createDataFrame(
+        [(f"r{i:05d}", [float(x) for x in v]) for i, v in enumerate(rows)],
+        "content_id string, content_embedding array<float>").repartition(8)
+    queries = spark.createDataFrame(
+        [(i, "q", [float(x) for x in v]) for i, v in enumerate(qv)],
+        "query_id long, query_text string, query_embedding array<float>")
+    exact = se.vector_search(index, queries, 5, dim=dim).collect()
+    approx = se.approx_vector_search(index, queries, 5, dim=dim).collect()
+    want, got = {}, {}
+    for r in exact:
+        want.setdefault(r.query_id, set()).add(r.content_id)
+    for r in approx:
+        got.setdefault(r.query_id, set()).add(r.content_id)
+    recall = sum(len(want[q] & got.get(q, set())) / 5 for q in want) / len(want)
+    assert all(len(v) == 5 for v in got.values()) and set(got) == set(want)
+    assert recall >= 0.9
