@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.operators import documents as dc
+from pagewright.operators import extraction as ex
 from pagewright.operators import frequency as fq
 from pagewright.operators import service_desk as sd
 from pagewright.operators.common import bounded_broadcast
@@ -121,15 +122,19 @@ def run_request_outcomes(spark: SparkSession, source: str, schema, requests: Dat
 
 
 def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
-                   max_files: int | None = None) -> None:
+                   max_files: int | None = None, image_backend=None) -> None:
     """Merge arriving files into ``bronze_pdf_bin`` by ``doc_id`` (latest
-    modification time wins) and re-extract pages only of new or changed
-    documents into ``bronze_pdf_pages`` (their old pages are replaced)."""
+    modification time wins) and extract pages and images only of new or
+    changed documents into ``bronze_pdf_pages`` and ``bronze_pdf_images``
+    (their old rows are replaced).  ``image_backend`` decodes images from
+    the bytes (default: the plain-text page renderer)."""
+    backend = image_backend if image_backend is not None else ex.TextPageBackend()
     files = _stream(spark, source, schema, max_files)
     catalog = dc.catalog_documents(files, with_content=True)
     bin_dir = posixpath.join(out_dir, "bronze_pdf_bin")
     pages_dir = posixpath.join(out_dir, "bronze_pdf_pages")
     errors_dir = posixpath.join(out_dir, "bronze_pdf_errors")
+    images_dir = posixpath.join(out_dir, "bronze_pdf_images")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("doc_id").agg(
@@ -147,6 +152,8 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
         ids = latest.select("doc_id")
         upsert(spark, dc.extract_pages(latest), batch_id, pages_dir, ["doc_id"], replaced=ids)
         upsert(spark, dc.extraction_errors(latest), batch_id, errors_dir, ["doc_id"], replaced=ids)
+        images = dc.describe_images(ex.extract_images(latest, backend), keep_bytes=True)
+        upsert(spark, images, batch_id, images_dir, ["doc_id"], replaced=ids)
         latest.unpersist()
 
     _run(catalog.writeStream.foreachBatch(merge), checkpoint)

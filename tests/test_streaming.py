@@ -96,3 +96,32 @@ def test_outcomes_with_retries_out_of_order(spark, sf001):
         _arrive(names, landing, upto)
         jobs.run_request_outcomes(spark, landing, replies.schema, requests, table, ck, max_files=1)
     assert_same(read_latest(spark, table), sf001, load_sql(PKG, "streaming_request_outcomes"))
+
+
+def test_pdf_ingest_reextracts_only_changed_files(spark):
+    from pagewright.operators import documents as dc
+
+    # Made-up files for the test.
+    schema = "path string, modification_time timestamp, length bigint, content binary"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    ck, out = os.path.join(work, "ck"), os.path.join(work, "out")
+
+    def land(name, rows):
+        df = spark.createDataFrame(
+            [(p, __import__("datetime").datetime(2026, 1, d), len(c), c) for p, d, c in rows], schema)
+        df.coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("b1", [("s://a.pdf", 1, b"one\ftwo"), ("s://b.pdf", 1, b"keep"), ("s://c.PDF", 1, b"x")])
+    jobs.run_pdf_ingest(spark, os.path.join(landing, "*"), schema, out, ck)
+    land("b2", [("s://a.pdf", 2, b"only one page"), ("s://b.pdf", 1, b"keep")])
+    jobs.run_pdf_ingest(spark, os.path.join(landing, "*"), schema, out, ck)
+    bronze = {r.path: r.length for r in read_latest(spark, os.path.join(out, "bronze_pdf_bin")).collect()}
+    assert bronze == {"s://a.pdf": 13, "s://b.pdf": 4}
+    pages = read_latest(spark, os.path.join(out, "bronze_pdf_pages"))
+    got = sorted((r.page_num, r.page_text_raw) for r in
+                 pages.join(dc.catalog_documents(spark.createDataFrame(
+                     [("s://a.pdf", None, 0, b"")], schema)).select("doc_id"), "doc_id").collect())
+    assert got == [(0, "only one page")]
+    images = read_latest(spark, os.path.join(out, "bronze_pdf_images"))
+    assert images.count() == 2
