@@ -83,6 +83,10 @@ class TextPageBackend:
         page[self.margin:self.margin + body.shape[0], self.margin:self.margin + body.shape[1]] = body
         return png_gray(page)
 
+    def pages(self, data: bytes) -> list[str]:
+        """Page texts: the UTF-8 text split at form feeds."""
+        return data.decode("utf-8").split("\f")
+
     def images(self, data: bytes) -> Iterator[tuple]:
         text = data.decode("utf-8")
         for page_num, page in enumerate(text.split("\f")):
@@ -96,6 +100,13 @@ class PdfBackend:
     def __init__(self, dpi: int = DEFAULT_DPI, max_size: int | None = None):
         self.dpi, self.max_size = dpi, max_size
 
+    def pages(self, data: bytes) -> list[str]:
+        """Text of every page, in order (a page without text gives '')."""
+        import fitz
+
+        with fitz.open(stream=data, filetype="pdf") as doc:
+            return [page.get_text() for page in doc]
+
     def images(self, data: bytes) -> Iterator[tuple]:
         import fitz
 
@@ -144,3 +155,37 @@ def extract_images(docs: DataFrame, backend) -> DataFrame:
                         [pa.array(c, t) for c, t in zip(cols, types)], names=names)
 
     return docs.select("path", "content").mapInArrow(run, RAW_IMAGE_SCHEMA)
+
+
+PAGE_SCHEMA = "doc_id string, page_num int, page_text_raw string, page_text_len int, error string"
+
+
+def extract_page_text(docs: DataFrame, backend) -> DataFrame:
+    """Pages of each document decoded by ``backend``: one row per page with
+    null ``error``, or one row with null page fields and the error message
+    for a document the backend cannot read.  Empty files give no rows.
+    ``docs`` needs ``doc_id`` and ``content``; each task holds one document's
+    pages at a time.  (The plain-text form has a native equivalent,
+    ``operators.documents.extract_pages``, that needs no Python.)"""
+    names = ["doc_id", "page_num", "page_text_raw", "page_text_len", "error"]
+    types = [pa.string(), pa.int32(), pa.string(), pa.int32(), pa.string()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_pylist()
+            contents = batch.column("content")
+            for i, doc_id in enumerate(ids):
+                data = contents[i].as_py()
+                if not data:
+                    continue
+                try:
+                    texts = backend.pages(data)
+                    rows = [(doc_id, n, t, len(t), None) for n, t in enumerate(texts)]
+                except Exception as exc:
+                    rows = [(doc_id, None, None, None, f"{type(exc).__name__}: {exc}")]
+                if rows:
+                    cols = list(zip(*rows))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(cols, types)], names=names)
+
+    return docs.select("doc_id", "content").mapInArrow(run, PAGE_SCHEMA)

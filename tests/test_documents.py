@@ -130,3 +130,16 @@ def test_page_renders_round_trip(spark, sf001):
         cells = px[m:m + backend.rows * backend.cell_h, m:m + backend.cols * backend.cell_w]
         grey = cells.reshape(backend.rows, backend.cell_h, backend.cols, backend.cell_w).min(axis=(1, 3)) < 255
         assert (grey == backend.layout(r.page_text_raw)).all()
+
+
+def test_backend_pages_agree_with_native_split(spark, sf001):
+    from pagewright.operators import extraction as ex
+
+    files = spark.read.parquet(f"{sf001}/doc_files.parquet")
+    cat = dc.catalog_documents(files, with_content=True)
+    decoded = ex.extract_page_text(cat, ex.TextPageBackend())
+    pages = decoded.where("error IS NULL").select("doc_id", "page_num", "page_text_raw", "page_text_len")
+    native = dc.extract_pages(cat)
+    assert sorted(pages.collect()) == sorted(native.collect())
+    errors = {r.doc_id for r in decoded.where("error IS NOT NULL").collect()}
+    assert errors == {r.doc_id for r in dc.extraction_errors(cat).collect()}
