@@ -41,9 +41,12 @@ BM25_B = 0.75
 # Reciprocal-rank-fusion constant.
 RRF_K = 60
 
-# Bounds on the rows one scoring task holds.
-INDEX_ROWS_PER_GROUP = 20_000
-QUERIES_PER_BLOCK = 1_024
+# Bounds on the rows one scoring task holds.  Index rows are replicated
+# once per query block and queries once per index group, so blocks of
+# queries are large (queries are usually far fewer than index rows) and are
+# scored in small chunks inside the task.
+INDEX_ROWS_PER_GROUP = 10_000
+QUERIES_PER_BLOCK = 8_192
 
 
 def index_vector_check(index: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -104,34 +107,35 @@ def _stack(col: pd.Series) -> np.ndarray:
         np.zeros((0, 0))
 
 
-def _top_in_group(k: int):
+def _top_in_group(k: int, chunk: int = 512):
     """Scores every (query, row) pair of one group with NumPy and returns
     the top ``k`` rows per query (all ties at the k-th score kept, so the
-    final order by score then id stays exact)."""
+    final order by score then id stays exact).  Queries are scored
+    ``chunk`` at a time, so the score matrix stays small whatever the block
+    size."""
 
     def run(rows: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or qs.empty:
-            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"),
-                                 "content_id": pd.Series([], dtype="object"),
-                                 "score": pd.Series([], dtype="float64")})
-        m = _stack(rows["vec"])
-        q = _stack(qs["vec"])
-        m /= np.linalg.norm(m, axis=1, keepdims=True)
-        q /= np.linalg.norm(q, axis=1, keepdims=True)
-        scores = q @ m.T
-        ids = rows["content_id"].to_numpy()
         out_q, out_c, out_s = [], [], []
-        for qi, qid in enumerate(qs["query_id"].to_numpy()):
-            s = scores[qi]
-            if len(s) > k:
-                kth = np.partition(s, len(s) - k)[len(s) - k]
-                pick = np.nonzero(s >= kth)[0]
-            else:
-                pick = np.arange(len(s))
-            order = sorted(pick, key=lambda j: (-s[j], ids[j]))[:k]
-            out_q.extend([qid] * len(order))
-            out_c.extend(ids[order].tolist())
-            out_s.extend(s[order].tolist())
+        if not rows.empty and not qs.empty:
+            m = _stack(rows["vec"])
+            m /= np.linalg.norm(m, axis=1, keepdims=True)
+            ids = rows["content_id"].to_numpy()
+            qids = qs["query_id"].to_numpy()
+            for start in range(0, len(qs), chunk):
+                q = _stack(qs["vec"].iloc[start:start + chunk])
+                q /= np.linalg.norm(q, axis=1, keepdims=True)
+                scores = q @ m.T
+                for qi, qid in enumerate(qids[start:start + chunk]):
+                    s = scores[qi]
+                    if len(s) > k:
+                        kth = np.partition(s, len(s) - k)[len(s) - k]
+                        pick = np.nonzero(s >= kth)[0]
+                    else:
+                        pick = np.arange(len(s))
+                    order = sorted(pick, key=lambda j: (-s[j], ids[j]))[:k]
+                    out_q.extend([qid] * len(order))
+                    out_c.extend(ids[order].tolist())
+                    out_s.extend(s[order].tolist())
         return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"),
                              "content_id": pd.Series(out_c, dtype="object"),
                              "score": pd.Series(out_s, dtype="float64")})
