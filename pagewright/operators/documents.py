@@ -264,7 +264,10 @@ def duplicate_files(catalog_with_content: DataFrame) -> DataFrame:
     groups = hashed.groupBy("content_hash").agg(
         F.count(F.lit(1)).cast("int").alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") > 1)
-    return hashed.join(bounded_broadcast(groups), "content_hash").select(
+    # No size check here: counting the groups would hash every file twice.
+    # At run time AQE broadcasts the (small) group table or splits a hot
+    # hash's partition of ``hashed``.
+    return hashed.join(groups, "content_hash").select(
         "content_hash", "path", "copies", (F.col("path") == F.col("first_path")).alias("keeper"))
 
 

@@ -178,7 +178,9 @@ def distinctive_words(counts: DataFrame, by: str = "corpus", k: int = 10) -> Dat
     the word.  With a single corpus there is nothing to compare against and
     no row is returned.
     """
-    corpus_tokens = bounded_broadcast(counts.groupBy(by).agg(F.sum("frequency").alias("n_c")))
+    # One row per corpus; AQE broadcasts it at run time (a size check up
+    # front would count every token once more).
+    corpus_tokens = counts.groupBy(by).agg(F.sum("frequency").alias("n_c"))
     word_tokens = counts.groupBy("word").agg(F.sum("frequency").alias("n_w"))
     grand = counts.select(F.sum("frequency").cast("double")).scalar()
     a = F.col("frequency").cast("double")
