@@ -118,11 +118,17 @@ def work_root(spark: SparkSession) -> str:
 
     Written intermediate tables, exported files and streaming checkpoints
     live below it, so that every executor sees them and they survive the loss
-    of any one machine.
+    of any one machine.  Only a local-mode session without the setting (one
+    machine, nothing to share) gets a fresh temporary folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pagewright-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root
