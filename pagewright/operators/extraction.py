@@ -35,15 +35,18 @@ RAW_IMAGE_SCHEMA = ("path string, page_num int, image_kind string, image_index i
 DEFAULT_DPI = 150
 
 
-def png_gray(pixels: np.ndarray) -> bytes:
-    """8-bit greyscale PNG of a 2-D uint8 array (no alpha)."""
-    h, w = pixels.shape
+def png_gray(pixels: np.ndarray, filtered: bool = False) -> bytes:
+    """8-bit greyscale PNG of a 2-D uint8 array (no alpha).  With
+    ``filtered`` the array already starts every row with its filter byte."""
+    h, w = pixels.shape[0], pixels.shape[1] - (1 if filtered else 0)
 
     def chunk(kind: bytes, data: bytes) -> bytes:
         return (struct.pack(">I", len(data)) + kind + data
                 + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF))
 
-    raw = np.hstack([np.zeros((h, 1), np.uint8), pixels.astype(np.uint8)]).tobytes()
+    if not filtered:
+        pixels = np.hstack([np.zeros((h, 1), np.uint8), pixels.astype(np.uint8)])
+    raw = np.ascontiguousarray(pixels, dtype=np.uint8).tobytes()
     return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 0, 0, 0, 0))
             + chunk(b"IDAT", zlib.compress(raw, 1)) + chunk(b"IEND", b""))
 
@@ -75,13 +78,19 @@ class TextPageBackend:
         return grid
 
     def render(self, text: str) -> bytes:
-        page = np.full((self.height, self.width), 255, dtype=np.uint8)
-        glyph = np.full((self.cell_h, self.cell_w), 255, dtype=np.uint8)
-        glyph[self.cell_h // 4: self.cell_h - self.cell_h // 6, : max(1, self.cell_w - 2)] = 96
-        cells = np.where(self.layout(text)[:, :, None, None], glyph, np.uint8(255))
-        body = cells.transpose(0, 2, 1, 3).reshape(self.rows * self.cell_h, self.cols * self.cell_w)
-        page[self.margin:self.margin + body.shape[0], self.margin:self.margin + body.shape[1]] = body
-        return png_gray(page)
+        # Column 0 of each row is the PNG filter byte (0, none).
+        page = np.full((self.height, self.width + 1), 255, dtype=np.uint8)
+        page[:, 0] = 0
+        grid = self.layout(text)
+        top, left = self.margin, self.margin + 1
+        ink_rows = range(self.cell_h // 4, self.cell_h - self.cell_h // 6)
+        ink_cols = np.repeat(grid, self.cell_w, axis=1)
+        ink_cols[:, (np.arange(ink_cols.shape[1]) % self.cell_w) >= max(1, self.cell_w - 2)] = False
+        band = np.where(ink_cols, np.uint8(96), np.uint8(255))
+        for dy in ink_rows:
+            page[top + dy: top + self.rows * self.cell_h: self.cell_h,
+                 left: left + band.shape[1]] = band
+        return png_gray(page, filtered=True)
 
     def pages(self, data: bytes) -> list[str]:
         """Page texts: the UTF-8 text split at form feeds."""
