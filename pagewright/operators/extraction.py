@@ -198,3 +198,31 @@ def extract_page_text(docs: DataFrame, backend) -> DataFrame:
                         [pa.array(c, t) for c, t in zip(cols, types)], names=names)
 
     return docs.select("doc_id", "content").mapInArrow(run, PAGE_SCHEMA)
+
+
+def render_text_pages(pages: DataFrame, backend: TextPageBackend | None = None) -> DataFrame:
+    """Page renders of plain-text documents, one task input row per page.
+
+    ``pages`` has ``path``, ``page_num`` and ``page_text_raw`` (as from
+    ``operators.documents.extract_pages``).  Rendering page rows rather
+    than whole documents keeps a document with very many pages from
+    becoming one long task: pages of one document spread over all tasks.
+    """
+    backend = backend or TextPageBackend()
+    names = ["path", "page_num", "image_kind", "image_index", "xref", "ext", "image_bytes",
+             "width", "height"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            texts = batch.column("page_text_raw").to_pylist()
+            yield pa.RecordBatch.from_arrays([
+                batch.column("path"), batch.column("page_num").cast(pa.int32()),
+                pa.array(["page_render"] * n, pa.string()), pa.nulls(n, pa.int32()),
+                pa.nulls(n, pa.int64()), pa.array(["png"] * n, pa.string()),
+                pa.array([backend.render(t) for t in texts], pa.binary()),
+                pa.array([backend.width] * n, pa.int32()),
+                pa.array([backend.height] * n, pa.int32()),
+            ], names=names)
+
+    return pages.select("path", "page_num", "page_text_raw").mapInArrow(run, RAW_IMAGE_SCHEMA)

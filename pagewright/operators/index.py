@@ -18,6 +18,7 @@ from pagewright.functions.vectors import is_usable
 from pagewright.operators import documents as dc
 from pagewright.operators.common import bounded_broadcast
 from pagewright.operators.embedding import image_embedding, text_embedding
+from pagewright.sources.tables import rebalance
 
 # Container of the images the index stores.
 INDEX_IMAGE_ROOT = "abfss://indeximages@docstore01.dfs.example.net/"
@@ -91,9 +92,12 @@ def build_index(files: DataFrame, raw_images: DataFrame, encoder=None) -> DataFr
     text = dc.whole_document_text(catalog)
     chunks = dc.chunk_text(text, "text", *dc.INDEX_CHUNK, keep=["doc_id"])
     meta = catalog.drop("content")
-    text_part = embed_text_rows(text_rows(chunks, meta), encoder)
+    spark = files.sparkSession
+    # Chunks and images of one large document arrive together; spread them
+    # before the embedding model so no task embeds a whole huge document.
+    text_part = embed_text_rows(rebalance(spark, text_rows(chunks, meta)), encoder)
     images = dc.describe_images(raw_images, keep_bytes=True)
-    image_part = embed_image_rows(shape_image_metadata(images, meta), encoder)
+    image_part = embed_image_rows(rebalance(spark, shape_image_metadata(images, meta)), encoder)
     return assemble_index(text_part, image_part)
 
 

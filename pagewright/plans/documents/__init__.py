@@ -17,7 +17,8 @@ from pagewright.functions.paths import storage_url
 from pagewright.operators import documents as dc
 from pagewright.operators import extraction as ex
 from pagewright.sources.blobs import describe_files, write_files
-from pagewright.sources.tables import load_saved, read_table, save_table, work_location
+from pagewright.sources.tables import (load_saved, read_table, rebalance, save_table,
+                                       work_location)
 
 PAGE_META = ["doc_id", "path", "file_name"]
 
@@ -231,11 +232,14 @@ def upload_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embedded images and one PNG render per page, decoded from the bytes
-    of every catalogued document, named and identified like the bronze
-    image table and carrying the image bytes."""
-    files = read_table(spark, tables_dir, "doc_files", spread=True)
-    raw = ex.extract_images(dc.catalog_documents(files, with_content=True), ex.TextPageBackend())
+    """One PNG render per page decoded from the bytes of every catalogued
+    document (the plain-text form holds no embedded pictures), named and
+    identified like the bronze image table and carrying the image bytes.
+    Pages are split natively and rendered page by page, so work spreads
+    evenly however many pages one document has.  For PDF files use
+    ``operators.extraction.extract_images`` with ``PdfBackend``."""
+    pages = dc.extract_pages(_catalog(spark, tables_dir, with_content=True), keep=["path"])
+    raw = ex.render_text_pages(rebalance(spark, pages))
     return dc.describe_images(raw, keep_bytes=True)
 
 

@@ -19,6 +19,7 @@ from pagewright.operators import extraction as ex
 from pagewright.operators import frequency as fq
 from pagewright.operators import service_desk as sd
 from pagewright.operators.common import bounded_broadcast
+from pagewright.sources.tables import rebalance, spread_partitions
 from pagewright.streaming.versioned import read_latest, upsert
 
 
@@ -147,12 +148,19 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
             latest = latest.join(seen, "doc_id", "left").where(
                 F.col("_prev_time").isNull()
                 | (F.col("modification_time") > F.col("_prev_time"))).drop("_prev_time")
-        latest.persist()
+        # Decoding and rendering are CPU-heavy: use every core even when the
+        # micro-batch arrived as a single split.
+        latest = spread_partitions(spark, latest).persist()
         upsert(spark, latest, batch_id, bin_dir, ["doc_id"])
         ids = latest.select("doc_id")
         upsert(spark, dc.extract_pages(latest), batch_id, pages_dir, ["doc_id"], replaced=ids)
         upsert(spark, dc.extraction_errors(latest), batch_id, errors_dir, ["doc_id"], replaced=ids)
-        images = dc.describe_images(ex.extract_images(latest, backend), keep_bytes=True)
+        if isinstance(backend, ex.TextPageBackend):
+            pages = rebalance(spark, dc.extract_pages(latest, keep=["path"]))
+            raw = ex.render_text_pages(pages, backend)
+        else:
+            raw = ex.extract_images(latest, backend)
+        images = dc.describe_images(raw, keep_bytes=True)
         upsert(spark, images, batch_id, images_dir, ["doc_id"], replaced=ids)
         latest.unpersist()
 

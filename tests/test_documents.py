@@ -143,3 +143,13 @@ def test_backend_pages_agree_with_native_split(spark, sf001):
     assert sorted(pages.collect()) == sorted(native.collect())
     errors = {r.doc_id for r in decoded.where("error IS NOT NULL").collect()}
     assert errors == {r.doc_id for r in dc.extraction_errors(cat).collect()}
+
+
+def test_page_rows_render_like_documents(spark, sf001):
+    from pagewright.operators import extraction as ex
+
+    cat = dc.catalog_documents(spark.read.parquet(f"{sf001}/doc_files.parquet"), with_content=True)
+    by_doc = ex.extract_images(cat, ex.TextPageBackend())
+    by_page = ex.render_text_pages(dc.extract_pages(cat, keep=["path"]))
+    key = lambda r: (r.path, r.page_num)
+    assert sorted(by_doc.collect(), key=key) == sorted(by_page.collect(), key=key)
