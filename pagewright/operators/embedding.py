@@ -40,12 +40,13 @@ class HashingEncoder:
         return (v / norm if norm > 0 else v).astype(np.float32)
 
     def text_vector(self, text: str | None) -> np.ndarray:
-        v = np.zeros(self.dim, dtype=np.float64)
-        if text:
-            for term in _TERM.findall(text.lower()):
-                h = zlib.crc32(term.encode())
-                v[h % self.dim] += -1.0 if h & 0x80000000 else 1.0
-        return self._finish(v)
+        terms = _TERM.findall(text.lower()) if text else []
+        if not terms:
+            return self._finish(np.zeros(self.dim))
+        h = np.fromiter((zlib.crc32(t.encode()) for t in terms), dtype=np.uint64, count=len(terms))
+        sign = np.where(h & np.uint64(0x80000000), -1.0, 1.0)
+        idx = (h % np.uint64(self.dim)).astype(np.int64)
+        return self._finish(np.bincount(idx, weights=sign, minlength=self.dim))
 
     def image_vector(self, data: bytes | None) -> np.ndarray | None:
         if data is None:
