@@ -23,7 +23,7 @@ from pagewright.streaming.versioned import read_latest
 
 # Part of every checkpoint location: raise it when a job's state or output
 # layout changes, so a new layout never resumes from an old checkpoint.
-STATE_LAYOUT = "2"
+STATE_LAYOUT = "3"
 
 
 def _dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:
@@ -43,7 +43,7 @@ def streaming_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = posixpath.join(out, "word_counts")
     jobs.run_word_counts(spark, source, schema, read_table(spark, tables_dir, "stop_words"),
                          table, ck)
-    return read_latest(spark, table)
+    return read_latest(spark, table, ["corpus", "word"])
 
 
 def streaming_incident_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def streaming_incident_intake(spark: SparkSession, tables_dir: str) -> DataFrame
     out, ck = _dirs(spark, "streaming_incident_intake", tables_dir)
     source, schema = _source(spark, tables_dir, "incidents")
     jobs.run_incident_intake(spark, source, schema, out, ck)
-    return read_latest(spark, posixpath.join(out, "intake"))
+    return read_latest(spark, posixpath.join(out, "intake"), ["request_id"])
 
 
 def streaming_callback_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def streaming_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFram
                                  read_table(spark, tables_dir, "callbacks").select("request_id"))
     table = posixpath.join(out, "outcomes")
     jobs.run_request_outcomes(spark, source, schema, requests, table, ck)
-    return read_latest(spark, table)
+    return read_latest(spark, table, ["request_id", "kind"])
 
 
 def incremental_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,5 +79,5 @@ def incremental_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "incremental_pdf_ingest", tables_dir)
     source, schema = _source(spark, tables_dir, "doc_files")
     jobs.run_pdf_ingest(spark, source, schema, out, ck)
-    return read_latest(spark, posixpath.join(out, "bronze_pdf_bin")).select(
+    return read_latest(spark, posixpath.join(out, "bronze_pdf_bin"), ["doc_id"]).select(
         "path", "file_name", "modification_time", "length", "doc_id")

@@ -142,7 +142,7 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
             F.max_by(F.struct(*[c for c in batch.columns if c != "doc_id"]),
                      F.col("modification_time")).alias("_r"))
         latest = latest.select("doc_id", "_r.*").select(*batch.columns)
-        prev = read_latest(spark, bin_dir, before=batch_id)
+        prev = read_latest(spark, bin_dir, ["doc_id"], before=batch_id)
         if prev is not None:
             seen = prev.select("doc_id", F.col("modification_time").alias("_prev_time"))
             latest = latest.join(seen, "doc_id", "left").where(

@@ -1,11 +1,19 @@
-"""Keyed tables updated by micro-batches, without a transactional format.
-
-A table is a folder of versions ``v=<batch id>``; a version counts once
-Spark has written its ``_SUCCESS`` marker.  ``upsert`` merges rows into the
-latest version older than the batch and writes the batch's own version, so
-replaying a batch after a failure produces the same version again.  With a
-table format that supports ``MERGE`` (Delta, Iceberg) the same merge is one
-statement; this folder layout needs nothing but Parquet.
+"""Keyed tables kept current by micro-batches, on plain Parquet.
+
+A table is a log: every micro-batch writes only its own changed rows to
+``batch=<id>`` (plus tombstones for keys whose rows it replaces), so the
+cost of a batch grows with the batch, not with the table.  Readers take,
+per key, the rows of the newest batch that holds the key.  Every
+``compact_every`` batches the current view is written once as
+``snapshot=<id>``; readers then start from the newest snapshot and read
+only the batches after it.
+
+A folder counts only once Spark has written its ``_SUCCESS`` marker, and a
+replayed batch rewrites the same folder, so a batch that failed half-way and
+ran again leaves the same table.  With a table format that supports
+``MERGE`` (Delta, Iceberg) the same upsert is one statement; this layout
+needs nothing but Parquet.  Old batches are never deleted here: retention is
+the owner's choice.
 """
 
 from __future__ import annotations
@@ -13,8 +21,12 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_PREFIX = "v="
+BATCH = "_batch"
+TOMBSTONE = "_tombstone"
+_BATCH_DIR = "batch="
+_SNAPSHOT_DIR = "snapshot="
 
 
 def _fs(spark: SparkSession, root: str):
@@ -23,41 +35,70 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the committed versions under ``root``, ascending."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith(_PREFIX) and fs.exists(
+        if name.startswith(prefix) and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(_PREFIX):]))
+            out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def version_path(root: str, batch_id: int) -> str:
-    return posixpath.join(root, f"{_PREFIX}{batch_id:012d}")
+def _path(root: str, prefix: str, batch_id: int) -> str:
+    sign = "-" if batch_id < 0 else ""
+    return posixpath.join(root, f"{prefix}{sign}{abs(batch_id):012d}")
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    return _committed(spark, root, _BATCH_DIR)
 
 
-def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version (older than ``before`` if given)."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+def read_latest(spark: SparkSession, root: str, keys: list[str],
+                before: int | None = None, snapshots_before: int | None = None) -> DataFrame | None:
+    """The current rows: per key, the rows of the newest batch holding it
+    (tombstones removed), considering only batches older than ``before``
+    (and snapshots older than ``snapshots_before``)."""
+    batches = [b for b in committed_batches(spark, root) if before is None or b < before]
+    if not batches:
+        return None
+    snapshots = [s for s in _committed(spark, root, _SNAPSHOT_DIR)
+                 if s <= batches[-1] and (snapshots_before is None or s < snapshots_before)]
+    paths = [_path(root, _BATCH_DIR, b) for b in batches if not snapshots or b > snapshots[-1]]
+    if snapshots:
+        paths.insert(0, _path(root, _SNAPSHOT_DIR, snapshots[-1]))
+    log = spark.read.parquet(*paths)
+    newest = log.groupBy(*keys).agg(F.max(BATCH).alias("_newest"))
+    current = log.join(newest, keys).where(
+        (F.col(BATCH) == F.col("_newest")) & ~F.col(TOMBSTONE))
+    return current.drop("_newest", TOMBSTONE, BATCH)
 
 
 def upsert(spark: SparkSession, rows: DataFrame, batch_id: int, root: str, keys: list[str],
-           replaced: DataFrame | None = None, seed: DataFrame | None = None) -> None:
-    """Write version ``batch_id``: the previous version without the rows
-    whose ``keys`` appear in ``replaced`` (default: in ``rows``), plus
-    ``rows``.  ``seed`` stands in for the previous version of a new table."""
-    prev = read_latest(spark, root, before=batch_id)
-    if prev is None:
-        prev = seed
-    if prev is None:
-        merged = rows
-    else:
-        gone = (replaced if replaced is not None else rows).select(*keys).distinct()
-        merged = prev.join(gone, keys, "left_anti").select(*rows.columns).unionByName(rows)
-    merged.write.mode("overwrite").parquet(version_path(root, batch_id))
+           replaced: DataFrame | None = None, seed: DataFrame | None = None,
+           compact_every: int = 50) -> None:
+    """Record batch ``batch_id``: ``rows`` replace the current rows of their
+    keys; keys listed in ``replaced`` (default: those of ``rows``) lose their
+    current rows even when ``rows`` holds none for them.  ``seed`` is the
+    starting content of a table that has no batch yet."""
+    if seed is not None and not committed_batches(spark, root):
+        (seed.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(-1))
+         .write.mode("overwrite").parquet(_path(root, _BATCH_DIR, -1)))
+    out = rows.withColumn(TOMBSTONE, F.lit(False))
+    if replaced is not None:
+        tombs = replaced.select(*keys).distinct()
+        for f in rows.schema.fields:
+            if f.name not in keys:
+                tombs = tombs.withColumn(f.name, F.lit(None).cast(f.dataType))
+        out = out.unionByName(tombs.select(*rows.columns).withColumn(TOMBSTONE, F.lit(True)))
+    out.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
+        _path(root, _BATCH_DIR, batch_id))
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        # Built from older snapshots only, so a replay never reads the
+        # folder it is rewriting.
+        current = read_latest(spark, root, keys, before=batch_id + 1, snapshots_before=batch_id)
+        (current.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(batch_id))
+         .write.mode("overwrite").parquet(_path(root, _SNAPSHOT_DIR, batch_id)))

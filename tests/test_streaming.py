@@ -65,7 +65,7 @@ def test_word_counts_survive_restarts(spark, sf001):
     for upto in (1, 1, 3, 4, 4):  # stops and restarts, some with nothing new
         _arrive(names, landing, upto)
         jobs.run_word_counts(spark, landing, lines.schema, stops, table, ck, max_files=1)
-    assert_same(read_latest(spark, table), sf001, load_sql(PKG, "streaming_word_counts"))
+    assert_same(read_latest(spark, table, ["corpus", "word"]), sf001, load_sql(PKG, "streaming_word_counts"))
 
 
 def test_incident_intake_with_late_copies(spark, sf001):
@@ -79,7 +79,7 @@ def test_incident_intake_with_late_copies(spark, sf001):
     for upto in (1, 2, 3, 3):
         _arrive(names, landing, upto)
         jobs.run_incident_intake(spark, landing, incidents.schema, work, ck, max_files=1)
-    assert_same(read_latest(spark, os.path.join(work, "intake")), sf001,
+    assert_same(read_latest(spark, os.path.join(work, "intake"), ["request_id"]), sf001,
                 load_sql(PKG, "streaming_incident_intake"), json_cols=JSON_COLS)
 
 
@@ -95,7 +95,8 @@ def test_outcomes_with_retries_out_of_order(spark, sf001):
     for upto in (1, 3):
         _arrive(names, landing, upto)
         jobs.run_request_outcomes(spark, landing, replies.schema, requests, table, ck, max_files=1)
-    assert_same(read_latest(spark, table), sf001, load_sql(PKG, "streaming_request_outcomes"))
+    assert_same(read_latest(spark, table, ["request_id", "kind"]), sf001,
+                load_sql(PKG, "streaming_request_outcomes"))
 
 
 def test_pdf_ingest_reextracts_only_changed_files(spark):
@@ -116,12 +117,12 @@ def test_pdf_ingest_reextracts_only_changed_files(spark):
     jobs.run_pdf_ingest(spark, os.path.join(landing, "*"), schema, out, ck)
     land("b2", [("s://a.pdf", 2, b"only one page"), ("s://b.pdf", 1, b"keep")])
     jobs.run_pdf_ingest(spark, os.path.join(landing, "*"), schema, out, ck)
-    bronze = {r.path: r.length for r in read_latest(spark, os.path.join(out, "bronze_pdf_bin")).collect()}
+    bronze = {r.path: r.length for r in read_latest(spark, os.path.join(out, "bronze_pdf_bin"), ["doc_id"]).collect()}
     assert bronze == {"s://a.pdf": 13, "s://b.pdf": 4}
-    pages = read_latest(spark, os.path.join(out, "bronze_pdf_pages"))
+    pages = read_latest(spark, os.path.join(out, "bronze_pdf_pages"), ["doc_id"])
     got = sorted((r.page_num, r.page_text_raw) for r in
                  pages.join(dc.catalog_documents(spark.createDataFrame(
                      [("s://a.pdf", None, 0, b"")], schema)).select("doc_id"), "doc_id").collect())
     assert got == [(0, "only one page")]
-    images = read_latest(spark, os.path.join(out, "bronze_pdf_images"))
+    images = read_latest(spark, os.path.join(out, "bronze_pdf_images"), ["doc_id"])
     assert images.count() == 2
