@@ -79,16 +79,27 @@ def index_coverage(index: DataFrame, dim: int = DIMENSION) -> DataFrame:
         F.count_if(~is_usable("content_embedding", dim)).alias("unsearchable_items"))
 
 
-def filter_index(index: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
+def filter_index(index: DataFrame, ids, id_col: str = "id") -> DataFrame:
     """Index rows whose key or either parent id is in ``ids``, once each.
 
-    Three semi joins (one per key column) are unioned and de-duplicated on
-    the row key; only matching rows are shuffled.
+    ``ids`` is a DataFrame (column ``id_col``) or a collection of strings.
+    A DataFrame of ids is matched with three semi joins (one per key
+    column), unioned and de-duplicated on the row key, so only matching rows
+    are shuffled.  A collection becomes an ``IN`` filter that reaches the
+    Parquet scan.  Matching is exact: case and spaces count.
     """
-    keys = ids.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull()).distinct()
-    parts = [index.join(keys, index[c] == keys["_id"], "left_semi")
-             for c in ("content_id", "text_document_id", "image_document_id")]
-    hits = parts[0].unionByName(parts[1]).unionByName(parts[2]).dropDuplicates(["content_id"])
+    cols = ("content_id", "text_document_id", "image_document_id")
+    if isinstance(ids, DataFrame):
+        keys = ids.select(F.col(id_col).alias("_id")).where(F.col("_id").isNotNull()).distinct()
+        parts = [index.join(keys, index[c] == keys["_id"], "left_semi") for c in cols]
+        hits = parts[0].unionByName(parts[1]).unionByName(parts[2]).dropDuplicates(["content_id"])
+    else:
+        wanted = sorted({str(i) for i in ids if i is not None})
+        cond = F.lit(False)
+        if wanted:
+            for c in cols:
+                cond = cond | F.col(c).isin(*wanted)
+        hits = index.where(cond)
     return hits.select(
         "content_id", "text_document_id", "image_document_id", "document_title", "content_text",
         "content_path", F.col("location_metadata.page_number").cast("int").alias("page_number"))

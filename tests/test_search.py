@@ -90,3 +90,16 @@ def test_approx_recall_on_clustered_vectors(spark):
     recall = sum(len(want[q] & got.get(q, set())) / 5 for q in want) / len(want)
     assert all(len(v) == 5 for v in got.values()) and set(got) == set(want)
     assert recall >= 0.9
+
+
+def test_filter_index_by_list_and_table_agree(spark, sf001):
+    index = spark.read.parquet(f"{sf001}/search_index.parquet")
+    some = index.limit(3).collect()
+    ids = [some[0].content_id, some[1].text_document_id or some[1].image_document_id, "no such id",
+           some[2].content_id.upper()]
+    by_list = se.filter_index(index, ids)
+    by_table = se.filter_index(index, spark.createDataFrame([(i,) for i in ids], "id string"))
+    assert sorted(by_list.collect()) == sorted(by_table.collect())
+    assert se.filter_index(index, []).count() == 0
+    plan = by_list._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(" in plan
