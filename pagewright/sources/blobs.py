@@ -32,18 +32,27 @@ def physical(uri: str, mounts: dict[str, str] | None) -> str:
     return uri
 
 
+def open_store(fs_cache: dict, target: str):
+    """``(file system, path)`` of ``target``: a URI with a scheme opens that
+    store (once per scheme and authority, cached in ``fs_cache``); a plain
+    or ``file:`` path is local."""
+    from pyarrow import fs as pafs
+
+    if target.startswith("file:"):
+        target = "/" + target[len("file:"):].lstrip("/")
+    if "://" not in target:
+        if "file" not in fs_cache:
+            fs_cache["file"] = pafs.LocalFileSystem()
+        return fs_cache["file"], target
+    store = "/".join(target.split("/", 3)[:3])
+    filesystem, path = pafs.FileSystem.from_uri(target)
+    return fs_cache.setdefault(store, filesystem), path
+
+
 def write_one(fs_cache: dict, target: str, data: bytes) -> None:
     """Write ``data`` to ``target`` through a hidden temporary file and a
     rename, so the target is either absent, the old file or the new one."""
-    from pyarrow import fs as pafs
-
-    # One file system per scheme and authority (container, account, bucket).
-    store = "/".join(target.split("/", 3)[:3]) if "://" in target else "file"
-    if store not in fs_cache:
-        fs_cache[store] = (pafs.FileSystem.from_uri(target)[0] if "://" in target
-                           else pafs.LocalFileSystem())
-    filesystem = fs_cache[store]
-    path = pafs.FileSystem.from_uri(target)[1] if "://" in target else target
+    filesystem, path = open_store(fs_cache, target)
     parent = posixpath.dirname(path)
     filesystem.create_dir(parent, recursive=True)
     tmp = posixpath.join(parent, f".tmp-{uuid.uuid4().hex}-{posixpath.basename(path)}")
@@ -115,15 +124,13 @@ def describe_files(df: DataFrame, path_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
 
-        from pyarrow import fs as pafs
-
+        fs_cache: dict = {}
         for batch in batches:
             paths = batch.column(path_col).to_pylist()
             sizes, digests = [], []
             for p in paths:
                 target = physical(p, mounts)
-                filesystem, local = pafs.FileSystem.from_uri(target) if "://" in target \
-                    else (pafs.LocalFileSystem(), target)
+                filesystem, local = open_store(fs_cache, target)
                 try:
                     with filesystem.open_input_stream(local) as f:
                         h, n = hashlib.sha256(), 0
@@ -165,12 +172,6 @@ def list_files(spark, root: str, mounts: dict[str, str] | None = None):
 
 def read_one(fs_cache: dict, target: str) -> bytes:
     """Bytes of one file, opening each store's file system once per task."""
-    from pyarrow import fs as pafs
-
-    store = "/".join(target.split("/", 3)[:3]) if "://" in target else "file"
-    if store not in fs_cache:
-        fs_cache[store] = (pafs.FileSystem.from_uri(target)[0] if "://" in target
-                           else pafs.LocalFileSystem())
-    path = pafs.FileSystem.from_uri(target)[1] if "://" in target else target
-    with fs_cache[store].open_input_stream(path) as f:
+    filesystem, path = open_store(fs_cache, target)
+    with filesystem.open_input_stream(path) as f:
         return f.read()

@@ -153,3 +153,16 @@ def test_page_rows_render_like_documents(spark, sf001):
     by_page = ex.render_text_pages(dc.extract_pages(cat, keep=["path"]))
     key = lambda r: (r.path, r.page_num)
     assert sorted(by_doc.collect(), key=key) == sorted(by_page.collect(), key=key)
+
+
+def test_blob_paths_with_file_scheme(spark):
+    from pagewright.sources.blobs import describe_files, write_files
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([("file:" + root + "/x/a.bin", b"abc"), (root + "/b.bin", b"")],
+                               "p string, b binary")
+    status = write_files(df, "p", "b").collect()
+    assert all(r.written for r in status)
+    got = {r.p: (r.byte_length, r.content_sha256) for r in describe_files(df, "p").collect()}
+    assert got["file:" + root + "/x/a.bin"] == (3, hashlib.sha256(b"abc").hexdigest())
+    assert got[root + "/b.bin"] == (0, hashlib.sha256(b"").hexdigest())
