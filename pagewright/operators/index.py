@@ -95,9 +95,10 @@ def build_index(files: DataFrame, raw_images: DataFrame, encoder=None) -> DataFr
     spark = files.sparkSession
     # Chunks and images of one large document arrive together; spread them
     # before the embedding model so no task embeds a whole huge document.
-    text_part = embed_text_rows(rebalance(spark, text_rows(chunks, meta)), encoder)
+    text_part = embed_text_rows(rebalance(spark, text_rows(chunks, meta), "content_id"), encoder)
     images = dc.describe_images(raw_images, keep_bytes=True)
-    image_part = embed_image_rows(rebalance(spark, shape_image_metadata(images, meta)), encoder)
+    image_part = embed_image_rows(
+        rebalance(spark, shape_image_metadata(images, meta), "content_id"), encoder)
     return assemble_index(text_part, image_part)
 
 

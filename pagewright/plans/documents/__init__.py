@@ -239,7 +239,7 @@ def extract_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     evenly however many pages one document has.  For PDF files use
     ``operators.extraction.extract_images`` with ``PdfBackend``."""
     pages = dc.extract_pages(_catalog(spark, tables_dir, with_content=True), keep=["path"])
-    raw = ex.render_text_pages(rebalance(spark, pages))
+    raw = ex.render_text_pages(rebalance(spark, pages, "path", "page_num"))
     return dc.describe_images(raw, keep_bytes=True)
 
 

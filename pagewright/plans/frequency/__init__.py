@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.operators import frequency as fq
-from pagewright.sources.tables import read_table, save_table, load_saved, work_location
+from pagewright.sources.tables import load_saved, read_table, save_table, work_location
 
 LINE_KEYS = ["corpus", "file_path", "line_no"]
 
@@ -117,7 +117,12 @@ def preview_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten most frequent non-stop words per language of ``documents``."""
+    """Ten most frequent non-stop words per language of ``documents``.
+
+    Lines are split and cleaned where the document rows are read; a document
+    is one row of bounded size, so no task holds more than its split of the
+    table and no shuffle of the text is needed before the partial counts.
+    """
     docs = read_table(spark, tables_dir, "documents", spread=True).select("doc_id", "text", "lang")
     lines = fq.lines_from_documents(docs).select("corpus", "line")
     counts = fq.remove_stop_words(fq.word_counts(fq.tokenize(lines, ["corpus"]), ["corpus"]),

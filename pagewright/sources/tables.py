@@ -62,14 +62,16 @@ def save_table(df: DataFrame, base: str, name: str, fmt: str = "parquet",
     return path
 
 
-def rebalance(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over at least as many partitions as it has, and
-    at least ``defaultParallelism``: before per-row CPU-heavy work, so rows
-    that arrive clustered (all pages of one huge document in one split) are
-    spread over every task.  Use only where the rows are small next to the
-    work done on them."""
+def rebalance(spark: SparkSession, df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` over at least as many partitions as
+    it has, and at least ``defaultParallelism``: before per-row CPU-heavy
+    work, so rows that arrive clustered (all pages of one huge document in
+    one split) are spread over every task.  ``keys`` must tell the rows of
+    one cluster apart (a page or line number); hashing them, unlike a
+    round-robin, needs no sort to stay deterministic when a task is retried.
+    Use only where the rows are small next to the work done on them."""
     n = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return df.repartition(n)
+    return df.repartition(n, *keys)
 
 
 def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet",

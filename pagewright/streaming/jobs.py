@@ -156,7 +156,7 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
         upsert(spark, dc.extract_pages(latest), batch_id, pages_dir, ["doc_id"], replaced=ids)
         upsert(spark, dc.extraction_errors(latest), batch_id, errors_dir, ["doc_id"], replaced=ids)
         if isinstance(backend, ex.TextPageBackend):
-            pages = rebalance(spark, dc.extract_pages(latest, keep=["path"]))
+            pages = rebalance(spark, dc.extract_pages(latest, keep=["path"]), "path", "page_num")
             raw = ex.render_text_pages(pages, backend)
         else:
             raw = ex.extract_images(latest, backend)
