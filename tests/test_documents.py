@@ -3,7 +3,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagewright.operators import documents as dc
 from pagewright.plans import documents as plans

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from pagewright.functions.text import clean_text, split_tokens
 from pagewright.operators import frequency as fq

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagewright.operators import documents as dc
-from pagewright.operators import index as ix
 from pagewright.operators import search as se
 from pagewright.operators.embedding import HashingEncoder
 from pagewright.plans import documents as doc_plans
