@@ -68,12 +68,13 @@ def test_keyword_blocks_agree(spark, sf001):
 def test_approx_recall_on_clustered_vectors(spark):
     import numpy as np
 
-    # Made-up clustered vectors for the test: 16,000 rows around 400 centres.
+    # Made-up clustered vectors for the test: 16,000 rows around 400 centres,
+    # noisy enough (cosine about 0.5 within a cluster) that fewer tables lose recall.
     rng = np.random.default_rng(5)
     dim = 32
     centres = rng.standard_normal((400, dim))
-    rows = centres[rng.integers(0, 400, 16000)] + 0.35 * rng.standard_normal((16000, dim))
-    qv = centres[rng.integers(0, 400, 60)] + 0.35 * rng.standard_normal((60, dim))
+    rows = centres[rng.integers(0, 400, 16000)] + rng.standard_normal((16000, dim))
+    qv = centres[rng.integers(0, 400, 60)] + rng.standard_normal((60, dim))
     index = spark.createDataFrame(
         [(f"r{i:05d}", [float(x) for x in v]) for i, v in enumerate(rows)],
         "content_id string, content_embedding array<float>").repartition(8)
