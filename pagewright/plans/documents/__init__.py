@@ -17,8 +17,8 @@ from pagewright.functions.paths import storage_url
 from pagewright.operators import documents as dc
 from pagewright.operators import extraction as ex
 from pagewright.sources.blobs import describe_files, write_files
-from pagewright.sources.tables import (load_saved, read_table, rebalance, save_table,
-                                       work_location)
+from pagewright.sources.tables import (load_saved, read_table, rebalance, save_catalog_table,
+                                       save_table, work_location)
 
 PAGE_META = ["doc_id", "path", "file_name"]
 
@@ -140,33 +140,47 @@ def image_export_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_document_layers(spark: SparkSession, files: DataFrame, raw_images: DataFrame,
-                        out_dir: str) -> DataFrame:
+                        out_dir: str | None = None, schema: str | None = None,
+                        fmt: str = "parquet") -> DataFrame:
     """The whole PDF job, layer by layer.
 
     Every layer is written (overwriting) and the next one reads the written
     table, so a lost executor costs one stage, not the whole lineage, and
-    each document's bytes are decoded once.  Returns the unified items.
+    each document's bytes are decoded once.  Layers go to folders below
+    ``out_dir``, or, with ``schema``, to catalogue tables ``schema.<layer>``
+    in format ``fmt`` (the schema is created when missing).  Returns the
+    unified items.
     """
-    save_table(dc.catalog_documents(files, with_content=True), out_dir, "bronze_pdf_bin")
-    bronze_bin = load_saved(spark, out_dir, "bronze_pdf_bin")
-    save_table(dc.extract_pages(bronze_bin, keep=PAGE_META), out_dir, "bronze_pdf_pages")
-    save_table(dc.extraction_errors(bronze_bin), out_dir, "bronze_pdf_errors")
-    save_table(dc.describe_images(raw_images, keep_bytes=True), out_dir, "bronze_pdf_images")
+    if (out_dir is None) == (schema is None):
+        raise ValueError("give exactly one of out_dir and schema")
+
+    def save(df: DataFrame, name: str) -> None:
+        if schema is not None:
+            save_catalog_table(df, f"{schema}.{name}", fmt)
+        else:
+            save_table(df, out_dir, name, fmt)
+
+    def load(name: str) -> DataFrame:
+        if schema is not None:
+            return spark.table(f"{schema}.{name}")
+        return load_saved(spark, out_dir, name, fmt)
+
+    save(dc.catalog_documents(files, with_content=True), "bronze_pdf_bin")
+    bronze_bin = load("bronze_pdf_bin")
+    save(dc.extract_pages(bronze_bin, keep=PAGE_META), "bronze_pdf_pages")
+    save(dc.extraction_errors(bronze_bin), "bronze_pdf_errors")
+    save(dc.describe_images(raw_images, keep_bytes=True), "bronze_pdf_images")
     catalog = bronze_bin.drop("content")
 
-    pages = load_saved(spark, out_dir, "bronze_pdf_pages")
-    save_table(dc.enrich_pages(pages), out_dir, "silver_pdf_pages")
-    bronze_images = load_saved(spark, out_dir, "bronze_pdf_images")
-    save_table(dc.enrich_images(bronze_images, catalog), out_dir, "silver_pdf_images")
+    save(dc.enrich_pages(load("bronze_pdf_pages")), "silver_pdf_pages")
+    save(dc.enrich_images(load("bronze_pdf_images"), catalog), "silver_pdf_images")
 
-    silver_pages = load_saved(spark, out_dir, "silver_pdf_pages")
-    save_table(dc.text_chunks(silver_pages), out_dir, "gold_pdf_text_chunks")
-    silver_images = load_saved(spark, out_dir, "silver_pdf_images")
-    save_table(dc.image_items(silver_images), out_dir, "gold_pdf_image_items")
+    save(dc.text_chunks(load("silver_pdf_pages")), "gold_pdf_text_chunks")
+    save(dc.image_items(load("silver_pdf_images")), "gold_pdf_image_items")
 
-    unified = dc.unify_items(load_saved(spark, out_dir, "gold_pdf_text_chunks"),
-                             load_saved(spark, out_dir, "gold_pdf_image_items"))
-    return _publish(spark, unified, out_dir, "gold_pdf_items_unified")
+    save(dc.unify_items(load("gold_pdf_text_chunks"), load("gold_pdf_image_items")),
+         "gold_pdf_items_unified")
+    return load("gold_pdf_items_unified")
 
 
 def document_layers_job(spark: SparkSession, tables_dir: str) -> DataFrame:

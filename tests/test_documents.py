@@ -165,3 +165,21 @@ def test_blob_paths_with_file_scheme(spark):
     got = {r.p: (r.byte_length, r.content_sha256) for r in describe_files(df, "p").collect()}
     assert got["file:" + root + "/x/a.bin"] == (3, hashlib.sha256(b"abc").hexdigest())
     assert got[root + "/b.bin"] == (0, hashlib.sha256(b"").hexdigest())
+
+
+def test_layers_into_catalogue_tables(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/doc_files.parquet")
+    images = spark.read.parquet(f"{sf001}/raw_images.parquet")
+    schema = "pagewright_test_pdf"
+    try:
+        by_name = plans.run_document_layers(spark, files, images, schema=schema)
+        by_path = plans.run_document_layers(spark, files, images,
+                                            out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        assert sorted(by_name.collect()) == sorted(by_path.collect())
+        assert spark.table(f"{schema}.silver_pdf_pages").count() > 0
+    finally:
+        for t in ["bronze_pdf_bin", "bronze_pdf_pages", "bronze_pdf_errors", "bronze_pdf_images",
+                  "silver_pdf_pages", "silver_pdf_images", "gold_pdf_text_chunks",
+                  "gold_pdf_image_items", "gold_pdf_items_unified"]:
+            spark.sql(f"DROP TABLE IF EXISTS {schema}.{t}")
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema}")
