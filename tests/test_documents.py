@@ -183,3 +183,28 @@ def test_layers_into_catalogue_tables(spark, sf001):
                   "gold_pdf_image_items", "gold_pdf_items_unified"]:
             spark.sql(f"DROP TABLE IF EXISTS {schema}.{t}")
         spark.sql(f"DROP SCHEMA IF EXISTS {schema}")
+
+
+def test_upload_reports_failed_and_missing_bytes(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    blocker = os.path.join(root, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    # Made-up decoder rows for the test: one with bytes, one without.
+    raw = spark.createDataFrame(
+        [("s://d/a.pdf", 0, "page_render", None, None, "png", b"\x89PNG", 10, None),
+         ("s://d/a.pdf", 1, "page_render", None, None, "png", None, None, None)],
+        "path string, page_num int, image_kind string, image_index int, xref bigint, ext string, "
+        "image_bytes binary, width int, height int")
+    images = dc.describe_images(raw, keep_bytes=True)
+    ok = plans.run_upload_images(spark, images, os.path.join(root, "t1"),
+                                 {dc.UPLOAD_ROOT: os.path.join(root, "up") + "/"})
+    got = {r.page_num: r for r in ok.collect()}
+    assert got[0].upload_ok and got[0].image_url.startswith(
+        "https://docstore01.blob.example.net/uploads/pdf_extracted_images/")
+    assert (got[1].upload_ok, got[1].error, got[1].image_url) == (False, "image_bytes is null", None)
+    assert got[0].height == 0 and got[1].width == 0
+    bad = plans.run_upload_images(spark, images, os.path.join(root, "t2"),
+                                  {dc.UPLOAD_ROOT: blocker + "/"})
+    failed = {r.page_num: r for r in bad.collect()}[0]
+    assert not failed.upload_ok and failed.image_url is None and ": " in failed.error
