@@ -208,3 +208,15 @@ def test_upload_reports_failed_and_missing_bytes(spark):
                                   {dc.UPLOAD_ROOT: blocker + "/"})
     failed = {r.page_num: r for r in bad.collect()}[0]
     assert not failed.upload_ok and failed.image_url is None and ": " in failed.error
+
+
+def test_item_ids_unique_and_stable_under_repartitioning(spark, sf001):
+    files = spark.read.parquet(f"{sf001}/doc_files.parquet")
+    images = spark.read.parquet(f"{sf001}/raw_images.parquet")
+    first = plans.run_document_layers(spark, files, images,
+                                      out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    again = plans.run_document_layers(spark, files.repartition(5), images.repartition(3),
+                                      out_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    ids = [r.id for r in first.select("id").collect()]
+    assert len(ids) == len(set(ids))
+    assert sorted(first.collect()) == sorted(again.collect())
