@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from pagewright.functions.text import clean_text, split_tokens
 from pagewright.operators import frequency as fq
@@ -109,3 +110,14 @@ def test_vocabulary_estimate_within_five_percent(spark, data_root, sf):
     assert set(est) == {c for c, n in exact.items() if n > 0}
     for corpus, n in est.items():
         assert abs(n - exact[corpus]) <= 0.05 * exact[corpus], corpus
+
+
+def test_frequency_laws(spark, sf001):
+    tokens = plans.line_tokens(spark, sf001).groupBy("corpus").count()
+    counts = plans.word_counts(spark, sf001).groupBy("corpus").agg(F.sum("frequency").alias("n"))
+    assert {r.corpus: r["count"] for r in tokens.collect()} == {r.corpus: r.n for r in counts.collect()}
+    stats = {r.corpus: r.distinct_words for r in plans.corpus_stats(spark, sf001).collect()}
+    bins = plans.frequency_histogram(spark, sf001).groupBy("corpus").agg(F.sum("words").alias("w"))
+    assert {r.corpus: r.w for r in bins.collect()} == {c: n for c, n in stats.items() if n > 0}
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet").count()
+    assert sum(r.lines for r in plans.line_counts(spark, sf001).collect()) == lines
