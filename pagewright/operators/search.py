@@ -206,11 +206,12 @@ def _hyperplanes(tables: int, bits: int, dim: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((tables * max(bits, 1), dim))
 
 
-def _bucket_udf(planes: np.ndarray, tables: int, bits: int, probes: int):
+def _bucket_udf(planes: np.ndarray, tables: int, bits: int, probes: int, pair_probes: int = 0):
     """Pandas UDF: vector -> bucket keys ``t * 2**bits + code``, one per
     hash table, plus (for ``probes > 0``) the neighbouring buckets reached
-    by flipping each of the ``probes`` least certain bits of that table
-    (multi-probe LSH, Lv et al. 2007)."""
+    by flipping each of the ``probes`` least certain bits of that table, and
+    each pair of the ``pair_probes`` least certain bits (multi-probe LSH,
+    Lv et al. 2007)."""
     weights = (1 << np.arange(bits)).astype(np.int64) if bits else np.zeros(0, np.int64)
     offsets = (np.arange(tables, dtype=np.int64) << bits)
 
@@ -225,14 +226,18 @@ def _bucket_udf(planes: np.ndarray, tables: int, bits: int, probes: int):
             order = np.argsort(np.abs(proj), axis=2)[:, :, :probes]
             for j in range(probes):
                 out.append(codes ^ (1 << order[:, :, j]))
+            for a in range(min(pair_probes, probes)):
+                for b in range(a + 1, min(pair_probes, probes)):
+                    out.append(codes ^ (1 << order[:, :, a]) ^ (1 << order[:, :, b]))
         keys = np.concatenate(out, axis=1)
         return pd.Series([row.astype(int).tolist() for row in keys])
 
     return buckets
 
 
-def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, tables: int = 8,
-                         bucket_rows: int = 64, probes: int = 8, seed: int = 17,
+def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, tables: int = 4,
+                         bucket_rows: int = 64, probes: int = 8, pair_probes: int = 5,
+                         seed: int = 17,
                          dim: int = DIMENSION,
                          rows_per_group: int = INDEX_ROWS_PER_GROUP) -> DataFrame:
     """Approximate top-``k`` cosine search with random-hyperplane buckets.
@@ -240,7 +245,8 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, table
     ``bits = log2(n / bucket_rows)`` hyperplanes per table give buckets of
     about ``bucket_rows`` rows.  Each index row goes to one bucket per table
     (so the shuffle carries ``tables`` copies of the index); each query also
-    probes the neighbouring buckets of its least certain bits, which raises
+    probes the buckets one flip away on its ``probes`` least certain bits and
+    two flips away on its ``pair_probes`` least certain bits, which raises
     recall at the cost of query copies, not index copies.  Buckets above
     ``rows_per_group`` rows are split into salted parts (the query is sent to
     every part), so a hot bucket never lands in one task.  Scores are exact
@@ -255,7 +261,7 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, table
     r_keys = rows.select("content_id", "vec",
                          F.explode(_bucket_udf(planes, tables, bits, 0)("vec")).alias("key"))
     q_keys = qs.select("query_id", "vec", F.explode(F.array_distinct(
-        _bucket_udf(planes, tables, bits, min(probes, bits))("vec"))).alias("key"))
+        _bucket_udf(planes, tables, bits, min(probes, bits), pair_probes)("vec"))).alias("key"))
     # One row per non-empty bucket: at most tables * 2**bits rows.
     sizes = r_keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).select(
         "key", F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_group)).cast("int").alias("parts"))
