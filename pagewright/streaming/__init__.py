@@ -2,8 +2,8 @@
 
 Each job is a Structured Streaming query with a checkpoint, so a restart
 resumes after the last committed micro-batch and never loses or repeats
-input.  Results that must be updated in place are kept as versioned tables
-(see ``versioned``): every micro-batch merges its changed keys into the
-previous version and commits a new one, so a re-executed batch rewrites the
-same version and readers only ever see committed versions.
+input.  Results that must be updated in place are keyed change logs (see
+``versioned``): every micro-batch writes only its changed rows under its own
+batch id, readers take the newest rows per key, and a re-executed batch
+rewrites the same folder, so readers only ever see committed batches.
 """
