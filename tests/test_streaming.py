@@ -126,3 +126,22 @@ def test_pdf_ingest_reextracts_only_changed_files(spark):
     assert got == [(0, "only one page")]
     images = read_latest(spark, os.path.join(out, "bronze_pdf_images"), ["doc_id"])
     assert images.count() == 2
+
+
+def test_callback_intake_ignores_redelivered_files(spark, sf001):
+    callbacks = spark.read.parquet(f"{sf001}/callbacks.parquet")
+    _, names = _split(spark, callbacks, ["requested_at", "request_id"], 3)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table, ck = os.path.join(work, "callbacks"), os.path.join(work, "ck")
+    _arrive(names, landing, 2)
+    jobs.run_callback_intake(spark, landing, callbacks.schema, table, ck, max_files=1)
+    # The first part is delivered a second time under another name.
+    for f in os.listdir(names[0]):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(names[0], f), os.path.join(landing, "again-" + f))
+    _arrive(names, landing, 3)
+    jobs.run_callback_intake(spark, landing, callbacks.schema, table, ck, max_files=1)
+    assert_same(spark.read.parquet(table), sf001, load_sql(PKG, "streaming_callback_intake"),
+                json_cols=JSON_COLS)
