@@ -75,3 +75,18 @@ def test_reply_messages(spark):
     assert got[4].error == "Request error: timed out"
     assert not got[5].success and got[5].error.startswith("Unexpected error: ")
     assert got[6].incident_data == "{}"
+
+
+def test_first_copy_of_a_hot_request(spark):
+    # Made-up redeliveries for the test: one request delivered 20,000 times.
+    import datetime
+
+    base = datetime.datetime(2026, 3, 1)
+    rows = [(7, base, base + datetime.timedelta(seconds=(i * 7919) % 20000 + 1), f"x{i}")
+            for i in range(20000)] + [(8, base, base, "other")]
+    df = spark.createDataFrame(rows, "request_id long, submitted_at timestamp, "
+                                     "received_at timestamp, subject string").repartition(8)
+    got = {r.request_id: r for r in sd.first_received(df).collect()}
+    assert len(got) == 2
+    assert got[7].received_at == base + datetime.timedelta(seconds=1)
+    assert got[7].subject == "x0"
