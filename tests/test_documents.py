@@ -220,3 +220,15 @@ def test_item_ids_unique_and_stable_under_repartitioning(spark, sf001):
     ids = [r.id for r in first.select("id").collect()]
     assert len(ids) == len(set(ids))
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_hot_duplicate_group_has_one_keeper(spark):
+    # Made-up files for the test: 3,000 copies of one file and one unique file.
+    rows = [(f"s://c/{i:05d}.pdf", b"same bytes") for i in range(3000)] + [("s://c/u.pdf", b"unique")]
+    files = _files(spark, rows).repartition(8)
+    got = dc.duplicate_files(dc.catalog_documents(files, with_content=True))
+    rows_ = got.collect()
+    assert len({r.content_hash for r in rows_}) == 1
+    assert len(rows_) == 3000 and {r.copies for r in rows_} == {3000}
+    keepers = got.where("keeper").collect()
+    assert [r.path for r in keepers] == ["s://c/00000.pdf"]
