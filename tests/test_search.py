@@ -104,3 +104,43 @@ def test_filter_index_by_list_and_table_agree(spark, sf001):
     assert se.filter_index(index, []).count() == 0
     plan = by_list._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [Or(" in plan
+
+
+def test_keyword_search_with_a_hot_term_matches_brute_force(spark):
+    import math
+    import random
+
+    # Made-up index rows for the test: every row holds the hot term "the".
+    rnd = random.Random(3)
+    words = ["alpha", "beta", "gamma", "delta", "eps"]
+    rows = [(f"c{i:04d}", "t", " ".join(["the"] + rnd.choices(words, k=rnd.randint(0, 6))))
+            for i in range(1500)]
+    queries = [(1, "the"), (2, "The beta!"), (3, "gamma gamma delta"), (4, "?!")]
+    index = spark.createDataFrame(rows, "content_id string, document_title string, content_text string")
+    qdf = spark.createDataFrame(queries, "query_id long, query_text string")
+    got = se.keyword_search(index, qdf, 10, rows_per_group=200, queries_per_block=2).collect()
+
+    docs = {cid: (title + " " + text).lower().split() for cid, title, text in rows}
+    n, avgdl = len(docs), sum(len(t) for t in docs.values()) / len(docs)
+    df = {}
+    for terms in docs.values():
+        for t in set(terms):
+            df[t] = df.get(t, 0) + 1
+    want = []
+    for qid, text in queries:
+        terms = set("".join(ch for ch in text.lower() if ch.isalnum() or ch.isspace()).split())
+        scored = []
+        for cid, dterms in docs.items():
+            s = 0.0
+            for t in terms:
+                f = dterms.count(t)
+                if f:
+                    idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                    s += idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(dterms) / avgdl))
+            if s > 0:
+                scored.append((-s, cid))
+        for rank, (neg, cid) in enumerate(sorted(scored)[:10], start=1):
+            want.append((qid, rank, cid, -neg))
+    got = sorted((r.query_id, r.rank, r.content_id, r.score) for r in got)
+    assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, sorted(want)))
