@@ -144,3 +144,23 @@ def test_keyword_search_with_a_hot_term_matches_brute_force(spark):
     got = sorted((r.query_id, r.rank, r.content_id, r.score) for r in got)
     assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
     assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, sorted(want)))
+
+
+def test_vector_problems_in_order(spark):
+    good = [0.0] * 1023 + [1.0]
+    # Made-up vectors for the test, one per problem.
+    rows = [("ok", good), ("missing", None), ("short", [1.0] * 768),
+            ("nullel", [None] + good[1:]), ("nan", [float("nan")] + good[1:]),
+            ("inf", [float("inf")] + good[1:]), ("zero", [0.0] * 1024),
+            ("null_and_nan", [None, float("nan")] + good[2:])]
+    index = spark.createDataFrame(rows, "content_id string, content_embedding array<float>")
+    got = {r.content_id: (r.problem, r.dims) for r in se.index_vector_check(index).collect()}
+    assert got == {"missing": ("missing", None), "short": ("wrong_dimension", 768),
+                   "nullel": ("null_element", 1024), "nan": ("not_finite", 1024),
+                   "inf": ("not_finite", 1024), "zero": ("zero_vector", 1024),
+                   "null_and_nan": ("null_element", 1024)}
+    queries = spark.createDataFrame(
+        [(1, "fine", good), (2, "   ", good), (3, None, None), (4, "x", [0.0] * 1024)],
+        "query_id long, query_text string, query_embedding array<float>")
+    q = {r.query_id: r.problem for r in se.query_vector_check(queries).collect()}
+    assert q == {2: "no_text", 3: "missing", 4: "zero_vector"}
