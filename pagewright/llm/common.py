@@ -13,17 +13,19 @@ from pagewright.llm.textscan import Piece, pieces
 
 def annotate(docs: DataFrame, fields: Sequence[StructField],
              scan: Callable[[Piece], dict], keep: Sequence[str] | None = None,
-             text: str = "text", setup: Callable[[], object] | None = None) -> DataFrame:
+             text: str = "text", setup: Callable[[], object] | None = None,
+             needs: Sequence[str] = ()) -> DataFrame:
     """``docs`` with one value per row and field, found by scanning the text.
 
     ``scan`` gets some hundred documents at a time and returns an array (or
     Arrow array) per field.  ``keep`` names the input columns to carry along
     (default: all); one that has the name of a new field gives way to it.
-    ``setup`` runs once per task, its result is passed to ``scan``.
+    ``setup`` runs once per task, its result is passed to ``scan``.  Columns in
+    ``needs`` can be read from ``piece.rows`` and aren't returned.
     """
     new = {f.name.lower() for f in fields}
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in new]
-    columns = list(dict.fromkeys([*keep, text]))
+    columns = list(dict.fromkeys([*keep, *needs, text]))
     schema = StructType([docs.schema[c] for c in keep] + list(fields))
     names = [f.name for f in fields]
 
@@ -31,8 +33,8 @@ def annotate(docs: DataFrame, fields: Sequence[StructField],
         extra = [setup()] if setup else []
         for batch in batches:
             for piece in pieces(batch.column(text)):
+                piece.rows = part = batch.slice(piece.first, len(piece))
                 found = scan(piece, *extra)
-                part = batch.slice(piece.first, len(piece))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + [pa.array(found[n]) for n in names],
                     names=keep + names)

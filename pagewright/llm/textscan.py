@@ -21,7 +21,8 @@ PIECE_BYTES = 1 << 21
 
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INVERSE = pow(_P, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20260101).integers(1, 2**64 - 1, 256, dtype=np.uint64)
+#: Two independent hashes of a byte.
+_BYTE_VALUES = np.random.default_rng(20260101).integers(1, 2**64 - 1, (2, 256), dtype=np.uint64)
 
 _ascii = np.arange(256)
 LOWER = np.where((_ascii >= 65) & (_ascii <= 90), _ascii + 32, _ascii).astype(np.uint8)
@@ -86,6 +87,7 @@ class Piece:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, first: int) -> None:
         self.data, self.offsets, self.first = data, offsets, first
         self.last = first + len(offsets) - 1
+        self.rows: pa.RecordBatch | None = None  # the documents' other columns
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -123,10 +125,11 @@ class Piece:
         ends[inner] = breaks
         return Spans(starts, ends, bounds)
 
-    def hasher(self, lower: bool = True):
-        """A function hashing byte ranges, with A-Z lowered when asked."""
+    def hasher(self, lower: bool = True, kind: int = 0):
+        """A function hashing byte ranges, with A-Z lowered when asked; the
+        two ``kind``s are independent."""
         up, down = _powers.upto(len(self.data))
-        values = _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES
+        values = _BYTE_VALUES[kind][LOWER] if lower else _BYTE_VALUES[kind]
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(values[self.data] * up[: len(self.data)], out=sums[1:])
         return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
