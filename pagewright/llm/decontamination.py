@@ -39,11 +39,14 @@ def normal_words(text: Column) -> Column:
 
 
 def _runs(words: Column, length: int) -> Column:
-    """``(place, length, key)`` of all runs of ``length`` words."""
+    """``(place, length, key)`` of all runs of ``length`` words; words are taken
+    one by one, since a slice would copy the whole text each time.  The key
+    equals that of the run as an array."""
     places = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(
         F.array().cast("array<int>"))
     return F.transform(places, lambda p: F.struct(
-        p.alias("place"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, p + 1, length)).alias("key")))
+        p.alias("place"), F.lit(length).alias("length"),
+        F.xxhash64(*[F.get(words, p + k) for k in range(length)]).alias("key")))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -68,14 +71,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     # A run of no words stands for the document itself, so that none is lost.
     itself = F.array(F.struct(F.lit(-1).alias("place"), F.lit(0).alias("length"), F.lit(None).cast("long").alias("key")))
     every = F.transform(F.array("words"), lambda w: F.concat(itself, *[_runs(w, n) for n in sorted(lengths)]))[0]
-    runs = words.select("doc_id", "text_hash", "row", F.size("words").alias("n_words"), "words", F.explode(every).alias("run"))
+    # The runs are a column before they are exploded: the explosion and the join
+    # then share generated code, in which a run refers to its text's words
+    # instead of copying them.
+    runs = words.withColumn("runs", every).select(
+        "doc_id", "text_hash", "row", F.size("words").alias("n_words"), "words", F.explode("runs").alias("run"))
     runs = runs.select("*", "run.place", "run.length", "run.key").drop("run")
-    own = F.slice("words", F.greatest(F.col("place"), F.lit(0)) + 1, F.col("length"))
+    own = F.array(*[F.when(F.col("length") > k, F.get("words", F.col("place") + k)) for k in range(max(lengths, default=1))])
+    grams = grams.withColumn("gram", F.array(*[F.get("gram", F.lit(k)) for k in range(max(lengths, default=1))]))
     if (volume or 0) <= BROADCAST_BYTES:
         grams = F.broadcast(grams)
     else:
         runs, own = runs.withColumn("own", own).drop("words"), F.col("own")
-    hits = runs.join(grams, (F.col("key") == F.col("gram_key")) & (own == F.col("gram")), "left")
+    # Written as two bounds, the comparison of words is made for hits only;
+    # an equality would become part of the key of every run.
+    same = (own <= F.col("gram")) & (own >= F.col("gram"))
+    hits = runs.join(grams, (F.col("key") == F.col("gram_key")) & same, "left")
     hits = hits.where("items IS NOT NULL OR place < 0")
     span = F.when(F.col("place") >= 0, F.struct(F.col("place").alias("start"), (F.col("place") + F.col("length")).alias("stop")))
     return (hits.groupBy("row", "doc_id", "text_hash", "n_words")

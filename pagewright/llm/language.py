@@ -106,8 +106,8 @@ class LanguageModel:
     def label_words(self, piece: Piece):
         """The words of a piece and the probability of each language."""
         words = piece.words(LETTERS)
-        if not len(words.starts):
-            return words, np.zeros((0, len(self.labels)))
+        if not len(words.starts) or not self.labels:
+            return words, np.zeros((len(words.starts), len(self.labels)))
         return words, forward_backward(self.word_scores(piece, words), self.steps, *_chains(words.bounds))[0]
 
 
