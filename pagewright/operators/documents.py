@@ -110,18 +110,20 @@ def chunk_text(df: DataFrame, text_col: str, max_len: int, overlap: int,
     ``trim(substr(text, i * step + 1, max_len))``.  Null or blank text gives
     none.  Normalised text has single spaces only, so with ``max_len >= 2`` no
     window is blank and numbering needs no second pass.
+
+    One regular expression cuts all windows in a single pass: it consumes
+    ``step`` characters at a time and captures ``max_len`` ahead.  Taking each
+    window by its position would read the text from its start every time.
     """
     if not 0 <= overlap < max_len or max_len < 2:
         raise ValueError("need 0 <= overlap < max_len and max_len >= 2")
     step = max_len - overlap
     norm = df.select(*keep, normalize_whitespace(text_col).alias("_t")).where(F.length("_t") > 0)
     n_chunks = F.greatest(F.lit(1), F.ceil((F.length("_t") - overlap) / F.lit(step)).cast("int"))
+    windows = F.regexp_extract_all("_t", F.lit(f"(?s)(?=(.{{1,{max_len}}})).{{1,{step}}}"), F.lit(1))
     return norm.select(
-        *keep, "_t", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk_index")
-    ).select(
-        *keep, F.col("chunk_index").cast("int").alias("chunk_index"),
-        F.trim(F.substring("_t", F.col("chunk_index") * step + 1, F.lit(max_len))).alias("content"),
-    )
+        *keep, F.posexplode(F.slice(windows, F.lit(1), n_chunks)).alias("chunk_index", "_w")
+    ).select(*keep, "chunk_index", F.trim("_w").alias("content"))
 
 
 def enrich_pages(pages: DataFrame) -> DataFrame:

@@ -136,10 +136,10 @@ def refresh_plan(index: DataFrame, current: DataFrame, recorded: DataFrame | Non
 
 def refresh_index(index: DataFrame, plan: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Index rows of kept documents plus fresh rows of added or replaced
-    ones; rows of deleted documents and rows without a parent are dropped."""
-    keep = plan.where(F.col("action") == "keep").select("doc_id")
+    ones; rows of deleted documents are dropped, rows without a parent kept."""
+    gone = plan.where(F.col("action") != "keep").select("doc_id")
     parent = F.coalesce("text_document_id", "image_document_id")
-    kept = index.withColumn("doc_id", parent).join(keep, "doc_id", "left_semi").drop("doc_id")
+    kept = index.withColumn("doc_id", parent).join(gone, "doc_id", "left_anti").drop("doc_id")
     todo = plan.where(F.col("action").isin("add", "replace")).select("doc_id")
     fresh = new_rows.withColumn("doc_id", parent).join(todo, "doc_id", "left_semi").drop("doc_id")
     return kept.select(*INDEX_COLUMNS).unionByName(fresh.select(*INDEX_COLUMNS))

@@ -136,7 +136,11 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     members; any other reply gets the message the posting tools report.
     """
     body = F.try_parse_json("body")
-    is_object = F.coalesce(F.startswith(F.schema_of_variant(body), F.lit("OBJECT")), F.lit(False))
+    # The parser stops after the first value.  Between brackets, a body with
+    # anything behind its object is no array of one element.
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))),
+                                     "$", "array<variant>")) == 1
+    is_object = F.coalesce(F.startswith(F.schema_of_variant(body), F.lit("OBJECT")) & alone, F.lit(False))
     status = F.col("status_code")
     ok_status = status.between(200, 299)
     success = F.coalesce(ok_status, F.lit(False)) & is_object

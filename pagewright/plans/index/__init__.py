@@ -3,13 +3,15 @@ incremental refresh, over ``doc_files``, ``raw_images``, ``search_queries``
 and ``search_index``.
 
 Each query is ``f(spark, tables_dir) -> DataFrame``.  The jobs write their
-tables below the shared work area (overwriting) and return them.
+tables below the shared work area, each run as a new version beside the older
+ones, and return them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,8 @@ from pagewright.functions.ids import sha256_hex
 from pagewright.operators import documents as dc
 from pagewright.operators import index as ix
 from pagewright.operators.embedding import image_embedding, text_embedding
-from pagewright.sources.tables import load_saved, read_table, save_table, work_location
+from pagewright.sources.tables import (load_version, materialize, newest_version, read_table, save_version,
+                                       work_location)
 
 
 def _out(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -57,19 +60,32 @@ def shape_image_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ix.shape_image_metadata(images, _catalog(spark, tables_dir))
 
 
+def _publish(spark: SparkSession, rows: DataFrame, failed: DataFrame, sources: DataFrame,
+             out_dir: str) -> DataFrame:
+    """Write a version of the index: its failures and sources first, the index
+    last, since the newest complete index names the current version."""
+    version = time.time_ns()
+    save_version(failed, out_dir, "index_failures", version)
+    save_version(ix.fingerprints(sources), out_dir, "index_sources", version)
+    save_version(rows, out_dir, "search_index", version)
+    return load_version(spark, out_dir, "search_index", version)
+
+
+def current_index(spark: SparkSession, out_dir: str, part: str = "search_index") -> DataFrame | None:
+    """The newest complete index in ``out_dir``, or its ``index_failures`` or
+    ``index_sources``; null when none was built there."""
+    version = newest_version(spark, out_dir, "search_index")
+    return None if version is None else load_version(spark, out_dir, part, version)
+
+
 def run_build_index(spark: SparkSession, files: DataFrame, raw_images: DataFrame,
                     out_dir: str, encoder=None) -> DataFrame:
-    """Write ``search_index`` (usable rows), ``index_failures`` and
-    ``index_sources`` (fingerprints of the indexed documents); return the
+    """Write a version of ``search_index`` (usable rows), ``index_failures``
+    and ``index_sources`` (fingerprints of the indexed documents); return the
     index."""
-    rows = ix.build_index(files, raw_images, encoder)
-    save_table(rows, out_dir, "index_staging")
-    staged = load_saved(spark, out_dir, "index_staging")
+    staged = materialize(ix.build_index(files, raw_images, encoder), spark, "index_staging")
     ok, failed = ix.split_failures(staged)
-    save_table(ok, out_dir, "search_index")
-    save_table(failed, out_dir, "index_failures")
-    save_table(ix.fingerprints(dc.catalog_documents(files)), out_dir, "index_sources")
-    return load_saved(spark, out_dir, "search_index")
+    return _publish(spark, ok, failed, dc.catalog_documents(files), out_dir)
 
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,22 +99,21 @@ def run_index_refresh(spark: SparkSession, index: DataFrame, files: DataFrame,
                       raw_images: DataFrame, out_dir: str,
                       recorded: DataFrame | None = None, encoder=None) -> DataFrame:
     """Refresh ``index`` against the current files: only added or changed
-    documents are extracted and embedded.  Writes the new index and the
-    fingerprints it reflects; returns the new index."""
+    documents are extracted and embedded.  ``recorded`` are the fingerprints
+    the index reflects, by default those of the newest index in ``out_dir``.
+    Writes a new version there, with the rows that could not be embedded, and
+    returns it; a failed refresh leaves the older versions readable."""
+    if recorded is None:
+        recorded = current_index(spark, out_dir, "index_sources")
     current = dc.catalog_documents(files)
-    plan = ix.refresh_plan(index, current, recorded)
-    save_table(plan, out_dir, "refresh_plan")
-    todo = load_saved(spark, out_dir, "refresh_plan").where(
-        F.col("action").isin("add", "replace")).select("doc_id")
+    plan = materialize(ix.refresh_plan(index, current, recorded), spark, "refresh_plan")
+    todo = plan.where(F.col("action").isin("add", "replace")).select("doc_id")
     files_todo = files.join(todo, sha256_hex(files["path"]) == todo["doc_id"], "left_semi")
     images_todo = raw_images.join(todo, sha256_hex(raw_images["path"]) == todo["doc_id"],
                                   "left_semi")
-    fresh = ix.build_index(files_todo, images_todo, encoder)
-    ok, _ = ix.split_failures(fresh)
-    refreshed = ix.refresh_index(index, load_saved(spark, out_dir, "refresh_plan"), ok)
-    save_table(refreshed, out_dir, "search_index")
-    save_table(ix.fingerprints(current), out_dir, "index_sources")
-    return load_saved(spark, out_dir, "search_index")
+    fresh = materialize(ix.build_index(files_todo, images_todo, encoder), spark, "index_staging")
+    ok, failed = ix.split_failures(fresh)
+    return _publish(spark, ix.refresh_index(index, plan, ok), failed, current, out_dir)
 
 
 def incremental_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

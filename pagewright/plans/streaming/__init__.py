@@ -70,8 +70,8 @@ def streaming_request_outcomes(spark: SparkSession, tables_dir: str) -> DataFram
     requests = sd.known_requests(read_table(spark, tables_dir, "incidents").select("request_id"),
                                  read_table(spark, tables_dir, "callbacks").select("request_id"))
     table = posixpath.join(out, "outcomes")
-    jobs.run_request_outcomes(spark, source, schema, requests, table, ck)
-    return read_latest(spark, table, ["request_id", "kind"])
+    jobs.run_request_outcomes(spark, source, schema, table, ck)
+    return jobs.current_outcomes(spark, table, requests)
 
 
 def incremental_pdf_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -152,6 +152,28 @@ def work_location(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return posixpath.join(work_root(spark), *segs)
 
 
+def save_version(df: DataFrame, base: str, name: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of table ``name``; older versions
+    stay as they are, so the write may read them and may fail."""
+    df.write.parquet(posixpath.join(base, name, f"v{version:020d}"))
+
+
+def newest_version(spark: SparkSession, base: str, name: str) -> int | None:
+    """The newest completely written version of table ``name``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(posixpath.join(base, name))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    folders = [s.getPath() for s in fs.listStatus(root)]
+    return max((int(p.getName()[1:]) for p in folders
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))), default=None)
+
+
+def load_version(spark: SparkSession, base: str, name: str, version: int) -> DataFrame:
+    return spark.read.parquet(posixpath.join(base, name, f"v{version:020d}"))
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder in the work area and read it back,
     cutting the lineage; used before summarising side-effecting jobs."""

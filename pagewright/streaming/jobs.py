@@ -90,14 +90,15 @@ def run_callback_intake(spark: SparkSession, source: str, schema, table: str,
          checkpoint)
 
 
-def run_request_outcomes(spark: SparkSession, source: str, schema, requests: DataFrame,
-                         table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Keep one outcome row per known request current as replies arrive.
+def run_request_outcomes(spark: SparkSession, source: str, schema, table: str,
+                         checkpoint: str, max_files: int | None = None) -> None:
+    """Keep one outcome row per answered request current as replies arrive.
 
     Replies are classified, repeated log rows dropped, and per request the
     number of attempts and the reply of the highest attempt are kept in
-    state; every batch upserts the requests it changed.  The table starts
-    from all known requests with 0 attempts.
+    state; every batch upserts the requests it changed.  Replies to requests
+    that aren't known yet are kept too: ``current_outcomes`` joins the
+    requests when the table is read.
     """
     replies = _stream(spark, source, schema, max_files)
     classified = sd.classify_replies(replies).dropDuplicates(["request_id", "kind", "attempt"])
@@ -105,23 +106,30 @@ def run_request_outcomes(spark: SparkSession, source: str, schema, requests: Dat
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.max_by(F.struct(F.col("status_code").cast("int").alias("status_code"), "success",
                           "error"), F.col("attempt")).alias("_final"))
-    known = requests.select("request_id", "kind").distinct()
-    seed = known.select("request_id", "kind", F.lit(0).alias("attempts"),
-                        F.lit(None).cast("int").alias("final_status_code"),
-                        F.lit(None).cast("boolean").alias("final_success"),
-                        F.lit(None).cast("string").alias("final_error"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(known, ["request_id", "kind"]).select(
+        rows = batch.select(
             "request_id", "kind", "attempts",
             F.col("_final.status_code").alias("final_status_code"),
             F.col("_final.success").alias("final_success"),
             F.col("_final.error").alias("final_error"))
-        upsert(spark, rows, batch_id, table, ["request_id", "kind"], seed=seed)
+        upsert(spark, rows, batch_id, table, ["request_id", "kind"])
 
     _run(state.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+def current_outcomes(spark: SparkSession, table: str, requests: DataFrame) -> DataFrame:
+    """The outcome of every request in ``requests``: 0 attempts and nulls for
+    those without a reply so far."""
+    known = requests.select("request_id", "kind").distinct()
+    outcomes = read_latest(spark, table, ["request_id", "kind"])
+    if outcomes is None:
+        outcomes = spark.createDataFrame(
+            [], "request_id long, kind string, attempts int, final_status_code int, "
+                "final_success boolean, final_error string")
+    return known.join(outcomes, ["request_id", "kind"], "left").fillna(0, ["attempts"])
+
+
 def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, checkpoint: str,
                    max_files: int | None = None, image_backend=None) -> None:
     """Merge arriving files into ``bronze_pdf_bin`` by ``doc_id`` (latest

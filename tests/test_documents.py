@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pagewright.operators import documents as dc
 from pagewright.plans import documents as plans
@@ -232,3 +233,12 @@ def test_hot_duplicate_group_has_one_keeper(spark):
     assert len(rows_) == 3000 and {r.copies for r in rows_} == {3000}
     keepers = got.where("keeper").collect()
     assert [r.path for r in keepers] == ["s://c/00000.pdf"]
+
+
+def test_one_very_long_text_is_cut_in_one_pass(spark):
+    import time
+
+    df = spark.range(1).select("id", F.repeat(F.lit("some words "), 400_000).alias("text"))
+    began = time.time()
+    assert dc.chunk_text(df, "text", 1200, 150, ["id"]).count() == -(-(4_400_000 - 1 - 150) // 1050)
+    assert time.time() - began < 30

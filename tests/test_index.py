@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import numpy as np
@@ -6,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagewright.operators import documents as dc
+from pagewright.operators import index as ix
 from pagewright.operators import search as se
 from pagewright.operators.embedding import HashingEncoder
 from pagewright.plans import documents as doc_plans
@@ -25,7 +25,7 @@ def test_index_rows_cover_chunks_and_images(spark, sf001, built):
     chunks = doc_plans.index_text_chunks(spark, sf001)
     text = index.where(F.col("text_document_id").isNotNull())
     assert text.count() == chunks.count()
-    failures = spark.read.parquet(os.path.join(out, "index_failures")).count()
+    failures = plans.current_index(spark, out, "index_failures").count()
     images = dc.describe_images(spark.read.parquet(f"{sf001}/raw_images.parquet"))
     catalog = dc.catalog_documents(spark.read.parquet(f"{sf001}/doc_files.parquet"))
     indexed_images = images.join(catalog.select("doc_id"), "doc_id", "left_semi").count()
@@ -62,7 +62,8 @@ def test_refresh_keeps_unchanged_and_reindexes_changed(spark, sf001, built):
     index, out = built
     files = spark.read.parquet(f"{sf001}/doc_files.parquet")
     images = spark.read.parquet(f"{sf001}/raw_images.parquet")
-    recorded = spark.read.parquet(os.path.join(out, "index_sources"))
+    orphan = index.limit(1).select(*[F.lit(None).cast(index.schema[c].dataType).alias(c) if c.endswith("_document_id")
+                                     else F.col(c) for c in index.columns]).withColumn("content_id", F.lit("orphan"))
     catalog = dc.catalog_documents(files).orderBy("path").collect()
     readable = [r for r in catalog if r.length > 0]
     removed, changed = readable[0].path, readable[1].path
@@ -70,9 +71,8 @@ def test_refresh_keeps_unchanged_and_reindexes_changed(spark, sf001, built):
         "modification_time",
         F.when(F.col("path") == changed, F.col("modification_time") + F.expr("INTERVAL 1 DAY"))
         .otherwise(F.col("modification_time")))
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    fresh = plans.run_index_refresh(spark, index, now, images, work, recorded)
-    plan = {r.doc_id: r.action for r in spark.read.parquet(os.path.join(work, "refresh_plan")).collect()}
+    plan = {r.doc_id: r.action for r in ix.refresh_plan(
+        index, dc.catalog_documents(now), plans.current_index(spark, out, "index_sources")).collect()}
     assert plan[readable[0].doc_id] == "delete" and plan[readable[1].doc_id] == "replace"
     others = {d: a for d, a in plan.items() if d not in (readable[0].doc_id, readable[1].doc_id)}
     # Documents without index rows (empty or unreadable) are retried as new.
@@ -80,6 +80,18 @@ def test_refresh_keeps_unchanged_and_reindexes_changed(spark, sf001, built):
     indexed = {r.p for r in index.select(F.coalesce("text_document_id", "image_document_id")
                                          .alias("p")).distinct().collect()}
     assert all(a == "keep" for d, a in others.items() if d in indexed)
+    # Refreshing where the index was built: a failure leaves it readable, and a
+    # second refresh starts from the first.
+    def broken(_):
+        raise ValueError("no encoder")
+    with pytest.raises(Exception):
+        plans.run_index_refresh(spark, index, now.withColumn("path", F.concat("path", F.lit(".pdf"))), images, out,
+                                encoder=broken)
+    assert plans.current_index(spark, out).count() == index.count()
+    fresh = plans.run_index_refresh(spark, index.unionByName(orphan), now, images, out)
+    again = plans.run_index_refresh(spark, plans.current_index(spark, out), now, images, out)
+    assert again.count() == fresh.count() and again.where("content_id = 'orphan'").count() == 1
+    fresh = again.where("content_id != 'orphan'")
     rebuilt = plans.run_build_index(spark, now, images, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     cols = ["content_id", "content_text", "content_path"]
     assert sorted(fresh.select(*cols).collect()) == sorted(rebuilt.select(*cols).collect())

@@ -90,3 +90,13 @@ def test_first_copy_of_a_hot_request(spark):
     assert len(got) == 2
     assert got[7].received_at == base + datetime.timedelta(seconds=1)
     assert got[7].subject == "x0"
+
+
+def test_a_body_with_more_than_one_object_is_no_success(spark):
+    # Made-up bodies for the test.
+    bodies = ['{"message":"x"}', ' {"message":"x"} ', '{"message":"x"} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '[{"a":1}]', "", None]
+    df = spark.createDataFrame([(k, "incident", 1, 200, b, None, None) for k, b in enumerate(bodies)],
+                               "request_id long, kind string, attempt int, status_code int, body string, "
+                               "transport_error string, received_at timestamp")
+    got = {r.request_id for r in sd.classify_replies(df).where("success").collect()}
+    assert got == {0, 1}

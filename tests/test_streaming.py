@@ -94,8 +94,11 @@ def test_outcomes_with_retries_out_of_order(spark, sf001):
     table, ck = os.path.join(work, "outcomes"), os.path.join(work, "ck")
     for upto in (1, 3):
         _arrive(names, landing, upto)
-        jobs.run_request_outcomes(spark, landing, replies.schema, requests, table, ck, max_files=1)
-    assert_same(read_latest(spark, table, ["request_id", "kind"]), sf001,
+        jobs.run_request_outcomes(spark, landing, replies.schema, table, ck, max_files=1)
+        # Requests become known after their replies: half of them only now.
+        known = requests.where("request_id % 2 = 0") if upto == 1 else requests
+        assert jobs.current_outcomes(spark, table, known).count() == known.count()
+    assert_same(jobs.current_outcomes(spark, table, requests), sf001,
                 load_sql(PKG, "streaming_request_outcomes"))
 
 
