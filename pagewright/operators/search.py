@@ -1,17 +1,17 @@
 """Batch search over a text-and-vector index: vector checks, exact and
 approximate cosine top-k, BM25 keyword ranking and rank fusion.
 
-Exact vector search is a blocked all-pairs product: index rows are hashed
-into ``P`` groups of bounded size and queries into ``B`` blocks; every
-(index group, query block) pair is scored in one task with NumPy and only
-its top ``k`` per query leaves the task.  No pair is ever a row, nothing is
-broadcast, and the per-task memory is bounded by the group sizes.
-
-Approximate search replaces the all-pairs product with random-hyperplane
-buckets (Charikar 2002): rows and queries meet only inside shared buckets of
-``L`` hash tables, queries also probing neighbouring buckets; an over-full
-bucket is split by salting the index side.  Queries left with fewer than
-``k`` candidates are answered exactly.
+Vector search scans the index where it lies.  The usable queries are written
+once, in blocks of bounded size, to the shared folder; each scanning task scores
+its groups of index rows against every block with NumPy, and only the top ``k``
+rows per query and group leave it.  No pair is ever a row, and no index vector
+crosses a shuffle.
+
+Approximate search scans the same way but screens each group first: queries and
+rows are compared in a random subspace, whose error is known, and exact cosines
+are taken only of rows that may reach the top ``k`` by that estimate.  The share
+of hits it may miss is set by a margin and not by the size of the index, so
+recall holds as the index grows.
 
 Keyword search is BM25 (Robertson and Zaragoza 2009), blocked the same way:
 term statistics are aggregates, and each (row group, query block) pair is
@@ -21,18 +21,24 @@ scored in one task from an in-memory posting list of the group.
 from __future__ import annotations
 
 import collections
+import functools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from pagewright.functions.text import split_terms
 from pagewright.functions.vectors import DIMENSION, is_usable, vector_problem
 from pagewright.operators.common import top_k
+from pagewright.sources.blobs import open_store
+from pagewright.sources.tables import work_location
 
 # BM25 parameters.
 BM25_K1 = 1.2
@@ -41,10 +47,7 @@ BM25_B = 0.75
 # Reciprocal-rank-fusion constant.
 RRF_K = 60
 
-# Bounds on the rows one scoring task holds.  Index rows are replicated
-# once per query block and queries once per index group, so blocks of
-# queries are large (queries are usually far fewer than index rows) and are
-# scored in small chunks inside the task.
+# Bounds on the rows one scoring task holds at a time.
 INDEX_ROWS_PER_GROUP = 10_000
 QUERIES_PER_BLOCK = 8_192
 
@@ -112,46 +115,24 @@ def filter_index(index: DataFrame, ids, id_col: str = "id") -> DataFrame:
 _CANDIDATES = StructType([StructField("query_id", LongType()), StructField("content_id", StringType()),
                           StructField("score", DoubleType())])
 
+# Dimensions of the screening subspace, and how many standard deviations its
+# estimate may lie below the true cosine: at 2, one hit in 44 is missed.
+SCREEN_DIMS = 256
+MARGIN = 2.0
 
-def _stack(col: pd.Series) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float64) for v in col]) if len(col) else \
-        np.zeros((0, 0))
 
+def _unit_vectors(column: pa.Array) -> np.ndarray:
+    """The rows of a list column (all of one length) scaled to unit length."""
+    m = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
 
-def _top_in_group(k: int, chunk: int = 512):
-    """Scores every (query, row) pair of one group with NumPy and returns
-    the top ``k`` rows per query (all ties at the k-th score kept, so the
-    final order by score then id stays exact).  Queries are scored
-    ``chunk`` at a time, so the score matrix stays small whatever the block
-    size."""
 
-    def run(rows: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        out_q, out_c, out_s = [], [], []
-        if not rows.empty and not qs.empty:
-            m = _stack(rows["vec"])
-            m /= np.linalg.norm(m, axis=1, keepdims=True)
-            ids = rows["content_id"].to_numpy()
-            qids = qs["query_id"].to_numpy()
-            for start in range(0, len(qs), chunk):
-                q = _stack(qs["vec"].iloc[start:start + chunk])
-                q /= np.linalg.norm(q, axis=1, keepdims=True)
-                scores = q @ m.T
-                for qi, qid in enumerate(qids[start:start + chunk]):
-                    s = scores[qi]
-                    if len(s) > k:
-                        kth = np.partition(s, len(s) - k)[len(s) - k]
-                        pick = np.nonzero(s >= kth)[0]
-                    else:
-                        pick = np.arange(len(s))
-                    order = sorted(pick, key=lambda j: (-s[j], ids[j]))[:k]
-                    out_q.extend([qid] * len(order))
-                    out_c.extend(ids[order].tolist())
-                    out_s.extend(s[order].tolist())
-        return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"),
-                             "content_id": pd.Series(out_c, dtype="object"),
-                             "score": pd.Series(out_s, dtype="float64")})
-
-    return run
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[int]:
+    """Places of the ``k`` highest scores, ties by id."""
+    pick = np.arange(len(scores))
+    if len(scores) > k:
+        pick = np.flatnonzero(scores >= np.partition(scores, len(scores) - k)[len(scores) - k])
+    return sorted(pick, key=lambda j: (-scores[j], ids[j]))[:k]
 
 
 def usable_index(index: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -173,112 +154,92 @@ def _rank(cands: DataFrame, k: int) -> DataFrame:
     return ranked.select("query_id", F.col("rank").cast("int"), "content_id", "score")
 
 
-def exact_candidates(rows: DataFrame, qs: DataFrame, k: int,
-                     rows_per_group: int = INDEX_ROWS_PER_GROUP,
-                     queries_per_block: int = QUERIES_PER_BLOCK,
-                     n_rows: int | None = None, n_queries: int | None = None) -> DataFrame:
-    """Top ``k`` per query of every (index group, query block) pair.
-
-    Group counts come from ``n_rows`` / ``n_queries`` when given (an upper
-    bound such as the table's row count, which Parquet answers from its
-    footers without reading any vector), else from counting the inputs.
-    """
-    p = _blocks(rows.count() if n_rows is None else n_rows, rows_per_group)
-    b = _blocks(qs.count() if n_queries is None else n_queries, queries_per_block)
-    g_rows = rows.select(F.pmod(F.xxhash64("content_id"), F.lit(p)).cast("int").alias("ib"),
-                         F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("qb"),
-                         "content_id", "vec")
-    g_qs = qs.select(F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("ib"),
-                     F.pmod(F.xxhash64("query_id"), F.lit(b)).cast("int").alias("qb"),
-                     "query_id", "vec")
-    return (g_rows.groupBy("ib", "qb").cogroup(g_qs.groupBy("ib", "qb"))
-            .applyInPandas(lambda a, q: _top_in_group(k)(a, q), _CANDIDATES))
+def _cosines(m: np.ndarray, q: np.ndarray, k: int, low_m: np.ndarray | None, low_q: np.ndarray | None,
+             margin: float) -> Iterator[tuple[np.ndarray | slice, np.ndarray]]:
+    """For each query the places of the rows scored, and their cosines: all
+    rows, or those the subspace vectors ``low_m`` and ``low_q`` leave."""
+    if low_m is None or len(m) <= k:
+        yield from ((slice(None), s) for s in q @ m.T)
+        return
+    close, near = low_q @ low_m.T, []
+    spread = margin * (1 / low_m.shape[1] - 1 / m.shape[1]) ** 0.5
+    for vec, s in zip(q, close):
+        floor = (m[np.argpartition(s, len(s) - k)[len(s) - k:]] @ vec).min()
+        near.append(np.flatnonzero(s >= floor - spread * (1 - floor ** 2) - 1e-6))
+    # Where the screen leaves many rows, one product over all is faster.
+    many = np.array([len(n) > len(m) // 16 for n in near])
+    whole = iter(q[many] @ m.T)
+    for vec, own, full in zip(q, near, many):
+        yield (slice(None), next(whole)) if full else (own, m[own] @ vec)
+
+
+def scan_candidates(rows: DataFrame, qs: DataFrame, k: int, rows_per_group: int = INDEX_ROWS_PER_GROUP,
+                    queries_per_block: int = QUERIES_PER_BLOCK, screen: np.ndarray | None = None,
+                    margin: float = MARGIN) -> DataFrame:
+    """Top ``k`` of ``rows`` per query and group of at most ``rows_per_group``
+    rows, by exact cosine.  With ``screen``, a projection to fewer dimensions,
+    rows unlikely to be among them are left out unscored."""
+    folder = work_location(rows.sparkSession, "query_blocks", fresh=True)
+    qs.repartition(_blocks(qs.count(), queries_per_block)).write.parquet(folder)
+
+    def project(vectors: np.ndarray) -> np.ndarray | None:
+        if screen is None:
+            return None
+        low = (vectors @ screen).astype(np.float32)
+        return low / np.maximum(np.linalg.norm(low, axis=1, keepdims=True), 1e-30)
+
+    def score(ids: np.ndarray, m: np.ndarray, low: np.ndarray | None, qids: np.ndarray, q: np.ndarray):
+        for start in range(0, len(q), 256):
+            some = q[start:start + 256]
+            for qid, (near, s) in zip(qids[start:start + 256], _cosines(m, some, k, low, project(some), margin)):
+                own = ids[near]
+                best = _best(s, own, k)
+                yield np.full(len(best), qid), own[best], s[best]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store({}, folder)
+        files = [f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")]
+
+        @functools.lru_cache(maxsize=1)
+        def block(file: str) -> tuple[np.ndarray, np.ndarray]:
+            table = pq.read_table(file, filesystem=store).combine_chunks()
+            if not len(table):
+                return np.empty(0, np.int64), np.empty((0, 0))
+            return table["query_id"].to_numpy(), _unit_vectors(table["vec"].combine_chunks())
+
+        for batch in batches:
+            for at in range(0, len(batch), rows_per_group):
+                group = batch.slice(at, rows_per_group)
+                ids = np.array(group.column("content_id").to_pylist(), dtype=object)
+                m = _unit_vectors(group.column("vec"))
+                low = project(m)
+                for file in files:
+                    found = list(score(ids, m, low, *block(file)))
+                    if found:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.concatenate(c), t) for c, t in zip(zip(*found), (pa.int64(), pa.string(), pa.float64()))],
+                            names=_CANDIDATES.names)
+
+    return rows.mapInArrow(run, _CANDIDATES)
 
 
 def vector_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIMENSION) -> DataFrame:
     """Exact top-``k`` index rows per query by cosine similarity; rows and
     queries with unusable vectors are left out; ties by ``content_id``."""
-    return _rank(exact_candidates(usable_index(index, dim), usable_queries(queries, dim), k,
-                                  n_rows=index.count(), n_queries=queries.count()), k)
-
-
-def _hyperplanes(tables: int, bits: int, dim: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables * max(bits, 1), dim))
-
-
-def _bucket_udf(planes: np.ndarray, tables: int, bits: int, probes: int, pair_probes: int = 0):
-    """Pandas UDF: vector -> bucket keys ``t * 2**bits + code``, one per
-    hash table, plus (for ``probes > 0``) the neighbouring buckets reached
-    by flipping each of the ``probes`` least certain bits of that table, and
-    each pair of the ``pair_probes`` least certain bits (multi-probe LSH,
-    Lv et al. 2007)."""
-    weights = (1 << np.arange(bits)).astype(np.int64) if bits else np.zeros(0, np.int64)
-    offsets = (np.arange(tables, dtype=np.int64) << bits)
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def buckets(vecs: pd.Series) -> pd.Series:
-        if not bits:
-            return pd.Series([offsets.tolist()] * len(vecs))
-        proj = (_stack(vecs) @ planes.T).reshape(len(vecs), tables, bits)
-        codes = (proj >= 0).astype(np.int64) @ weights + offsets
-        out = [codes]
-        if probes:
-            order = np.argsort(np.abs(proj), axis=2)[:, :, :probes]
-            for j in range(probes):
-                out.append(codes ^ (1 << order[:, :, j]))
-            for a in range(min(pair_probes, probes)):
-                for b in range(a + 1, min(pair_probes, probes)):
-                    out.append(codes ^ (1 << order[:, :, a]) ^ (1 << order[:, :, b]))
-        keys = np.concatenate(out, axis=1)
-        return pd.Series([row.astype(int).tolist() for row in keys])
-
-    return buckets
-
-
-def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, tables: int = 4,
-                         bucket_rows: int = 64, probes: int = 8, pair_probes: int = 5,
-                         seed: int = 17,
-                         dim: int = DIMENSION,
-                         rows_per_group: int = INDEX_ROWS_PER_GROUP) -> DataFrame:
-    """Approximate top-``k`` cosine search with random-hyperplane buckets.
-
-    ``bits = log2(n / bucket_rows)`` hyperplanes per table give buckets of
-    about ``bucket_rows`` rows.  Each index row goes to one bucket per table
-    (so the shuffle carries ``tables`` copies of the index); each query also
-    probes the buckets one flip away on its ``probes`` least certain bits and
-    two flips away on its ``pair_probes`` least certain bits, which raises
-    recall at the cost of query copies, not index copies.  Buckets above
-    ``rows_per_group`` rows are split into salted parts (the query is sent to
-    every part), so a hot bucket never lands in one task.  Scores are exact
-    cosines of the candidate pairs; queries with fewer than ``k`` candidates
-    fall back to the exact search.
-    """
-    rows = usable_index(index, dim)
-    qs = usable_queries(queries, dim)
-    n = index.count()
-    bits = max(0, min(20, int(math.floor(math.log2(max(n, 1) / bucket_rows))))) if n else 0
-    planes = _hyperplanes(tables, bits, dim, seed)
-    r_keys = rows.select("content_id", "vec",
-                         F.explode(_bucket_udf(planes, tables, bits, 0)("vec")).alias("key"))
-    q_keys = qs.select("query_id", "vec", F.explode(F.array_distinct(
-        _bucket_udf(planes, tables, bits, min(probes, bits), pair_probes)("vec"))).alias("key"))
-    # One row per non-empty bucket: at most tables * 2**bits rows.
-    sizes = r_keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).select(
-        "key", F.greatest(F.lit(1), F.ceil(F.col("n") / rows_per_group)).cast("int").alias("parts"))
-    g_rows = r_keys.join(sizes, "key").select(
-        "key", F.pmod(F.xxhash64("content_id"), F.col("parts")).cast("int").alias("part"),
-        "content_id", "vec")
-    g_qs = q_keys.join(sizes, "key").select(
-        "key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
-        "query_id", "vec")
-    cands = (g_rows.groupBy("key", "part").cogroup(g_qs.groupBy("key", "part"))
-             .applyInPandas(lambda a, q: _top_in_group(k)(a, q), _CANDIDATES)
-             .dropDuplicates(["query_id", "content_id"]))
-    short = qs.join(cands.groupBy("query_id").agg(F.count(F.lit(1)).alias("m")), "query_id", "left") \
-        .where(F.coalesce(F.col("m"), F.lit(0)) < min(k, n)).select("query_id", "vec")
-    exact = exact_candidates(rows, short, k, rows_per_group, n_rows=n)
-    found = cands.join(short.select("query_id"), "query_id", "left_anti")
-    return _rank(found.unionByName(exact), k)
+    return _rank(scan_candidates(usable_index(index, dim), usable_queries(queries, dim), k), k)
+
+
+def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIMENSION,
+                         screen_dims: int = SCREEN_DIMS, margin: float = MARGIN, seed: int = 17) -> DataFrame:
+    """Approximate top-``k`` cosine search: a scan screened in a random
+    subspace of ``screen_dims`` dimensions.  Scores are exact cosines; every
+    query gets ``k`` rows if the index has as many.  Vectors of no more than
+    ``screen_dims`` dimensions need no screen and are searched exactly."""
+    screen = None
+    if dim > screen_dims:
+        screen = np.linalg.qr(np.random.default_rng(seed).standard_normal((dim, screen_dims)))[0]
+    return _rank(scan_candidates(usable_index(index, dim), usable_queries(queries, dim), k,
+                                 screen=screen, margin=margin), k)
 
 
 # ---------------------------------------------------------------------------

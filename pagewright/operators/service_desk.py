@@ -203,6 +203,21 @@ def unmatched_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
             .join(requests, ["request_id", "kind"], "left_anti").distinct())
 
 
+def requests_to_post(incidents: DataFrame, callbacks: DataFrame, classified: DataFrame) -> DataFrame:
+    """Requests without any successful reply, with their payload and the
+    number of the next attempt.
+
+    ``incidents`` and ``callbacks`` hold one prepared row per request; replies
+    are reduced to one row per request before they are joined.
+    """
+    log = classified.groupBy("request_id", "kind").agg(
+        F.bool_or("success").alias("done"), F.max("attempt").alias("last"))
+    payloads = (incidents.where("valid").select("request_id", F.lit("incident").alias("kind"), "payload")
+                .unionByName(callbacks.select("request_id", F.lit("callback").alias("kind"), "payload")))
+    return payloads.join(log, ["request_id", "kind"], "left").where(~F.coalesce("done", F.lit(False))).select(
+        "request_id", "kind", "payload", (F.coalesce("last", F.lit(0)) + 1).cast("int").alias("next_attempt"))
+
+
 # Delivery-delay bands (upper bounds in seconds) of the intake report.
 DELAY_BANDS = [("under 1 minute", 60), ("under 1 hour", 3600), ("under 1 day", 86400)]
 LAST_BAND = "1 day or more"

@@ -59,7 +59,7 @@ def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate top-5 rows per query (random-hyperplane buckets)."""
+    """Approximate top-5 rows per query (screened scan)."""
     return se.approx_vector_search(_index(spark, tables_dir), _queries(spark, tables_dir), VECTOR_K)
 
 

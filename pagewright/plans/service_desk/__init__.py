@@ -120,3 +120,11 @@ def callback_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intake_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident deliveries per delay band, for sizing late-arrival handling."""
     return sd.intake_delays(_incidents(spark, tables_dir))
+
+
+def requests_to_post(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid requests that have no success yet, for the next posting run."""
+    return sd.requests_to_post(
+        sd.intake_incidents(_incidents(spark, tables_dir)),
+        sd.prepare_callbacks(sd.one_per_request(_callbacks(spark, tables_dir))),
+        sd.classify_replies(_replies(spark, tables_dir)))

@@ -44,8 +44,8 @@ def test_exact_search_blocks_agree(spark, sf001):
     index = spark.read.parquet(f"{sf001}/search_index.parquet")
     queries = spark.read.parquet(f"{sf001}/search_queries.parquet")
     rows, qs = se.usable_index(index), se.usable_queries(queries)
-    one = se._rank(se.exact_candidates(rows, qs, 5), 5).collect()
-    many = se._rank(se.exact_candidates(rows, qs, 5, rows_per_group=7, queries_per_block=2), 5).collect()
+    one = se._rank(se.scan_candidates(rows, qs, 5), 5).collect()
+    many = se._rank(se.scan_candidates(rows, qs, 5, rows_per_group=7, queries_per_block=2), 5).collect()
     key = lambda r: (r.query_id, r.rank)
     one, many = sorted(one, key=key), sorted(many, key=key)
     assert [(r.query_id, r.rank, r.content_id) for r in one] == \
@@ -65,32 +65,31 @@ def test_keyword_blocks_agree(spark, sf001):
     assert all(abs(a.score - b.score) < 1e-9 for a, b in zip(one, many))
 
 
-def test_approx_recall_on_clustered_vectors(spark):
+@pytest.mark.parametrize("n", [16_000, 131_072])
+def test_recall_holds_as_the_index_grows(spark, tmp_path, n):
     import numpy as np
-
-    # Made-up clustered vectors for the test: 16,000 rows around 400 centres,
-    # noisy enough (cosine about 0.5 within a cluster) that fewer tables lose recall.
-    rng = np.random.default_rng(5)
-    dim = 32
-    centres = rng.standard_normal((400, dim))
-    rows = centres[rng.integers(0, 400, 16000)] + rng.standard_normal((16000, dim))
-    qv = centres[rng.integers(0, 400, 60)] + rng.standard_normal((60, dim))
-    index = spark.createDataFrame(
-        [(f"r{i:05d}", [float(x) for x in v]) for i, v in enumerate(rows)],
-        "content_id string, content_embedding array<float>").repartition(8)
-    queries = spark.createDataFrame(
-        [(i, "q", [float(x) for x in v]) for i, v in enumerate(qv)],
-        "query_id long, query_text string, query_embedding array<float>")
-    exact = se.vector_search(index, queries, 5, dim=dim).collect()
-    approx = se.approx_vector_search(index, queries, 5, dim=dim).collect()
-    want, got = {}, {}
-    for r in exact:
-        want.setdefault(r.query_id, set()).add(r.content_id)
-    for r in approx:
-        got.setdefault(r.query_id, set()).add(r.content_id)
-    recall = sum(len(want[q] & got.get(q, set())) / 5 for q in want) / len(want)
-    assert all(len(v) == 5 for v in got.values()) and set(got) == set(want)
-    assert recall >= 0.9
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up vectors in clusters of 40, whose members have a cosine of about 0.6.
+    rng, dim = np.random.default_rng(5), 128
+    centres = rng.standard_normal((n // 40, dim))
+    near = lambda m: (centres[rng.integers(0, len(centres), m)] + 0.8 * rng.standard_normal((m, dim))).astype(np.float32)
+    lists = lambda v: pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), dim).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"content_id": [f"r{i}" for i in range(n)], "content_embedding": lists(near(n))}),
+                   tmp_path / "index.parquet", row_group_size=20_000)
+    pq.write_table(pa.table({"query_id": np.arange(100), "query_embedding": lists(near(100))}), tmp_path / "queries.parquet")
+    index, queries = (spark.read.parquet(str(tmp_path / f"{t}.parquet")) for t in ("index", "queries"))
+    pairs = lambda df: {(r["query_id"], r["content_id"]) for r in df.collect()}
+    exact = pairs(se.vector_search(index, queries, 5, dim=dim))
+    found = pairs(se.approx_vector_search(index, queries, 5, dim=dim, screen_dims=64))
+    assert len(found) == len(exact) == 500
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
+def test_index_vectors_are_not_shuffled(spark, sf001):
+    plan = plans.vector_search(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan and "Join" not in plan and "CoGroup" not in plan
 
 
 def test_filter_index_by_list_and_table_agree(spark, sf001):

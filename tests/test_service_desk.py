@@ -100,3 +100,25 @@ def test_a_body_with_more_than_one_object_is_no_success(spark):
                                "transport_error string, received_at timestamp")
     got = {r.request_id for r in sd.classify_replies(df).where("success").collect()}
     assert got == {0, 1}
+
+
+def test_posting_queue(spark, sf001):
+    log = {}
+    for r in plans.classify_responses(spark, sf001).collect():
+        log.setdefault((r["request_id"], r["kind"]), []).append(r)
+    want = set()
+    for kind, rows in (("incident", plans.incident_intake_job(spark, sf001).where("valid").collect()),
+                       ("callback", plans.callback_intake_job(spark, sf001).collect())):
+        for r in rows:
+            own = log.get((r["request_id"], kind), [])
+            if not any(x["success"] for x in own):
+                want.add((r["request_id"], kind, r["payload"], 1 + max((x["attempt"] for x in own), default=0)))
+    queue = plans.requests_to_post(spark, sf001)
+    got = [tuple(r) for r in queue.collect()]
+    assert set(got) == want and len(got) == len(want)
+
+    # Once every listed request has a success, nothing is left to post.
+    done = queue.selectExpr("request_id", "kind", "next_attempt AS attempt", "true AS success")
+    classified = plans.classify_responses(spark, sf001).select(*done.columns).unionByName(done)
+    again = sd.requests_to_post(plans.incident_intake_job(spark, sf001), plans.callback_intake_job(spark, sf001), classified)
+    assert again.isEmpty()
