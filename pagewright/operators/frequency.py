@@ -26,6 +26,17 @@ def lines_from_documents(docs: DataFrame, text_col: str = "text", corpus_col: st
         F.posexplode(split_lines(text_col)).alias("line_no", "line"))
 
 
+def file_lines(files: DataFrame) -> DataFrame:
+    """``(file_path, line_no, line)`` of UTF-8 text files given with their
+    bytes, numbered from 0 in file order.  LF, CR LF and CR end a line; a byte
+    order mark is no text, and what follows the last line end is a line only if
+    it isn't empty."""
+    text = F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
+    lines = F.split(F.regexp_replace("text", r"(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n", -1)
+    return files.select(F.col("path").alias("file_path"), text.alias("text")).where("text != ''").select(
+        "file_path", F.posexplode(lines).alias("line_no", "line")).withColumn("line_no", F.col("line_no").cast("long"))
+
+
 def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``clean_line`` to each line (see ``clean_text``)."""
     keep = keep if keep is not None else [c for c in lines.columns if c != "line"]

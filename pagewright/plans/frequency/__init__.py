@@ -167,3 +167,9 @@ def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten non-stop words per corpus most over-represented against the
     other corpora, by log-likelihood."""
     return fq.distinctive_words(_content_counts(spark, tables_dir), "corpus", 10)
+
+
+def text_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbered lines of the text files in the office-file container."""
+    files = read_table(spark, tables_dir, "word_files").where(F.lower("path").endswith(".txt"))
+    return fq.file_lines(files)

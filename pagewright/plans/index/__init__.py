@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.functions.ids import sha256_hex
+from pagewright.functions.vectors import is_usable
 from pagewright.operators import documents as dc
 from pagewright.operators import index as ix
+from pagewright.operators import word_files as wf
 from pagewright.operators.embedding import image_embedding, text_embedding
+from pagewright.sources.blobs import describe_files, write_files
 from pagewright.sources.tables import (load_version, materialize, newest_version, read_table, save_version,
                                        work_location)
 
@@ -88,6 +91,55 @@ def run_build_index(spark: SparkSession, files: DataFrame, raw_images: DataFrame
     return _publish(spark, ok, failed, dc.catalog_documents(files), out_dir)
 
 
+def store_files(spark: SparkSession, rows: DataFrame, path: str, content: str,
+                mounts: dict[str, str] | None = None) -> DataFrame:
+    """Write ``content`` of each row to ``path`` once and list what was written;
+    a failed write stops the job with its error."""
+    status = materialize(write_files(rows.select(path, content), path, content, mounts), spark, "stored_files")
+    failed = status.where(~F.col("written")).limit(1).collect()
+    if failed:
+        raise OSError(f"storing {failed[0][path]} failed: {failed[0]['error']}")
+    return status.select(path).distinct()
+
+
+def run_image_store(spark: SparkSession, files: DataFrame, raw_images: DataFrame,
+                    mounts: dict[str, str] | None = None, encoder=None) -> DataFrame:
+    """Write every image that the index holds to its ``content_path`` and
+    return the stored files as read back."""
+    images = ix.shape_image_metadata(dc.describe_images(raw_images, keep_bytes=True), dc.catalog_documents(files))
+    indexed = images.where(is_usable(image_embedding("image_bytes", encoder)))
+    return describe_files(store_files(spark, indexed, "content_path", "image_bytes", mounts), "content_path", mounts)
+
+
+def index_image_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index's image store; files land below the shared work area."""
+    return run_image_store(spark, read_table(spark, tables_dir, "doc_files"),
+                           read_table(spark, tables_dir, "raw_images", spread=True),
+                           {ix.INDEX_IMAGE_ROOT: _out(spark, "build_index", tables_dir) + "/images/"})
+
+
+WORD_ROOT = "abfss://wordfiles@docstore01.dfs.example.net/incoming/"
+
+
+def run_word_index(spark: SparkSession, files: DataFrame, root: str, out_dir: str,
+                   mounts: dict[str, str] | None = None) -> DataFrame:
+    """Write a version of ``word_items`` and of ``word_errors`` (unreadable
+    files), store every picture as a file of its own, and return the items."""
+    documents = materialize(wf.extract_word_files(files, root), spark, "word_documents")
+    store_files(spark, wf.picture_files(documents), "picture_path", "picture", mounts)
+    version = time.time_ns()
+    save_version(documents.where("error IS NOT NULL").select("doc_id", "path", "error"), out_dir, "word_errors", version)
+    save_version(wf.index_items(documents), out_dir, "word_items", version)
+    return load_version(spark, out_dir, "word_items", version)
+
+
+def index_word_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text chunks and pictures of the Word files in the office-file container."""
+    out = _out(spark, "index_word_documents", tables_dir)
+    return run_word_index(spark, read_table(spark, tables_dir, "word_files", spread=True), WORD_ROOT, out,
+                          {wf.PICTURE_ROOT: out + "/pictures/"})
+
+
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole indexing job over the container's documents and images."""
     return run_build_index(spark, read_table(spark, tables_dir, "doc_files", spread=True),

@@ -115,7 +115,8 @@ def describe_files(df: DataFrame, path_col: str,
     """Read each file named in ``path_col`` back from its store and return
     ``path_col``, ``byte_length`` and ``content_sha256`` (nulls for a file
     that does not exist).  Unlike the ``binaryFile`` source this also sees
-    empty files, and it reads only the files listed."""
+    empty files, and it reads only the files listed.  The reads are dealt out
+    by path, since a list of names is a small table however much it names."""
     out_schema = StructType([StructField(path_col, StringType()),
                              StructField("byte_length", LongType()),
                              StructField("content_sha256", StringType())])
@@ -146,7 +147,8 @@ def describe_files(df: DataFrame, path_col: str,
                 [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()),
                  pa.array(digests, pa.string())], names=[path_col, "byte_length", "content_sha256"])
 
-    return df.select(path_col).mapInArrow(run, out_schema)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(path_col).repartition(tasks, path_col).mapInArrow(run, out_schema)
 
 
 def list_files(spark, root: str, mounts: dict[str, str] | None = None):

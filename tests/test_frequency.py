@@ -121,3 +121,14 @@ def test_frequency_laws(spark, sf001):
     assert {r.corpus: r.w for r in bins.collect()} == {c: n for c, n in stats.items() if n > 0}
     lines = spark.read.parquet(f"{sf001}/text_lines.parquet").count()
     assert sum(r.lines for r in plans.line_counts(spark, sf001).collect()) == lines
+
+
+def test_lines_of_text_files(spark):
+    # Made-up files for the test.
+    texts = {"a": "\ufeffone\r\n\r\ntwo\rthree\n", "b": "", "c": "\n", "d": "x\u2028y\x0bz\n\n", "e": "last"}
+    files = spark.createDataFrame([(k, t.encode()) for k, t in texts.items()], "path string, content binary")
+    lines = {}
+    for r in sorted(fq.file_lines(files).collect()):
+        assert r["line_no"] == len(lines.setdefault(r["file_path"], []))
+        lines[r["file_path"]].append(r["line"])
+    assert lines == {"a": ["one", "", "two", "three"], "c": [""], "d": ["x\u2028y\x0bz", ""], "e": ["last"]}

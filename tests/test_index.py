@@ -95,3 +95,45 @@ def test_refresh_keeps_unchanged_and_reindexes_changed(spark, sf001, built):
     rebuilt = plans.run_build_index(spark, now, images, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     cols = ["content_id", "content_text", "content_path"]
     assert sorted(fresh.select(*cols).collect()) == sorted(rebuilt.select(*cols).collect())
+
+
+def test_every_indexed_image_is_stored(spark, sf001, built, tmp_path):
+    files, images = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("doc_files", "raw_images"))
+    mounts = {ix.INDEX_IMAGE_ROOT: f"{tmp_path}/"}
+    stored = plans.run_image_store(spark, files, images, mounts).collect()
+    indexed = built[0].where("content_path IS NOT NULL").select("content_path").distinct().collect()
+    assert {r["content_path"] for r in stored} == {r["content_path"] for r in indexed}
+    assert len(stored) == len(indexed) and all(r["byte_length"] > 0 for r in stored)
+
+
+def test_word_documents(spark, tmp_path):
+    import hashlib
+    import io
+    import zipfile
+
+    # A made-up document for the test: a split word, a tab, one picture placed twice.
+    w = "http://schemas.openxmlformats.org/wordprocessingml/2006/main"
+    a = "http://schemas.openxmlformats.org/drawingml/2006/main"
+    r = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    blip = '<w:r><w:drawing><a:blip r:embed="p1"/></w:drawing></w:r>'
+    body = (f'<w:document xmlns:w="{w}" xmlns:a="{a}" xmlns:r="{r}"><w:body><w:p><w:r><w:t>Hel</w:t></w:r><w:r><w:t>lo</w:t>'
+            f'<w:tab/><w:t>there</w:t></w:r></w:p><w:p/><w:p>{blip}<w:r><w:t>end</w:t></w:r>{blip}</w:p></w:body></w:document>')
+    data = io.BytesIO()
+    with zipfile.ZipFile(data, "w") as package:
+        package.writestr("word/document.xml", body)
+        package.writestr("word/_rels/document.xml.rels", '<Relationships><Relationship Id="p1" Target="media/x.png"/></Relationships>')
+        package.writestr("word/media/x.png", b"picture")
+    data = data.getvalue()
+    files = spark.createDataFrame([("in/a.DOCX", data), ("in/b.doc", data[:-40]), ("in/c.docx", b""), ("in/d.doc.bak", data),
+                                   ("out/e.docx", data)], "path string, content binary")
+    out = str(tmp_path)
+    items = plans.run_word_index(spark, files, "in/", out, {plans.wf.PICTURE_ROOT: f"{out}/pictures/"}).collect()
+    digest = hashlib.sha256(b"picture").hexdigest()
+    doc_id = hashlib.sha256(b"in/a.DOCX").hexdigest()
+    assert sorted((i["item_type"], i["ordinal"], i["document_title"], i["content_text"], i["image_sha256"]) for i in items) == [
+        ("image", 0, "a.DOCX", None, digest), ("image", 1, "a.DOCX", None, digest), ("text", 0, "a.DOCX", "Hello there end", None)]
+    assert {i["content_id"] for i in items} == {
+        hashlib.sha256(f"{doc_id}||{k}".encode()).hexdigest() for k in ("image||0", "image||1", "text||0")}
+    assert open(f"{out}/pictures/{doc_id}/1", "rb").read() == b"picture"
+    errors = spark.read.parquet(*map(str, tmp_path.glob("word_errors/*"))).collect()
+    assert {e["path"] for e in errors} == {"in/b.doc", "in/c.docx"}
