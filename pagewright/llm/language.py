@@ -169,10 +169,11 @@ def fit(texts: list[str], langs: list[str], max_words: int = SAMPLE_WORDS, round
 def fit_from_table(spark: SparkSession, docs: DataFrame, labelled: Column, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Fit on about ``sample_docs`` documents of each ``lang`` among the rows
     where ``labelled`` holds, drawn by a hash of ``doc_id``."""
+    # One rate per language, as the model has one column of weights for each.
     known = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
     rates = known.groupBy("lang").agg(F.least(F.lit(1.0), sample_docs / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
-    rows = known.select("doc_id", "lang", "text").join(rates, "lang").where(draw < F.col("rate")).select("doc_id", "lang", "text").collect()
+    rows = known.select("doc_id", "lang", "text").join(F.broadcast(rates), "lang").where(draw < F.col("rate")).select("doc_id", "lang", "text").collect()
     rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0, r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
