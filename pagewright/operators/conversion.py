@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagewright.sources.tables import task_count
+
 SOURCE_ROOT = "abfss://office@docstore01.dfs.example.net/incoming/"
 OUTPUT_ROOT = "abfss://office@docstore01.dfs.example.net/converted/"
 
@@ -131,9 +133,10 @@ def convert_pending(decisions: DataFrame, converter, mounts: dict[str, str] | No
     from pagewright.sources.blobs import physical, read_one, write_one
 
     mounts = dict(mounts or {})
+    # A list of names is a small table however much work it names, so the work is
+    # dealt out by name.
     todo = decisions.where(F.col("status") == "pending")
-    if partitions:
-        todo = todo.repartition(partitions, "src")
+    todo = todo.repartition(partitions or task_count(decisions.sparkSession), "src")
 
     def run(batches):
         fs_cache: dict = {}

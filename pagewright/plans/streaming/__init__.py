@@ -23,7 +23,7 @@ from pagewright.streaming.versioned import read_latest
 
 # Part of every checkpoint location: raise it when a job's state or output
 # layout changes, so a new layout never resumes from an old checkpoint.
-STATE_LAYOUT = "3"
+STATE_LAYOUT = "4"
 
 
 def _dirs(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str]:

@@ -29,8 +29,16 @@ def read_table(spark: SparkSession, base: str, name: str, spread: bool = False)
     return spread_partitions(spark, df) if spread else df
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for work that is heavier than its rows: the configured number of
+    shuffle partitions, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def spread_partitions(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """``df`` over at least ``defaultParallelism`` partitions."""
+    """``df``, the scan of a table, over at least ``defaultParallelism``
+    partitions.  Counting the splits of a scan runs no job; that of a plan with
+    a shuffle would, so use ``rebalance`` there."""
     cores = spark.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
@@ -63,15 +71,13 @@ def save_table(df: DataFrame, base: str, name: str, fmt: str = "parquet",
 
 
 def rebalance(spark: SparkSession, df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over at least as many partitions as
-    it has, and at least ``defaultParallelism``: before per-row CPU-heavy
-    work, so rows that arrive clustered (all pages of one huge document in
-    one split) are spread over every task.  ``keys`` must tell the rows of
-    one cluster apart (a page or line number); hashing them, unlike a
-    round-robin, needs no sort to stay deterministic when a task is retried.
+    """Hash-partition ``df`` on ``keys`` over ``task_count`` partitions: before
+    per-row CPU-heavy work, so rows that arrive clustered (all pages of one
+    huge document in one split) are spread over every task.  ``keys`` must tell
+    the rows of one cluster apart (a page or line number); hashing them, unlike
+    a round-robin, needs no sort to stay deterministic when a task is retried.
     Use only where the rows are small next to the work done on them."""
-    n = max(df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return df.repartition(n, *keys)
+    return df.repartition(task_count(spark), *keys)
 
 
 def save_catalog_table(df: DataFrame, name: str, fmt: str = "parquet",

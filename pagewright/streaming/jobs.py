@@ -19,8 +19,8 @@ from pagewright.operators import extraction as ex
 from pagewright.operators import frequency as fq
 from pagewright.operators import service_desk as sd
 from pagewright.operators.common import bounded_broadcast
-from pagewright.sources.tables import rebalance, spread_partitions
-from pagewright.streaming.versioned import read_latest, upsert
+from pagewright.sources.tables import rebalance
+from pagewright.streaming.versioned import ROW, append, read_latest, upsert
 
 
 def _stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
@@ -136,7 +136,10 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
     modification time wins) and extract pages and images only of new or
     changed documents into ``bronze_pdf_pages`` and ``bronze_pdf_images``
     (their old rows are replaced).  ``image_backend`` decodes images from
-    the bytes (default: the plain-text page renderer)."""
+    the bytes (default: the plain-text page renderer).
+
+    Bytes are written once, to ``file_bytes`` and ``image_bytes``; the tables
+    point to them (see ``versioned.attach``)."""
     backend = image_backend if image_backend is not None else ex.TextPageBackend()
     files = _stream(spark, source, schema, max_files)
     catalog = dc.catalog_documents(files, with_content=True)
@@ -146,30 +149,33 @@ def run_pdf_ingest(spark: SparkSession, source: str, schema, out_dir: str, check
     images_dir = posixpath.join(out_dir, "bronze_pdf_images")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("doc_id").agg(
-            F.max_by(F.struct(*[c for c in batch.columns if c != "doc_id"]),
-                     F.col("modification_time")).alias("_r"))
-        latest = latest.select("doc_id", "_r.*").select(*batch.columns)
+        arrived = append(spark, batch, batch_id, posixpath.join(out_dir, "file_bytes"))
+        # The newest version of each document is picked without its bytes.
+        newest = arrived.drop("content").groupBy("doc_id").agg(F.max_by(
+            F.struct(*[c for c in arrived.columns if c not in ("doc_id", "content")]),
+            F.struct("modification_time", ROW)).alias("_r")).select("doc_id", "_r.*")
         prev = read_latest(spark, bin_dir, ["doc_id"], before=batch_id)
         if prev is not None:
             seen = prev.select("doc_id", F.col("modification_time").alias("_prev_time"))
-            latest = latest.join(seen, "doc_id", "left").where(
+            newest = newest.join(seen, "doc_id", "left").where(
                 F.col("_prev_time").isNull()
                 | (F.col("modification_time") > F.col("_prev_time"))).drop("_prev_time")
-        # Decoding and rendering are CPU-heavy: use every core even when the
-        # micro-batch arrived as a single split.
-        latest = spread_partitions(spark, latest).persist()
-        upsert(spark, latest, batch_id, bin_dir, ["doc_id"])
-        ids = latest.select("doc_id")
+        newest = newest.persist()
+        upsert(spark, newest, batch_id, bin_dir, ["doc_id"])
+        ids = newest.select("doc_id")
+        latest = arrived.join(bounded_broadcast(newest.select(ROW)), ROW, "left_semi").select(*batch.columns)
         upsert(spark, dc.extract_pages(latest), batch_id, pages_dir, ["doc_id"], replaced=ids)
         upsert(spark, dc.extraction_errors(latest), batch_id, errors_dir, ["doc_id"], replaced=ids)
+        # Decoding and rendering are CPU-heavy: use every core even when the
+        # micro-batch arrived as a single split.
         if isinstance(backend, ex.TextPageBackend):
             pages = rebalance(spark, dc.extract_pages(latest, keep=["path"]), "path", "page_num")
             raw = ex.render_text_pages(pages, backend)
         else:
-            raw = ex.extract_images(latest, backend)
-        images = dc.describe_images(raw, keep_bytes=True)
-        upsert(spark, images, batch_id, images_dir, ["doc_id"], replaced=ids)
-        latest.unpersist()
+            raw = ex.extract_images(rebalance(spark, latest, "doc_id"), backend)
+        images = append(spark, dc.describe_images(raw, keep_bytes=True), batch_id,
+                        posixpath.join(out_dir, "image_bytes"))
+        upsert(spark, images.drop("image_bytes"), batch_id, images_dir, ["doc_id"], replaced=ids)
+        newest.unpersist()
 
     _run(catalog.writeStream.foreachBatch(merge), checkpoint)

@@ -1,76 +1,81 @@
 """Keyed tables kept current by micro-batches, on plain Parquet.
 
-A table is a log: every micro-batch writes only its own changed rows to
-``batch=<id>`` (plus tombstones for keys whose rows it replaces), so the
-cost of a batch grows with the batch, not with the table.  Readers take,
-per key, the rows of the newest batch that holds the key.  Every
-``compact_every`` batches the current view is written once as
-``snapshot=<id>``; readers then start from the newest snapshot and read
-only the batches after it.
-
-A folder counts only once Spark has written its ``_SUCCESS`` marker, and a
-replayed batch rewrites the same folder, so a batch that failed half-way and
-ran again leaves the same table.  With a table format that supports
-``MERGE`` (Delta, Iceberg) the same upsert is one statement; this layout
-needs nothing but Parquet.  Old batches are never deleted here: retention is
-the owner's choice.
+A table is a log: every micro-batch writes only its own changed rows (plus
+tombstones for keys whose rows it replaces), so the cost of a batch grows with
+the batch, not with the table.  Readers take, per key, the rows of the newest
+batch that holds the key.  Every ``compact_every`` batches the current view is
+written once as a snapshot; readers then start from the newest snapshot and
+read only the batches after it.
+
+Every write goes to a folder of its own and counts once an empty file of the
+same name lies in ``commits``, so one listing finds all that is complete, and
+a batch that failed half-way and ran again leaves the same table.  Nothing is
+overwritten or deleted here: retention is the owner's choice.
+
+Large columns such as file bytes stay out of the log.  ``append`` stores them
+once; the log holds where they are (``STORE`` and ``ROW``), and ``attach``
+fetches them.  With a table format that supports ``MERGE`` (Delta, Iceberg) the
+same upsert is one statement; this layout needs nothing but Parquet.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "_batch"
 TOMBSTONE = "_tombstone"
-_BATCH_DIR = "batch="
-_SNAPSHOT_DIR = "snapshot="
+#: Where an appended row is: the folder it was written to and its number there.
+STORE, ROW = "stored_in", "stored_row"
 
 
-def _fs(spark: SparkSession, root: str):
+def _commits(spark: SparkSession, root: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "commits"))
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    fs, path, jvm = _fs(spark, root)
+def _complete(spark: SparkSession, root: str, kind: str) -> list[tuple[int, str]]:
+    """Batch number and folder name of every complete write of a kind."""
+    fs, path, _ = _commits(spark, root)
     if not fs.exists(path):
         return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted((int(n.split(".")[1]), n) for n in names if n.startswith(f"{kind}."))
 
 
-def _path(root: str, prefix: str, batch_id: int) -> str:
-    sign = "-" if batch_id < 0 else ""
-    return posixpath.join(root, f"{prefix}{sign}{abs(batch_id):012d}")
+def _write(df: DataFrame, root: str, kind: str, batch_id: int, name: str | None = None) -> str:
+    spark, name = df.sparkSession, name or _name(kind, batch_id)
+    df.write.parquet(posixpath.join(root, name))
+    fs, path, jvm = _commits(spark, root)
+    fs.createNewFile(jvm.org.apache.hadoop.fs.Path(path, name))
+    return name
+
+
+def _name(kind: str, batch_id: int) -> str:
+    return f"{kind}.{batch_id}.{uuid.uuid4().hex}"
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    return _committed(spark, root, _BATCH_DIR)
+    return sorted({number for number, _ in _complete(spark, root, "batch")})
 
 
 def read_latest(spark: SparkSession, root: str, keys: list[str],
-                before: int | None = None, snapshots_before: int | None = None) -> DataFrame | None:
+                before: int | None = None) -> DataFrame | None:
     """The current rows: per key, the rows of the newest batch holding it
-    (tombstones removed), considering only batches older than ``before``
-    (and snapshots older than ``snapshots_before``)."""
-    batches = [b for b in committed_batches(spark, root) if before is None or b < before]
+    (tombstones removed), considering only batches older than ``before``."""
+    fits = lambda number: before is None or number < before
+    # Of a batch that ran twice, either write will do.
+    batches = {number: name for number, name in _complete(spark, root, "batch") if fits(number)}
     if not batches:
         return None
-    snapshots = [s for s in _committed(spark, root, _SNAPSHOT_DIR)
-                 if s <= batches[-1] and (snapshots_before is None or s < snapshots_before)]
-    paths = [_path(root, _BATCH_DIR, b) for b in batches if not snapshots or b > snapshots[-1]]
-    if snapshots:
-        paths.insert(0, _path(root, _SNAPSHOT_DIR, snapshots[-1]))
-    log = spark.read.parquet(*paths)
+    snapshots = [(number, name) for number, name in _complete(spark, root, "snapshot") if fits(number)]
+    start, names = (snapshots[-1][0], [snapshots[-1][1]]) if snapshots else (None, [])
+    names += [name for number, name in batches.items() if start is None or number > start]
+    log = spark.read.parquet(*[posixpath.join(root, name) for name in names])
     newest = log.groupBy(*keys).agg(F.max(BATCH).alias("_newest"))
     current = log.join(newest, keys).where(
         (F.col(BATCH) == F.col("_newest")) & ~F.col(TOMBSTONE))
@@ -85,8 +90,7 @@ def upsert(spark: SparkSession, rows: DataFrame, batch_id: int, root: str, keys:
     current rows even when ``rows`` holds none for them.  ``seed`` is the
     starting content of a table that has no batch yet."""
     if seed is not None and not committed_batches(spark, root):
-        (seed.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(-1))
-         .write.mode("overwrite").parquet(_path(root, _BATCH_DIR, -1)))
+        _write(seed.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(-1)), root, "batch", -1)
     out = rows.withColumn(TOMBSTONE, F.lit(False))
     if replaced is not None:
         tombs = replaced.select(*keys).distinct()
@@ -94,11 +98,23 @@ def upsert(spark: SparkSession, rows: DataFrame, batch_id: int, root: str, keys:
             if f.name not in keys:
                 tombs = tombs.withColumn(f.name, F.lit(None).cast(f.dataType))
         out = out.unionByName(tombs.select(*rows.columns).withColumn(TOMBSTONE, F.lit(True)))
-    out.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").parquet(
-        _path(root, _BATCH_DIR, batch_id))
+    _write(out.withColumn(BATCH, F.lit(batch_id)), root, "batch", batch_id)
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        # Built from older snapshots only, so a replay never reads the
-        # folder it is rewriting.
-        current = read_latest(spark, root, keys, before=batch_id + 1, snapshots_before=batch_id)
-        (current.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(batch_id))
-         .write.mode("overwrite").parquet(_path(root, _SNAPSHOT_DIR, batch_id)))
+        current = read_latest(spark, root, keys, before=batch_id + 1)
+        _write(current.withColumn(TOMBSTONE, F.lit(False)).withColumn(BATCH, F.lit(batch_id)),
+               root, "snapshot", batch_id)
+
+
+def append(spark: SparkSession, rows: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Store ``rows`` for good and return them as read back, with ``STORE`` and
+    ``ROW``, by which ``attach`` finds them again."""
+    name = _name("rows", batch_id)
+    _write(rows.withColumn(STORE, F.lit(name)).withColumn(ROW, F.monotonically_increasing_id()),
+           root, "rows", batch_id, name)
+    return spark.read.parquet(posixpath.join(root, name))
+
+
+def attach(spark: SparkSession, rows: DataFrame, root: str, *columns: str) -> DataFrame:
+    """``rows`` with ``columns`` of the appended rows that they point to."""
+    names = [posixpath.join(root, name) for _, name in _complete(spark, root, "rows")]
+    return rows.join(spark.read.parquet(*names).select(STORE, ROW, *columns), [STORE, ROW])

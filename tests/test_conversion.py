@@ -29,6 +29,14 @@ def test_destination(spark, rel, dst):
     assert got == dst
 
 
+def test_many_small_names_make_many_tasks(spark):
+    # Made-up names for the test, all in one partition.
+    pending = spark.range(2000).coalesce(1).selectExpr(
+        "concat('s', id) AS src", "concat('d', id) AS dst", "'pending' AS status", "CAST(NULL AS string) AS reason")
+    plan = cv.convert_pending(pending, lambda data, name: data)._jdf.queryExecution().toString()
+    assert "hashpartitioning(src#" in plan and "REPARTITION_BY_NUM" in plan
+
+
 def test_duplicates_and_existing(spark):
     root, out = cv.SOURCE_ROOT, cv.OUTPUT_ROOT
     # A made-up listing for the test.

@@ -8,7 +8,7 @@ from pagewright.operators import service_desk as sd
 from pagewright.plans import load_sql, sql_names
 from pagewright.plans import streaming as plans
 from pagewright.streaming import jobs
-from pagewright.streaming.versioned import read_latest
+from pagewright.streaming.versioned import attach, read_latest
 
 from tests.oracle import assert_same, rows_of_spark
 
@@ -122,6 +122,10 @@ def test_pdf_ingest_reextracts_only_changed_files(spark):
     jobs.run_pdf_ingest(spark, os.path.join(landing, "*"), schema, out, ck)
     bronze = {r.path: r.length for r in read_latest(spark, os.path.join(out, "bronze_pdf_bin"), ["doc_id"]).collect()}
     assert bronze == {"s://a.pdf": 13, "s://b.pdf": 4}
+    current = read_latest(spark, os.path.join(out, "bronze_pdf_bin"), ["doc_id"])
+    assert "content" not in current.columns
+    held = attach(spark, current, os.path.join(out, "file_bytes"), "content").collect()
+    assert {r.path: bytes(r.content) for r in held} == {"s://a.pdf": b"only one page", "s://b.pdf": b"keep"}
     pages = read_latest(spark, os.path.join(out, "bronze_pdf_pages"), ["doc_id"])
     got = sorted((r.page_num, r.page_text_raw) for r in
                  pages.join(dc.catalog_documents(spark.createDataFrame(
