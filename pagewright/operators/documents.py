@@ -17,6 +17,7 @@ from pagewright.functions.ids import item_id, sha256_hex, stable_id
 from pagewright.functions.paths import file_extension, file_name, pad4, storage_url
 from pagewright.functions.text import collapse_java_whitespace, normalize_whitespace
 from pagewright.operators.common import bounded_broadcast
+from pagewright.sources.tables import materialize
 
 # Form feed separates the pages of a readable document.
 PAGE_BREAK = "\f"
@@ -263,10 +264,11 @@ def duplicate_files(catalog_with_content: DataFrame) -> DataFrame:
     """
     hashed = catalog_with_content.where(F.col("length") > 0).select(
         sha256_hex("content").alias("content_hash"), "path")
+    # Written once, so that the bytes are read and hashed once.
+    hashed = materialize(hashed, hashed.sparkSession, "file_hashes")
     groups = hashed.groupBy("content_hash").agg(
         F.count(F.lit(1)).cast("int").alias("copies"), F.min("path").alias("first_path")
     ).where(F.col("copies") > 1)
-    # No size check here: counting the groups would hash every file twice.
     # At run time AQE broadcasts the (small) group table or splits a hot
     # hash's partition of ``hashed``.
     return hashed.join(groups, "content_hash").select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pagewright.functions.ids import keyed_sample_filter
 from pagewright.functions.text import clean_text, split_lines, split_tokens
 from pagewright.operators.common import bounded_broadcast, top_k
+from pagewright.sources.tables import materialize
 
 
 def lines_from_documents(docs: DataFrame, text_col: str = "text", corpus_col: str = "lang",
@@ -153,6 +154,8 @@ def tf_idf(tokens: DataFrame, documents: DataFrame, doc: str = "file_path") -> D
     AQE) rather than one task holding a whole window partition.
     """
     per_doc_word = tokens.groupBy(doc, "word").agg(F.count(F.lit(1)).alias("n"))
+    # Three aggregates read the counts: they are written once.
+    per_doc_word = materialize(per_doc_word, tokens.sparkSession, "document_words")
     doc_tokens = per_doc_word.groupBy(doc).agg(F.sum("n").alias("doc_tokens"))
     df_ = per_doc_word.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = documents.select(F.count_distinct(doc)).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.operators import frequency as fq
-from pagewright.sources.tables import load_saved, read_table, save_table, work_location
+from pagewright.sources.tables import load_saved, materialize, read_table, save_table, work_location
 
 LINE_KEYS = ["corpus", "file_path", "line_no"]
 
@@ -74,7 +74,8 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-bin histogram of log10 non-stop word frequency per corpus."""
-    return fq.frequency_histogram(_content_counts(spark, tables_dir), "corpus", 10)
+    counts = materialize(_content_counts(spark, tables_dir), spark, "word_counts")
+    return fq.frequency_histogram(counts, "corpus", 10)
 
 
 def rare_word_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,10 +111,10 @@ def sample_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows 42..60 of each corpus's cleaned lines in file order."""
-    cleaned = clean_lines(spark, tables_dir)
-    return fq.preview(cleaned, ["corpus"], ["file_path", "line_no"], 41, 19).select(
-        "corpus", "row_pos", "file_path", "line_no", "clean_line")
+    """Rows 42..60 of each corpus's cleaned lines in file order; only those
+    rows are cleaned."""
+    shown = fq.preview(_lines(spark, tables_dir), ["corpus"], ["file_path", "line_no"], 41, 19)
+    return fq.clean_lines(shown, ["corpus", "row_pos", "file_path", "line_no"])
 
 
 def documents_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ def word_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten non-stop words per corpus most over-represented against the
     other corpora, by log-likelihood."""
-    return fq.distinctive_words(_content_counts(spark, tables_dir), "corpus", 10)
+    counts = materialize(_content_counts(spark, tables_dir), spark, "word_counts")
+    return fq.distinctive_words(counts, "corpus", 10)
 
 
 def text_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
