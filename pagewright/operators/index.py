@@ -65,15 +65,14 @@ def embed_text_rows(rows: DataFrame, encoder=None) -> DataFrame:
 
 
 def embed_image_rows(rows: DataFrame, encoder=None) -> DataFrame:
-    return rows.withColumn("content_embedding", image_embedding("image_bytes", encoder)) \
-        .drop("image_bytes")
+    return rows.withColumn("content_embedding", image_embedding("image_bytes", encoder))
 
 
 def assemble_index(text: DataFrame, images: DataFrame) -> DataFrame:
     """Stack text and image rows into the index schema (missing columns are
-    null)."""
+    null) and keep the images' bytes beside it, to be stored as files."""
     both = text.unionByName(images, allowMissingColumns=True)
-    return both.select(*INDEX_COLUMNS)
+    return both.select(*INDEX_COLUMNS, "image_bytes")
 
 
 def split_failures(index_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +86,7 @@ def split_failures(index_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_index(files: DataFrame, raw_images: DataFrame, encoder=None) -> DataFrame:
     """Whole indexing plan: text chunks and images of the catalogued
-    documents, embedded and projected into index rows."""
+    documents, embedded and projected into index rows with ``image_bytes``."""
     catalog = dc.catalog_documents(files, with_content=True)
     text = dc.whole_document_text(catalog)
     chunks = dc.chunk_text(text, "text", *dc.INDEX_CHUNK, keep=["doc_id"])

@@ -81,13 +81,22 @@ def current_index(spark: SparkSession, out_dir: str, part: str = "search_index")
     return None if version is None else load_version(spark, out_dir, part, version)
 
 
-def run_build_index(spark: SparkSession, files: DataFrame, raw_images: DataFrame,
-                    out_dir: str, encoder=None) -> DataFrame:
-    """Write a version of ``search_index`` (usable rows), ``index_failures``
-    and ``index_sources`` (fingerprints of the indexed documents); return the
-    index."""
+def _index_rows(spark: SparkSession, files: DataFrame, raw_images: DataFrame, encoder,
+                mounts: dict[str, str] | None) -> tuple[DataFrame, DataFrame]:
+    """Usable and failed index rows.  The usable rows' images are stored at
+    their ``content_path`` first, so an index never names a missing file."""
     staged = materialize(ix.build_index(files, raw_images, encoder), spark, "index_staging")
     ok, failed = ix.split_failures(staged)
+    store_files(spark, ok.where("image_bytes IS NOT NULL"), "content_path", "image_bytes", mounts)
+    return ok.select(*ix.INDEX_COLUMNS), failed
+
+
+def run_build_index(spark: SparkSession, files: DataFrame, raw_images: DataFrame,
+                    out_dir: str, encoder=None, mounts: dict[str, str] | None = None) -> DataFrame:
+    """Store the indexed images and write a version of ``search_index`` (usable
+    rows), ``index_failures`` and ``index_sources`` (fingerprints of the
+    indexed documents); return the index."""
+    ok, failed = _index_rows(spark, files, raw_images, encoder, mounts)
     return _publish(spark, ok, failed, dc.catalog_documents(files), out_dir)
 
 
@@ -142,14 +151,16 @@ def index_word_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole indexing job over the container's documents and images."""
+    out = _out(spark, "build_index", tables_dir)
     return run_build_index(spark, read_table(spark, tables_dir, "doc_files", spread=True),
-                           read_table(spark, tables_dir, "raw_images", spread=True),
-                           _out(spark, "build_index", tables_dir))
+                           read_table(spark, tables_dir, "raw_images", spread=True), out,
+                           mounts={ix.INDEX_IMAGE_ROOT: out + "/images/"})
 
 
 def run_index_refresh(spark: SparkSession, index: DataFrame, files: DataFrame,
                       raw_images: DataFrame, out_dir: str,
-                      recorded: DataFrame | None = None, encoder=None) -> DataFrame:
+                      recorded: DataFrame | None = None, encoder=None,
+                      mounts: dict[str, str] | None = None) -> DataFrame:
     """Refresh ``index`` against the current files: only added or changed
     documents are extracted and embedded.  ``recorded`` are the fingerprints
     the index reflects, by default those of the newest index in ``out_dir``.
@@ -163,8 +174,7 @@ def run_index_refresh(spark: SparkSession, index: DataFrame, files: DataFrame,
     files_todo = files.join(todo, sha256_hex(files["path"]) == todo["doc_id"], "left_semi")
     images_todo = raw_images.join(todo, sha256_hex(raw_images["path"]) == todo["doc_id"],
                                   "left_semi")
-    fresh = materialize(ix.build_index(files_todo, images_todo, encoder), spark, "index_staging")
-    ok, failed = ix.split_failures(fresh)
+    ok, failed = _index_rows(spark, files_todo, images_todo, encoder, mounts)
     return _publish(spark, ix.refresh_index(index, plan, ok), failed, current, out_dir)
 
 
@@ -176,4 +186,5 @@ def incremental_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_index_refresh(spark, read_table(spark, tables_dir, "search_index"),
                              read_table(spark, tables_dir, "doc_files", spread=True),
                              read_table(spark, tables_dir, "raw_images", spread=True),
-                             posixpath.join(out, "refreshed"))
+                             posixpath.join(out, "refreshed"),
+                             mounts={ix.INDEX_IMAGE_ROOT: out + "/images/"})

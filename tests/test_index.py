@@ -10,6 +10,11 @@ from pagewright.operators import search as se
 from pagewright.operators.embedding import HashingEncoder
 from pagewright.plans import documents as doc_plans
 from pagewright.plans import index as plans
+from pagewright.sources.blobs import describe_files
+
+
+def _mounts(out):
+    return {ix.INDEX_IMAGE_ROOT: f"{out}/images/"}
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +22,14 @@ def built(spark, sf001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = spark.read.parquet(f"{sf001}/doc_files.parquet")
     images = spark.read.parquet(f"{sf001}/raw_images.parquet")
-    return plans.run_build_index(spark, files, images, out), out
+    return plans.run_build_index(spark, files, images, out, mounts=_mounts(out)), out
+
+
+def test_image_rows_name_files_that_exist(spark, built):
+    index, out = built
+    paths = index.where("content_path IS NOT NULL").select("content_path")
+    found = describe_files(paths, "content_path", _mounts(out))
+    assert found.count() > 0 and found.where("byte_length IS NULL OR byte_length = 0").isEmpty()
 
 
 def test_index_rows_cover_chunks_and_images(spark, sf001, built):
@@ -86,13 +98,14 @@ def test_refresh_keeps_unchanged_and_reindexes_changed(spark, sf001, built):
         raise ValueError("no encoder")
     with pytest.raises(Exception):
         plans.run_index_refresh(spark, index, now.withColumn("path", F.concat("path", F.lit(".pdf"))), images, out,
-                                encoder=broken)
+                                encoder=broken, mounts=_mounts(out))
     assert plans.current_index(spark, out).count() == index.count()
-    fresh = plans.run_index_refresh(spark, index.unionByName(orphan), now, images, out)
-    again = plans.run_index_refresh(spark, plans.current_index(spark, out), now, images, out)
+    fresh = plans.run_index_refresh(spark, index.unionByName(orphan), now, images, out, mounts=_mounts(out))
+    again = plans.run_index_refresh(spark, plans.current_index(spark, out), now, images, out, mounts=_mounts(out))
     assert again.count() == fresh.count() and again.where("content_id = 'orphan'").count() == 1
     fresh = again.where("content_id != 'orphan'")
-    rebuilt = plans.run_build_index(spark, now, images, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    other = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rebuilt = plans.run_build_index(spark, now, images, other, mounts=_mounts(other))
     cols = ["content_id", "content_text", "content_path"]
     assert sorted(fresh.select(*cols).collect()) == sorted(rebuilt.select(*cols).collect())
 
