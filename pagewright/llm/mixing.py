@@ -3,15 +3,17 @@
 Token counts are summed into cells of (source, language, topic).  Iterative
 proportional fitting then rakes the cells: their weights are scaled to meet the
 target share of each source, then of each language, then of each topic, and
-again until all three hold.  A document is sampled with a probability in
-proportion to its cell's weight, scaled so that the sample is expected to hold
-the wanted share of all tokens; probabilities stop at 1.
+again until all three hold.  A document is expected in the sample a number of
+times in proportion to its cell's weight, scaled so that the sample holds the
+wanted share of all tokens.  Where that number exceeds 1 the document is
+repeated: 2.3 stands for two copies and a third one with a chance of 0.3.  So
+the sample meets the targets also where a group has too few tokens of its own.
 
 By default targets temper the corpus: a group with share ``s`` of the tokens
 gets a share in proportion to ``s ** alpha``, so small groups gain and large
-ones lose.  A missing source or language is a group of its own.  Documents
-without tokens weigh 1.  Whether a document is taken depends on its ``doc_id``
-and text alone, so repeated rows share their fate.
+ones lose.  A missing source or language is a group of its own.  Cells without
+tokens weigh 1.  How often a document of a cell is taken depends on its
+``doc_id`` and text alone, so repeated rows share their fate.
 """
 
 from __future__ import annotations
@@ -66,48 +68,53 @@ def rake(spark: SparkSession, cells: DataFrame, groups: Sequence[str] = GROUPS,
         off = cells.select(*[F.when(held(g) > 0, F.abs(held(g) / F.col(f"{g}_target") - 1)).otherwise(0.0).alias(g) for g in groups])
         if (off.agg(F.max(F.greatest(*groups))).first()[0] or 0.0) <= tolerance:
             break
-    return cells.select(*groups, "tokens", "weight")
+    return cells.select(*groups, "tokens", F.when(F.col("tokens") > 0, F.col("weight")).otherwise(1.0).alias("weight"))
 
 
-def scale_for(cells: DataFrame, keep: float) -> float:
-    """The factor that turns weights into probabilities (at most 1) which are
-    expected to keep the share ``keep`` of all tokens."""
-    low, high = -12.0, 12.0
-    for _ in range(3):
-        grid = [low + (high - low) * k / 32 for k in range(33)]
-        sums = cells.agg(F.sum("tokens").alias("all"), *[
-            F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * 10.0 ** x)).alias(f"s{k}") for k, x in enumerate(grid)]).first()
-        if not sums["all"]:
-            return 1.0
-        at = next((k for k in range(33) if sums[f"s{k}"] >= keep * sums["all"] * (1 - 1e-9)), 32)
-        low, high = grid[max(0, at - 1)], grid[at]
-    return 10.0 ** high
+def _cell(docs: DataFrame) -> dict[str, Column]:
+    """The groups of each row of ``docs``."""
+    return {"source": docs["source"], "lang": docs["lang"], "topic": F.coalesce(topic(docs["text"]), F.lit("general"))}
 
 
-def mix_documents(spark: SparkSession, docs: DataFrame, keep: float = KEEP, alpha: float = ALPHA, seed: int = 11) -> DataFrame:
-    """``(doc_id, text_hash, source, lang, topic, n_tokens, weight,
-    probability, selected)`` for every row of ``docs``; tokens are words
-    between white space."""
-    words = F.coalesce(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")), F.lit(0))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", "lang",
-                       F.coalesce(topic(F.col("text")), F.lit("general")).alias("topic"),
-                       F.greatest(words, F.lit(0)).cast("long").alias("n_tokens"))
-    rows = materialize(rows, spark, "token_counts")
-    cells = rake(spark, rows.groupBy(*GROUPS).agg(F.sum("n_tokens").alias("tokens")), alpha=alpha)
-    scale = scale_for(cells, keep)
-    weights = cells.select(*[F.col(g).alias(f"cell_{g}") for g in GROUPS], "weight")
+def _draw(spark: SparkSession, rows: DataFrame, counts: DataFrame, keep: float, alpha: float, seed: int) -> DataFrame:
+    """``rows`` (with ``doc_id``, ``text_hash`` and the groups) with ``weight``,
+    ``probability`` and ``copies``, by the ``n_tokens`` of ``counts``."""
+    cells = rake(spark, counts.groupBy(*GROUPS).agg(F.sum("n_tokens").alias("tokens")), alpha=alpha)
+    sums = cells.agg(F.sum("tokens").alias("all"), F.sum(F.col("tokens") * F.col("weight")).alias("weighted")).first()
+    scale = keep * sums["all"] / sums["weighted"] if sums["weighted"] else keep
+    # Cells are few and of very uneven size: rows stay where they are.
+    weights = F.broadcast(cells.select(*[F.col(g).alias(f"cell_{g}") for g in GROUPS], "weight"))
     same = F.lit(True)
     for g in GROUPS:
         same = same & F.col(g).eqNullSafe(F.col(f"cell_{g}"))
-    chance = F.least(F.lit(1.0), F.col("weight") * scale)
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return rows.join(weights, same).select("doc_id", "text_hash", *GROUPS, "n_tokens", "weight",
-                                           chance.alias("probability"), (draw < chance).alias("selected"))
+    return (rows.join(weights, same).drop(*[f"cell_{g}" for g in GROUPS])
+            .withColumn("probability", F.col("weight") * scale)
+            .withColumn("copies", F.ceil(F.col("probability") - draw)))
+
+
+def count_tokens(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, source, lang, topic, n_tokens)`` of every row;
+    tokens are words between white space."""
+    words = F.coalesce(F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")), F.lit(0))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *[c.alias(g) for g, c in _cell(docs).items()],
+                       F.greatest(words, F.lit(0)).cast("long").alias("n_tokens"))
+    return materialize(rows, spark, "token_counts")
+
+
+def mix_documents(spark: SparkSession, docs: DataFrame, keep: float = KEEP, alpha: float = ALPHA, seed: int = 11) -> DataFrame:
+    """``(doc_id, text_hash, source, lang, topic, n_tokens, weight,
+    probability, copies, selected)`` for every row of ``docs``.
+
+    ``copies`` says how often the sample holds the row and ``probability`` how
+    often it is expected to, which is above 1 for rows that are repeated."""
+    rows = count_tokens(spark, docs)
+    return _draw(spark, rows, rows, keep, alpha, seed).withColumn("selected", F.col("copies") > 0)
 
 
-def sample_mixture(spark: SparkSession, docs: DataFrame, keep: float = KEEP, alpha: float = ALPHA) -> DataFrame:
-    """The rows of ``docs`` that the mixture takes."""
-    left = mix_documents(spark, docs, keep, alpha).where("NOT selected").select(
-        F.col("doc_id").alias("left_id"), F.col("text_hash").alias("left_hash"))
-    left = materialize(left, spark, "left_out")
-    return docs.join(left, docs["doc_id"].eqNullSafe(left["left_id"]) & (F.xxhash64(docs["text"]) == left["left_hash"]), "left_anti")
+def sample_mixture(spark: SparkSession, docs: DataFrame, keep: float = KEEP, alpha: float = ALPHA, seed: int = 11) -> DataFrame:
+    """The rows of ``docs`` that the mixture takes, each as often as it does."""
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"],
+                       F.xxhash64(docs["text"]).alias("text_hash"), *[c.alias(g) for g, c in _cell(docs).items()])
+    taken = _draw(spark, rows, count_tokens(spark, docs), keep, alpha, seed).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

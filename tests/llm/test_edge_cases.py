@@ -1,6 +1,8 @@
 """Defined results for nulls, empty and long texts, ties, repeated rows, empty
 tables and clashing columns.  All texts are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -175,3 +177,25 @@ def test_raked_shares_meet_their_targets(spark):
         norm, total = sum(v ** 0.5 for v in plain.values()), sum(weighted.values())
         for g, v in plain.items():
             assert weighted[g] / total == pytest.approx(v ** 0.5 / norm, rel=0.01)
+
+
+def test_sample_meets_the_targets_of_small_groups(spark):
+    words = "some words here " * 5
+    rows = [(n, words, "de" if n % 50 == 0 else "en", None if n % 20 == 3 else "big") for n in range(20_000)]
+    docs = table(spark, rows)
+    verdicts = mixing.mix_documents(spark, docs, keep=0.9).collect()
+    sample = mixing.sample_mixture(spark, docs, keep=0.9)
+    assert sample.columns == docs.columns
+    taken = Counter(r["doc_id"] for r in sample.select("doc_id").collect())
+    assert taken == Counter({r["doc_id"]: r["copies"] for r in verdicts if r["selected"]})
+    assert taken.total() == pytest.approx(0.9 * len(rows), rel=0.01)
+    for group in ("source", "lang"):
+        plain = Counter(r[group] for r in verdicts)
+        expected, held = Counter(), Counter()
+        for r in verdicts:
+            expected[r[group]] += r["probability"]
+            held[r[group]] += taken[r["doc_id"]]
+        norm = sum(v ** mixing.ALPHA for v in plain.values())
+        for g, v in plain.items():
+            assert expected[g] / expected.total() == pytest.approx(v ** mixing.ALPHA / norm, rel=0.01)
+            assert held[g] / held.total() == pytest.approx(v ** mixing.ALPHA / norm, rel=0.05)
