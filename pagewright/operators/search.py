@@ -164,8 +164,10 @@ def _cosines(m: np.ndarray, q: np.ndarray, k: int, low_m: np.ndarray | None, low
     close, near = low_q @ low_m.T, []
     spread = margin * (1 / low_m.shape[1] - 1 / m.shape[1]) ** 0.5
     for vec, s in zip(q, close):
-        floor = (m[np.argpartition(s, len(s) - k)[len(s) - k:]] @ vec).min()
-        near.append(np.flatnonzero(s >= floor - spread * (1 - floor ** 2) - 1e-6))
+        top = np.argpartition(s, len(s) - k)[len(s) - k:]
+        floor = (m[top] @ vec).min()
+        # Rows of a tight cluster share one error, so all may lie below the floor they set.
+        near.append(np.flatnonzero(s >= min(s[top].min(), floor - spread * (1 - floor ** 2) - 1e-6)))
     # Where the screen leaves many rows, one product over all is faster.
     many = np.array([len(n) > len(m) // 16 for n in near])
     whole = iter(q[many] @ m.T)

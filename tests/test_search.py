@@ -87,6 +87,25 @@ def test_recall_holds_as_the_index_grows(spark, tmp_path, n):
     assert len(found & exact) >= 0.9 * len(exact)
 
 
+def test_every_query_gets_k_rows_of_a_tightly_clustered_index(spark, tmp_path):
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Made-up vectors in 100 tight clusters; queries lie near a cluster, not in it.
+    rng, dim = np.random.default_rng(5), 256
+    centres = rng.standard_normal((100, dim))
+    near = lambda m, far: (centres[rng.integers(0, 100, m)] + far * rng.standard_normal((m, dim))).astype(np.float32)
+    lists = lambda v: pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), dim).cast(pa.list_(pa.float32()))
+    pq.write_table(pa.table({"content_id": [f"r{i}" for i in range(5000)], "content_embedding": lists(near(5000, 0.02))}),
+                   tmp_path / "index.parquet")
+    pq.write_table(pa.table({"query_id": np.arange(2000), "query_embedding": lists(near(2000, 0.8))}), tmp_path / "queries.parquet")
+    index, queries = (spark.read.parquet(str(tmp_path / f"{t}.parquet")) for t in ("index", "queries"))
+    found = se.approx_vector_search(index, queries, 5, dim=dim, screen_dims=64).groupBy("query_id").count().collect()
+    assert len(found) == 2000
+    assert {r["count"] for r in found} == {5}
+
+
 def test_index_vectors_are_not_shuffled(spark, sf001):
     plan = plans.vector_search(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Repartition" not in plan and "Join" not in plan and "CoGroup" not in plan
