@@ -257,17 +257,36 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
                         F.coalesce(component == F.col("doc_id"), component.isNull()).alias("kept"))
 
 
+def _with_keys(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a number in column ``key`` that only rows of the same
+    ``doc_id`` and text share: the ``doc_id`` where it has one text, else a
+    hash.  Hashes are higher, those of rows without ``doc_id`` highest, so the
+    smallest key of a group is the document to keep."""
+    text = F.xxhash64(docs["text"])
+    shared = (docs.select("doc_id", text.alias("text_hash")).where("doc_id IS NOT NULL").groupBy("doc_id")
+              .agg(F.min("text_hash").alias("low"), F.max("text_hash").alias("high")).where("low != high"))
+    shared = materialize(shared.select(F.col("doc_id").alias("shared_id")), spark, "shared_ids")
+    hashed = F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1 << 61))
+    number = F.when(docs["doc_id"].isNull(), hashed + F.lit(3 << 61))
+    if shared.isEmpty():
+        return docs.withColumn(key, number.otherwise(docs["doc_id"]))
+    number = number.when(shared["shared_id"].isNotNull(), hashed + F.lit(1 << 62)).otherwise(docs["doc_id"])
+    return docs.join(shared, docs["doc_id"] == shared["shared_id"], "left").select(*[docs[c] for c in docs.columns], number.alias(key))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; a row that is
-    repeated exactly stays once, rows without ``doc_id`` stay unless a copy has
-    one."""
-    verdicts = near_duplicates(spark, docs, percent)
-    dropped = materialize(verdicts.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(),
-                          spark, "dropped")
-    left = docs.join(dropped, "doc_id", "left_anti")
-    repeated = materialize(verdicts.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"),
-                           spark, "repeated")
+    repeated exactly stays once.  Different texts under one ``doc_id`` are
+    different documents, and so are those of rows without ``doc_id``, which stay
+    only where no other document of their group has one."""
+    key = "near_duplicate_key"
+    docs = _with_keys(spark, docs, key)
+    verdicts = near_duplicates(spark, docs.select(F.col(key).alias("doc_id"), "text"), percent)
+    verdicts = materialize(verdicts.select(F.col("doc_id").alias(key), "kept"), spark, "verdicts")
+    dropped = materialize(verdicts.where("NOT kept").select(key).distinct(), spark, "dropped")
+    left = docs.join(dropped, key, "left_anti")
+    repeated = materialize(verdicts.where("kept").groupBy(key).count().where("count > 1").select(key), spark, "repeated")
     if repeated.isEmpty():
-        return left
-    again = left.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated.select("doc_id"), "doc_id", "left_anti").unionByName(again)
+        return left.drop(key)
+    again = left.join(repeated, key, "left_semi").dropDuplicates([key])
+    return left.join(repeated, key, "left_anti").unionByName(again).drop(key)

@@ -62,6 +62,22 @@ def test_one_of_each_group_stays(spark, odd):
     assert sorted(r["doc_id"] for r in left.where("doc_id IS NOT NULL").collect()) == [1, 3, 4, 5, 6, 7]
 
 
+def test_texts_under_one_id_are_documents_of_their_own(spark):
+    other, third = PROSE.replace("word", "term"), PROSE.replace("word", "name")
+    rows = [(1, PROSE, "en", "a"), (7, PROSE + " more", "en", "a"), (7, other, "en", "a"), (7, other, "en", "a"),
+            (8, third, "en", "a"), (8, "", "en", "a")]
+    left = near_duplicates.drop_near_duplicates(spark, table(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in left) == [(1, PROSE), (7, other), (8, ""), (8, third)]
+
+
+def test_one_copy_without_id_stays_unless_another_has_one(spark):
+    other = PROSE.replace("word", "term")
+    rows = [(None, PROSE, "en", "a"), (None, PROSE + " more", "en", "b"), (3, PROSE, "en", "a"),
+            (None, other, "en", "a"), (None, other, "en", "b"), (None, other + " more", "en", "b")]
+    left = near_duplicates.drop_near_duplicates(spark, table(spark, rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:4]) for r in left) == [(0, "term"), (3, "word")]
+
+
 def test_chain_of_links_is_one_group(spark):
     words = [f"w{k}" for k in range(400)]
     rows = [(n, " ".join(words[12 * n: 12 * n + 200]), "en", "a") for n in range(12)]
