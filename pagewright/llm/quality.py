@@ -8,7 +8,8 @@ line is dropped when it
 * is noise: at least three symbols of ``#*$%&|<>`` and one for ten other characters,
 * is a menu: at least three words that are only a separator, and a fifth of all,
 * repeats: at least eight words, half of them equal to the word before,
-* runs on: at least thirty words without any of ``. , ; : ! ?``,
+* runs on: at least thirty words without any of ``. , ; : ! ?`` or the like
+  marks of other scripts,
 * is boilerplate: at most twenty words, with one of the given phrases.
 
 A document is rejected when it keeps less than half of its word characters, or
@@ -21,6 +22,7 @@ empty.  Repeated rows are judged alike, each on its own.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -33,6 +35,11 @@ from pagewright.llm.textscan import ALPHANUMERIC, CHARACTER, Piece, VISIBLE, pie
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 STOPS = np.isin(np.arange(256), list(b".,;:!?"))
+#: Stops of Greek, Armenian, Hebrew, Arabic, Syriac, Devanagari, Tibetan, Burmese,
+#: Ethiopic, Khmer, Mongolian and East Asian texts, full and half width.
+OTHER_STOPS = re.compile("[\u037e\u0387\u055b-\u055e\u0589\u05c3\u060c\u061b\u061f\u06d4\u0700-\u070a\u0964\u0965\u0f0d-\u0f11"
+                         "\u104a\u104b\u1361-\u1368\u17d4\u17d5\u1802-\u1805\u1808\u1809\u3001\u3002"
+                         "\uff01\uff0c\uff0e\uff1a\uff1b\uff1f\uff61\uff64]")
 EXCLAMATION = np.arange(256) == ord("!")
 SEPARATORS = np.isin(np.arange(256), list(b"|<>/*-#&"))
 
@@ -119,7 +126,8 @@ def _scan(piece: Piece, phrases: dict[int, np.ndarray], min_kept: float, with_te
     bad |= (line_symbols >= 3) & (10 * line_symbols >= line_chars - line_symbols)
     bad |= (marks >= 3) & (5 * marks >= in_line)
     bad |= (in_line >= 8) & (2 * _per(line, echo, n_lines) >= in_line)
-    bad |= (in_line >= 30) & (stops == 0)
+    for k in np.flatnonzero((in_line >= 30) & (stops == 0) & ~bad):
+        bad[k] = not OTHER_STOPS.search(piece.text(lines.starts[k], lines.ends[k]))
     plain = piece.words(ALPHANUMERIC)
     plain_hashes = piece.hasher()(plain.starts, plain.ends)
     for length, wanted in phrases.items():

@@ -78,6 +78,14 @@ def test_one_copy_without_id_stays_unless_another_has_one(spark):
     assert sorted((r["doc_id"] or 0, r["text"][:4]) for r in left) == [(0, "term"), (3, "word")]
 
 
+@pytest.mark.parametrize("stop", ["\u0964", "\u06d4", "\u061f", "\u3002", "."])
+def test_sentence_marks_of_other_scripts_end_a_sentence(spark, stop):
+    words = " ".join(f"\u0936\u092c\u094d\u0926{k}" for k in range(40))
+    rows = [(1, words + stop, None, "a"), (2, words, None, "a")]
+    got = {r["doc_id"]: (r["n_bad_lines"], r["kept"]) for r in quality.judge_documents(table(spark, rows)).collect()}
+    assert got == {1: (0, True), 2: (1, False)}
+
+
 def test_chain_of_links_is_one_group(spark):
     words = [f"w{k}" for k in range(400)]
     rows = [(n, " ".join(words[12 * n: 12 * n + 200]), "en", "a") for n in range(12)]
