@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.llm import near_duplicates as near
-from pagewright.llm import (decontamination, language, licenses, line_dedup, mixing, quality, sharding,
-                            token_files, url_filter)
+from pagewright.llm import (alignment, decontamination, language, licenses, line_dedup, mixing, quality, sharding,
+                            similarity_join, token_files, url_filter)
 from pagewright.sources.tables import read_table
 
 
@@ -87,3 +87,16 @@ def mixture_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weight, sampling probability and fate of every document in a
     mixture of sources, languages and topics."""
     return mixing.mix_documents(spark, read_table(spark, tables_dir, "documents")).drop("text_hash")
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of every document under links of 80 % shared 5-word shingles,
+    by an exact similarity join."""
+    return similarity_join.similar_documents(spark, read_table(spark, tables_dir, "documents"), percent=80)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model
+    line up in every document; both lie in the environment's TOKENIZER_DIR."""
+    a, b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_tokenizers(spark, read_table(spark, tables_dir, "documents"), a, b)

@@ -104,3 +104,57 @@ def token_stream(rows, tokenizer, end_id=2):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
         yield i, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
         start += len(ids)
+
+
+def alignment(rows, a, b, alphabet):
+    """Whole texts by tokenizers ``a`` and ``b``, merged token by token."""
+    spelled = {i: bytes(alphabet.get(c, 63) for c in token) for token, i in a.get_vocab().items()}
+    piece = lambda i: bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("\u2581", " ").encode()
+    docs, count, top = [], Counter(), Counter()
+    for i, text in rows:
+        x = a.encode(" " + text, add_special_tokens=False).ids if text else []
+        y = b.encode(text) if text else []
+        left, right = [spelled[k] for k in x], [piece(k) for k in y]
+        if not text or not b"".join(left) == b"".join(right) == (" " + text).encode():
+            x = y = []
+        links, groups, own, j, k, at, to = [], [], ([], []), 0, 0, 0, 0
+        while j < len(x):
+            links.append((x[j], y[k]))
+            a_end, b_end = at + len(left[j]), to + len(right[k])
+            if a_end <= b_end:
+                own[0].append(x[j])
+                j, at = j + 1, a_end
+            if b_end <= a_end:
+                own[1].append(y[k])
+                k, to = k + 1, b_end
+            if a_end == b_end:
+                groups.append("|".join(",".join(map(str, ids)) for ids in own))
+                own = ([], [])
+        count.update(links)
+        docs.append((i, len(x), len(y), groups, links))
+    for (_, y), n in count.items():
+        top[y] = max(top[y], n)
+    for i, n, m, groups, links in docs:
+        yield (i, n, m, len(groups), len(links), sum(count[p] == top[p[1]] for p in links), sum(count[p] for p in links),
+               hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
+
+
+def spelling_variants(counts):
+    """(word, form, root, n, n_near, form_n) by comparing all pairs."""
+    def near(x, y):
+        x, y = sorted((x, y), key=len)
+        same = next((k for k, (c, d) in enumerate(zip(x, y)) if c != d), len(x))
+        return x != y and x[same + (len(x) == len(y)):] == y[same + 1:]
+
+    form, facts = {}, {}
+    for word, n in counts.items():
+        others = [w for w in counts if near(word, w)]
+        best = min(others, key=lambda w: (-counts[w], w), default=None)
+        if best and counts[best] >= 10 * n:
+            form[word] = best
+        facts[word] = (n, len(others), counts[best] if word in form else None)
+    for word, own in facts.items():
+        root = word
+        while root in form:
+            root = form[root]
+        yield word, form.get(word), root, *own

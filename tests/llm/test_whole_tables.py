@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from pagewright.llm import licenses, queries
+from pagewright.llm import alignment, licenses, queries
 from tests.llm import brute
 
 
@@ -20,6 +20,16 @@ def rows(tables):
     return duckdb.sql(f"SELECT doc_id, text FROM '{tables}/documents.parquet'").fetchall()
 
 
+def tokenizers():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    a = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    return a, SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def found(df, *columns):
     return Counter(tuple(r) for r in df.select(*columns).collect())
 
@@ -42,6 +52,17 @@ def test_near_duplicates(spark, tables, rows):
     assert got == Counter(brute.near_duplicates(rows, 85))
 
 
+def test_similar_documents(spark, tables, rows):
+    got = found(queries.similar_document_groups(spark, tables), "doc_id", "n_shingles", "component_id")
+    assert got == Counter(r[:3] for r in brute.near_duplicates(rows, 80))
+
+
+def test_tokenizer_alignment(spark, tables, rows):
+    a, b = tokenizers()
+    got = Counter(map(tuple, queries.tokenizer_alignment(spark, tables).collect()))
+    assert got == Counter(brute.alignment(rows, a, b, alignment.byte_level_alphabet()))
+
+
 def test_contamination(spark, tables, rows):
     items = duckdb.sql(f"SELECT item_id, text FROM '{tables}/benchmark.parquet'").fetchall()
     got = found(queries.benchmark_contamination(spark, tables), "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
