@@ -218,11 +218,12 @@ def scan_candidates(rows: DataFrame, qs: DataFrame, k: int, rows_per_group: int
                 for file in files:
                     found = list(score(ids, m, low, *block(file)))
                     if found:
+                        kinds = (pa.int64(), group.column("content_id").type, pa.float64())
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.concatenate(c), t) for c, t in zip(zip(*found), (pa.int64(), pa.string(), pa.float64()))],
+                            [pa.array(np.concatenate(c), t) for c, t in zip(zip(*found), kinds)],
                             names=_CANDIDATES.names)
 
-    return rows.mapInArrow(run, _CANDIDATES)
+    return rows.mapInArrow(run, StructType([_CANDIDATES["query_id"], rows.schema["content_id"], _CANDIDATES["score"]]))
 
 
 def vector_search(index: DataFrame, queries: DataFrame, k: int = 5, dim: int = DIMENSION) -> DataFrame:

@@ -20,6 +20,7 @@ from pagewright.functions.ids import sha256_hex
 from pagewright.functions.vectors import is_usable
 from pagewright.operators import documents as dc
 from pagewright.operators import index as ix
+from pagewright.operators import joint_space
 from pagewright.operators import word_files as wf
 from pagewright.operators.embedding import image_embedding, text_embedding
 from pagewright.sources.blobs import describe_files, write_files
@@ -57,6 +58,12 @@ def embed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return images.select("image_id", "doc_id", image_embedding("image_bytes").alias("embedding"))
 
 
+def picture_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five pictures that best fit each caption of ``captioned_pictures``,
+    by vectors that texts and pictures share."""
+    return joint_space.picture_search(read_table(spark, tables_dir, "captioned_pictures", spread=True))
+
+
 def shape_image_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Image index rows: stored-image path and nested page location."""
     images = dc.describe_images(read_table(spark, tables_dir, "raw_images", spread=True))
