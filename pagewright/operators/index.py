@@ -133,6 +133,33 @@ def refresh_plan(index: DataFrame, current: DataFrame, recorded: DataFrame | Non
     return plan.select("doc_id", action.alias("action"))
 
 
+def content_changes(index: DataFrame, files: DataFrame) -> DataFrame:
+    """``(doc_id, action, reason, stored_rows)`` for every document that ``index``
+    or the catalogued ``files`` hold, from the hashes that index rows keep of
+    their document's bytes (``source_sha256``).
+
+    ``keep``: all rows carry the hash of the current bytes.  ``replace``: none of
+    them does (``changed``), or a refresh broke off, so that they carry different
+    hashes or none (``incomplete``).  ``add``: ``new``.  ``delete``: ``removed``.
+    Rows without a parent belong to no document.
+    """
+    own = F.col("source_sha256")
+    stored = (index.select(F.coalesce("text_document_id", "image_document_id").alias("doc_id"), own)
+              .where("doc_id IS NOT NULL").groupBy("doc_id")
+              .agg(F.count("*").alias("stored_rows"), F.min(own).alias("low"), F.max(own).alias("high"), F.count(own).alias("hashed")))
+    current = dc.catalog_documents(files, with_content=True).select("doc_id", F.sha2("content", 256).alias("sha256"))
+    both = stored.join(current, "doc_id", "full")
+    reason = (F.when(F.col("sha256").isNull(), "removed")
+              .when(F.col("stored_rows").isNull(), "new")
+              .when((F.col("hashed") < F.col("stored_rows")) | (F.col("low") != F.col("high")), "incomplete")
+              .when(F.col("low") != F.col("sha256"), "changed")
+              .otherwise("unchanged"))
+    action = F.element_at(F.create_map(*map(F.lit, (
+        "removed", "delete", "new", "add", "incomplete", "replace", "changed", "replace", "unchanged", "keep"))), reason)
+    return both.select("doc_id", action.alias("action"), reason.alias("reason"),
+                       F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
+
+
 def refresh_index(index: DataFrame, plan: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Index rows of kept documents plus fresh rows of added or replaced
     ones; rows of deleted documents are dropped, rows without a parent kept."""

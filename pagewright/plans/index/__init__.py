@@ -164,6 +164,48 @@ def build_index(spark: SparkSession, tables_dir: str) -> DataFrame:
                            mounts={ix.INDEX_IMAGE_ROOT: out + "/images/"})
 
 
+def _to_index(plan: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of tables with a ``path`` whose documents ``plan`` adds or replaces."""
+    todo = plan.where(F.col("action").isin("add", "replace")).select("doc_id")
+    return [t.join(todo, sha256_hex(t["path"]) == todo["doc_id"], "left_semi") for t in tables]
+
+
+def run_content_refresh(spark: SparkSession, index: DataFrame, files: DataFrame, raw_images: DataFrame, out_dir: str,
+                        encoder=None, mounts: dict[str, str] | None = None) -> DataFrame:
+    """Refresh an index whose rows keep the hash of their document's bytes.
+
+    Rows of unchanged documents stay as they are.  Changed documents and those
+    that an earlier refresh left half done are indexed anew, with the hash of what
+    was read.  The result is a new version of ``document_index`` in ``out_dir``,
+    beside the rows that could not be embedded; until it is complete, readers see
+    the one before, and a refresh that breaks off can simply run again."""
+    plan = materialize(ix.content_changes(index, files), spark, "refresh_plan")
+    files, raw_images = _to_index(plan, files, raw_images)
+    ok, failed = _index_rows(spark, files, raw_images, encoder, mounts)
+    hashes = files.select(sha256_hex("path").alias("doc_id"), F.sha2("content", 256).alias("source_sha256"))
+    fresh = ok.withColumn("doc_id", F.coalesce("text_document_id", "image_document_id")).join(hashes, "doc_id").drop("doc_id")
+    gone = plan.where("action != 'keep'").select("doc_id")
+    kept = index.join(gone, F.coalesce("text_document_id", "image_document_id") == gone["doc_id"], "left_anti")
+    version = time.time_ns()
+    save_version(failed, out_dir, "index_failures", version)
+    save_version(kept.unionByName(fresh.select(*kept.columns)), out_dir, "document_index", version)
+    return load_version(spark, out_dir, "document_index", version)
+
+
+def document_index_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a refresh of ``document_index`` does with each document, and why."""
+    return ix.content_changes(read_table(spark, tables_dir, "document_index"), read_table(spark, tables_dir, "doc_files", spread=True))
+
+
+def refresh_document_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``document_index`` brought up to date with the files of the container."""
+    out = _out(spark, "refresh_document_index", tables_dir)
+    return run_content_refresh(spark, read_table(spark, tables_dir, "document_index"),
+                               read_table(spark, tables_dir, "doc_files", spread=True),
+                               read_table(spark, tables_dir, "raw_images", spread=True), out,
+                               mounts={ix.INDEX_IMAGE_ROOT: out + "/images/"})
+
+
 def run_index_refresh(spark: SparkSession, index: DataFrame, files: DataFrame,
                       raw_images: DataFrame, out_dir: str,
                       recorded: DataFrame | None = None, encoder=None,
@@ -177,11 +219,7 @@ def run_index_refresh(spark: SparkSession, index: DataFrame, files: DataFrame,
         recorded = current_index(spark, out_dir, "index_sources")
     current = dc.catalog_documents(files)
     plan = materialize(ix.refresh_plan(index, current, recorded), spark, "refresh_plan")
-    todo = plan.where(F.col("action").isin("add", "replace")).select("doc_id")
-    files_todo = files.join(todo, sha256_hex(files["path"]) == todo["doc_id"], "left_semi")
-    images_todo = raw_images.join(todo, sha256_hex(raw_images["path"]) == todo["doc_id"],
-                                  "left_semi")
-    ok, failed = _index_rows(spark, files_todo, images_todo, encoder, mounts)
+    ok, failed = _index_rows(spark, *_to_index(plan, files, raw_images), encoder, mounts)
     return _publish(spark, ix.refresh_index(index, plan, ok), failed, current, out_dir)
 
 

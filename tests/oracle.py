@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "text_lines", "stop_words", "doc_files", "raw_images", "file_listing", "incidents",
     "callbacks", "replies", "search_index", "search_queries", "documents",
+    "document_index", "word_files",
 ]
 
 
