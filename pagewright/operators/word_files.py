@@ -10,7 +10,6 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -61,7 +60,7 @@ def extract_word_files(files: DataFrame, root: str = "") -> DataFrame:
             for data in batch.pop("content"):
                 try:
                     found.append((*parse_word_file(data or b""), None))
-                except (zipfile.BadZipFile, zlib.error, KeyError, EOFError, ElementTree.ParseError) as problem:
+                except Exception as problem:  # whatever is wrong with one file, the others go on
                     found.append((None, None, f"{type(problem).__name__}: {problem}"))
             yield batch.assign(**dict(zip(("text", "pictures", "error"), map(list, zip(*found)))))
 

@@ -6,12 +6,15 @@ name, so the same code reads a local test folder or an object-store prefix.
 
 from __future__ import annotations
 
+import functools
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagewright.operators.common import bounded_broadcast
+
 
 def table_path(base: str, name: str) -> str:
     return posixpath.join(base, f"{name}.parquet")
@@ -106,17 +109,27 @@ def load_saved(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 def read_lines(spark: SparkSession, corpora: dict[str, str]) -> DataFrame:
     """One row per text line of each corpus file, blank lines included:
-    ``(corpus, file_path, line)``."""
-    frames = [
-        spark.read.text(path).select(
-            F.lit(corpus).alias("corpus"), F.input_file_name().alias("file_path"),
-            F.col("value").alias("line"))
-        for corpus, path in corpora.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    ``(corpus, file_path, line_no, line)``, numbered from 0 in file order.
+
+    A large file is read by many tasks, each of which knows only where its part
+    begins.  Rows of a part have consecutive ids, so a line's number is its place
+    in the part plus the lines of the parts before it.  Only one row per part is
+    aggregated and joined; the lines themselves aren't moved.
+    """
+    frames = [spark.read.text(path).select(
+        F.lit(corpus).alias("corpus"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line")) for corpus, path in corpora.items()]
+    return functools.reduce(DataFrame.unionByName, map(_numbered, frames))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    part = ["file_path", "start"]
+    parts = rows.groupBy(part).agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    return rows.join(bounded_broadcast(parts), part).select(
+        "corpus", "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_binary_files(spark: SparkSession, root: str, glob: str = "*.pdf",
@@ -149,7 +162,16 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root
+    return qualified(spark, root)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the store it lies in.  Spark takes a path
+    without one for the cluster's default store, while other readers and writers
+    on an executor would take it for a file on their own disk."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(where).toString()
 
 
 def work_location(spark: SparkSession, *parts: str, fresh: bool = False) -> str:

@@ -137,7 +137,11 @@ def test_word_documents(spark, tmp_path):
         package.writestr("word/_rels/document.xml.rels", '<Relationships><Relationship Id="p1" Target="media/x.png"/></Relationships>')
         package.writestr("word/media/x.png", b"picture")
     data = data.getvalue()
+    locked = bytearray(data)  # marked as encrypted, in the file's header and in the directory
+    locked[6] |= 1
+    locked[data.index(b"PK\x01\x02") + 8] |= 1
     files = spark.createDataFrame([("in/a.DOCX", data), ("in/b.doc", data[:-40]), ("in/c.docx", b""), ("in/d.doc.bak", data),
+                                   ("in/f.docx", bytes(locked)),
                                    ("out/e.docx", data)], "path string, content binary")
     out = str(tmp_path)
     items = plans.run_word_index(spark, files, "in/", out, {plans.wf.PICTURE_ROOT: f"{out}/pictures/"}).collect()
@@ -149,4 +153,4 @@ def test_word_documents(spark, tmp_path):
         hashlib.sha256(f"{doc_id}||{k}".encode()).hexdigest() for k in ("image||0", "image||1", "text||0")}
     assert open(f"{out}/pictures/{doc_id}/1", "rb").read() == b"picture"
     errors = spark.read.parquet(*map(str, tmp_path.glob("word_errors/*"))).collect()
-    assert {e["path"] for e in errors} == {"in/b.doc", "in/c.docx"}
+    assert {e["path"] for e in errors} == {"in/b.doc", "in/c.docx", "in/f.docx"}

@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from pagewright.sources.tables import (read_binary_files, read_catalog_table, read_lines,
+from pagewright.sources.tables import (qualified, read_binary_files, read_catalog_table, read_lines,
                                        save_catalog_table, spread_partitions)
 
 
@@ -33,6 +33,31 @@ def test_text_and_binary_scans(spark):
     assert "content" not in listing.columns
 
 
+def test_lines_are_numbered_across_splits(spark, tmp_path):
+    ends = ["\n", "\r\n", "\n\n"]
+    text = {name: "".join(f"{name} {k} {'x' * (k % 90)}{ends[k % 3]}" for k in range(n)) for name, n in (("long", 3000), ("short", 2), ("none", 0))}
+    for name, own in text.items():
+        (tmp_path / f"{name}.txt").write_bytes(own.encode())
+    sizes = {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "100"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        lines = read_lines(spark, {"all": str(tmp_path), "one": str(tmp_path / "long.txt")})
+        assert lines.rdd.getNumPartitions() > 40
+        got = sorted((r["corpus"], r["file_path"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = lambda corpus, name: [(corpus, f"{name}.txt", k, line) for k, line in enumerate(text[name].splitlines())]
+    assert got == want("all", "long") + want("all", "short") + want("one", "long")
+
+
+def test_shared_folder_names_its_store(spark):
+    assert qualified(spark, "/some/folder") == "file:/some/folder"
+    assert qualified(spark, "file:///some/folder").startswith("file:/")
+
+
 def test_spread_keeps_rows(spark):
     df = spark.range(100).coalesce(1)
     spread = spread_partitions(spark, df)
