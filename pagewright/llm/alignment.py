@@ -35,9 +35,9 @@ from pagewright.llm.textscan import Piece, Spans, pieces
 from pagewright.sources.tables import materialize
 
 #: Stretches of text remembered by a Python worker.
-CACHE_STRETCHES = 600_000
+CACHE_STRETCHES = 250_000
 #: Bytes of text whose link counts are looked up together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 #: A link is the number ``A id << ID_BITS | B id``.
 ID_BITS = 20
 
