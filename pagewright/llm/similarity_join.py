@@ -41,6 +41,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, ShortType, Struct
 from pagewright.llm.common import annotate
 from pagewright.llm.near_duplicates import connected_components
 from pagewright.llm.textscan import Piece, VISIBLE, pieces, short_runs, windows
+from pagewright.operators.common import bounded_broadcast
 from pagewright.sources.tables import materialize
 
 SHINGLE = 5
@@ -112,11 +113,7 @@ def _prefixes(percent: int, classes: np.ndarray):
 
 
 def _full_sets(classes: np.ndarray):
-    def scan(piece: Piece) -> dict:
-        sets = list(_sets(piece, classes))
-        return {"set_key": pa.array(map(_digest, sets), pa.binary()),
-                "members": _lists([s.astype(np.int64) for s in sets], pa.int64())}
-    return scan
+    return lambda piece: {"members": _lists([s.astype(np.int64) for s in _sets(piece, classes)], pa.int64())}
 
 
 def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
@@ -125,19 +122,29 @@ def _enough(common: Column, n: Column, m: Column, percent: int) -> Column:
 
 
 def _may_link(n: Column, at: Column, m: Column, other_at: Column, percent: int) -> Column:
-    """Length and positional filter: at most the numbers up to the shared one
-    and those after it in the shorter rest can be common."""
-    return _enough(F.least(at, other_at) + F.least(n - at, m - other_at), n, m, percent)
-
-
-def _compare(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, distance)`` of the pairs ``(a, b)`` that pass the suffix filter,
-    from their full sets; the distance is 1 - Jaccard similarity."""
-    side = lambda df, end, *columns: df.select(F.col("node").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
+    """Length and positional filter: at most the rest of the shorter set from the
+    shared number on.  More can be common only if an earlier number is shared,
+    and then the pair also meets there."""
+    return _enough(F.least(n - at, m - other_at), n, m, percent)
+
+
+def _compare(spark: SparkSession, docs: DataFrame, classes: np.ndarray, found: DataFrame, pairs: DataFrame,
+             percent: int) -> DataFrame:
+    """``(a, b, distance, linked)`` of the pairs ``(a, b)`` that pass the suffix
+    filter; the distance is 1 - Jaccard similarity.  Only their documents' full
+    sets are built."""
+    side = lambda df, end, *columns: df.select(F.col("doc_id").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns])
     apart = F.aggregate(F.zip_with("a_parts", "b_parts", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda s, x: s + x)
-    n, m = F.col("a_n"), F.col("b_n")
-    near = (pairs.join(side(nodes, "a", "n", "parts"), "a").join(side(nodes, "b", "n", "parts"), "b")
+    n, m = F.col("a_n_shingles"), F.col("b_n_shingles")
+    near = (pairs.join(side(found, "a", "n_shingles", "parts"), "a").join(side(found, "b", "n_shingles", "parts"), "b")
             .where(_enough((n + m - apart) / 2, n, m, percent)).select("a", "b").distinct())
+    near = materialize(near, spark, "near")
+    ends = materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), spark, "ends")
+    sets = annotate(docs.join(bounded_broadcast(ends), "doc_id"), [StructField("members", ArrayType(LongType()))],
+                    _full_sets(classes), keep=["doc_id"])
+    sets = materialize(sets, spark, "members")
+    if sets.count() > ends.count():  # repeated rows
+        sets = materialize(sets.distinct(), spark, "members")
     both = near.join(side(sets, "a", "members"), "a").join(side(sets, "b", "members"), "b")
     common = F.size(F.array_intersect("a_members", "b_members"))
     union = F.size("a_members") + F.size("b_members") - common
@@ -146,6 +153,18 @@ def _compare(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
         .groupBy("a", "b").agg(F.min("distance").alias("distance"), F.max("linked").alias("linked"))
 
 
+def _holders(spark: SparkSession, found: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(number, node, n, at, holders)``: the prefix numbers that documents with
+    different sets share, with the place of the number among the ``n`` of the set."""
+    postings = found.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "number"))
+    shared = lambda rows: rows.groupBy("number").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Exact copies share all their numbers; one of them stands for all.
+    lists = postings.join(shared(postings).select("number"), "number").join(sets.select("node").distinct(), "node", "left_semi")
+    lists = materialize(lists, spark, "holders")
+    return lists.join(shared(lists), "number")
+
+
 def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``:
     ``component_id`` is the smallest ``doc_id`` reachable over links."""
@@ -155,21 +174,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
                             StructField("prefix", ArrayType(LongType())), StructField("parts", ArrayType(ShortType()))],
                      _prefixes(percent, classes), keep=["doc_id"])
     found = materialize(found, spark, "prefixes")
-    # Equal sets are one node, so exact copies cost one row.
-    nodes = (found.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key")
-             .agg(F.min("doc_id").alias("node"), F.first(F.struct("n_shingles", "prefix", "parts")).alias("own"))
-             .select("set_key", "node", F.col("own.n_shingles").alias("n"), "own.prefix", "own.parts"))
-    nodes = materialize(nodes, spark, "sets_of_numbers")
-
-    postings = nodes.select("node", "n", F.posexplode("prefix").alias("at", "number"))
-    shared = postings.groupBy("number").agg(F.count("*").alias("holders")).where("holders > 1")
-    lists = materialize(postings.join(shared, "number"), spark, "lists")
-    live = materialize(nodes.join(lists.select("node").distinct(), "node").select("node", "set_key", "n", "parts"), spark, "live")
-    wanted = live.select(F.col("node").alias("doc_id"), F.col("set_key").alias("wanted"))
-    sets = annotate(docs.join(wanted, "doc_id"), [StructField("set_key", BinaryType()), StructField("members", ArrayType(LongType()))],
-                    _full_sets(classes), keep=["doc_id", "wanted"])
-    sets = materialize(sets.where("set_key = wanted").dropDuplicates(["doc_id", "set_key"])
-                       .select(F.col("doc_id").alias("node"), "members"), spark, "members")
+    sets = materialize(found.where("doc_id IS NOT NULL AND set_key IS NOT NULL").groupBy("set_key")
+                       .agg(F.min("doc_id").alias("node")), spark, "distinct_sets")
+    lists = materialize(_holders(spark, found, sets), spark, "lists")
 
     # Everyone against the leaders of its lists.
     weight = lists.groupBy("node").agg(F.count("*").alias("weight"))
@@ -179,20 +186,19 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
     led = materialize(lists.join(leaders, "number"), spark, "led")
     may = _may_link(F.col("n"), F.col("at"), F.col("hub_n"), F.col("hub_at"), percent)
     first = led.where("node != hub").where(may).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    checked = materialize(_compare(first, live, sets, percent), spark, "compared")
+    checked = materialize(_compare(spark, docs, classes, found, first, percent), spark, "compared")
     links = checked.where("linked").select("a", "b")
     components = connected_components(spark, links)
 
-    # Holders outside their leader's component against the other holders.
+    # Holders outside their leader's component against the other holders.  A list
+    # of two is done: its one pair has been compared.
     label = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"{name}_component"))
-    known = (led.join(label("node"), "node", "left").join(label("hub"), "hub", "left")
+    known = (led.where("holders > 2 AND node != hub").join(label("node"), "node", "left").join(label("hub"), "hub", "left")
              .join(checked.select(F.col("a").alias("node"), F.col("b").alias("hub"), "distance"), ["node", "hub"], "left")
-             .where("node != hub")
              .select("number", "node", "n", "at", F.coalesce("node_component", "node").alias("component"), "distance",
                      (F.coalesce("node_component", "node") != F.coalesce("hub_component", "hub")).alias("apart")))
     known = materialize(known, spark, "known")
-    x, y = known.where("apart").alias("x"), known.alias("y")
-    col = lambda name: F.col(name)
+    x, y, col = known.where("apart").alias("x"), known.alias("y"), F.col
     bound = F.coalesce(F.abs(col("x.distance") - col("y.distance")), F.lit(0.0))
     rest = x.join(y, col("x.number") == col("y.number")).where(
         (col("x.component") != col("y.component")) & (~col("y.apart") | (col("x.node") < col("y.node")))
@@ -200,10 +206,11 @@ def similar_documents(spark: SparkSession, docs: DataFrame, percent: int = 80) -
         & _may_link(col("x.n"), col("x.at"), col("y.n"), col("y.at"), percent))
     rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     done = checked.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = materialize(_compare(rest.join(done, ["a", "b"], "left_anti"), live, sets, percent).where("linked"), spark, "compared")
-    if not more.isEmpty():
-        components = connected_components(spark, links.union(more.select("a", "b")))
+    rest = materialize(rest.join(done, ["a", "b"], "left_anti"), spark, "rest")
+    if not rest.isEmpty():
+        more = _compare(spark, docs, classes, found, rest, percent).where("linked").select("a", "b")
+        components = connected_components(spark, links.union(more))
 
-    grouped = nodes.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
+    grouped = sets.join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     return found.select("doc_id", "n_shingles", "set_key").join(grouped, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
