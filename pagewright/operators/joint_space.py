@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pagewright.functions.text import normalize_whitespace
 from pagewright.functions.vectors import DIMENSION
 from pagewright.operators import search
+from pagewright.sources.tables import materialize
 
 SIDE = 32
 _BINS = 4
@@ -179,5 +180,7 @@ def picture_search(pictures: DataFrame, k: int = 5) -> DataFrame:
     captions = pictures.where("caption IS NOT NULL").select("caption").distinct().withColumn("query_id", F.xxhash64("caption"))
     index = pictures.select(F.col("picture_id").alias("content_id"), picture_vector("image_bytes", "caption").alias("content_embedding"))
     queries = captions.select("query_id", text_vector("caption").alias("query_embedding"))
-    found = search.vector_search(index, queries, k)
+    # Written once, since the search looks at every vector several times.
+    spark = pictures.sparkSession
+    found = search.vector_search(materialize(index, spark, "picture_vectors"), materialize(queries, spark, "caption_vectors"), k)
     return found.join(captions, "query_id").select("caption", "rank", F.col("content_id").alias("picture_id"), "score")
