@@ -142,6 +142,19 @@ class JointSpace:
         return (own @ self.weights - leverage * taught) / (1 - leverage)
 
 
+def _solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``b`` divided from the left by the positive definite ``a``, by elimination.
+    It is small, and the matrix library's threads, which compete with those of a
+    local Spark session, can take minutes over it."""
+    both = np.concatenate([a, b], axis=1)
+    for i in range(len(a)):
+        both[i] /= both[i, i]
+        others = both[:, i].copy()
+        others[i] = 0
+        both -= others[:, None] * both[i]
+    return both[:, len(a):]
+
+
 def fit_joint_space(pictures: DataFrame, dim: int = DIMENSION, ridge: float = RIDGE) -> JointSpace:
     """Learn from ``(image_bytes, caption)``; rows without either teach nothing."""
 
@@ -157,8 +170,9 @@ def fit_joint_space(pictures: DataFrame, dim: int = DIMENSION, ridge: float = RI
 
     sums = pictures.select("image_bytes", "caption").mapInArrow(add, "sums binary").rdd.map(lambda r: np.frombuffer(r[0]))
     total = sums.treeReduce(np.add).reshape(FEATURES, FEATURES + dim) if sums.getNumPartitions() else np.zeros((FEATURES, FEATURES + dim))
-    inverse = np.linalg.inv(total[:, :FEATURES] + ridge * np.eye(FEATURES))
-    return JointSpace(inverse @ total[:, FEATURES:], inverse)
+    one = np.eye(FEATURES)
+    solved = _solve(total[:, :FEATURES] + ridge * one, np.concatenate([total[:, FEATURES:], one], axis=1))
+    return JointSpace(solved[:, :dim], solved[:, dim:])
 
 
 def picture_search(pictures: DataFrame, k: int = 5) -> DataFrame:
