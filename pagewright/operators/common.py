@@ -1,4 +1,4 @@
-"""Helpers shared by operators: bounded broadcast and per-group top-k."""
+"""Helpers shared by operators: bounded broadcast, per-group top-k and running totals."""
 
 from __future__ import annotations
 
@@ -29,3 +29,17 @@ def top_k(df: DataFrame, partition_by: list[str], order_by: list[Column], k: int
     """
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def running_total(df: DataFrame, by: list[str], parts: list[str], order: list[str], value: Column, name: str) -> DataFrame:
+    """``df`` with the sum of ``value`` over the group's rows up to each row.
+
+    ``parts`` cut a group into stretches that follow each other in that order.
+    Only their totals are summed over a whole group; rows are sorted one stretch
+    at a time, so a group of any size is shared by many tasks.
+    """
+    before = Window.partitionBy(*by).orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*by, *parts).agg(F.sum(value).alias("_sum")).select(
+        *by, *parts, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*by, *parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(totals, by + parts).withColumn(name, F.col("_before") + F.sum(value).over(within)).drop("_before")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagewright.functions.ids import keyed_sample_filter
 from pagewright.functions.text import clean_text, split_lines, split_tokens
-from pagewright.operators.common import bounded_broadcast, top_k
+from pagewright.operators.common import bounded_broadcast, running_total, top_k
 from pagewright.sources.tables import materialize
 
 
@@ -210,3 +210,51 @@ def distinctive_words(counts: DataFrame, by: str = "corpus", k: int = 10) -> Dat
     ranked = top_k(scored, [by], [F.desc("log_likelihood"), F.asc("word")], k)
     return ranked.select(by, F.col("rank").cast("int"), "word", "frequency", "other_frequency",
                          "log_likelihood")
+
+
+def word_collocations(lines: DataFrame, stop_words: DataFrame, by: str = "corpus", k: int = 10) -> DataFrame:
+    """Neighbouring words that stand together more often than chance, best first.
+
+    A pair's score is Dunning's log-likelihood ratio of the table that splits all
+    pairs of the group by whether they share its first and its second word.  Pairs
+    with a stop word count there but aren't returned.  Everything after the first
+    aggregate works on one row per different pair.
+    """
+    words, one_less = F.col("words"), F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = lines.select(by, split_tokens(clean_text("line")).alias("words")).select(by, F.explode(F.arrays_zip(
+        F.slice(words, 1, one_less).alias("first_word"), F.slice(words, 2, one_less).alias("second_word"))).alias("pair"))
+    counts = materialize(pairs.groupBy(by, "pair.first_word", "pair.second_word").agg(F.count("*").alias("frequency")),
+                         lines.sparkSession, "word_pairs")
+    shown = counts
+    for word in ("first_word", "second_word"):
+        shown = remove_stop_words(shown.withColumnRenamed(word, "word"), stop_words).withColumnRenamed("word", word)
+    total = lambda name, *keys: counts.groupBy(by, *keys).agg(F.sum("frequency").cast("double").alias(name))
+    shown = (shown.join(total("a", "first_word"), [by, "first_word"])
+             .join(total("b", "second_word"), [by, "second_word"]).join(total("n"), by))
+    f, a, b, n = (F.col(c).cast("double") for c in ("frequency", "a", "b", "n"))
+    cells = [(f, a * b), (a - f, a * (n - b)), (b - f, (n - a) * b), (n - a - b + f, (n - a) * (n - b))]
+    score = 2 * sum(F.when(seen > 0, seen * F.ln(seen * n / product)).otherwise(0.0) for seen, product in cells)
+    scored = shown.where(f * n > a * b).withColumn("score", score)
+    ranked = top_k(scored, [by], [F.round("score", 6).desc(), F.asc("first_word"), F.asc("second_word")], k)
+    return ranked.select(by, F.col("rank").cast("int"), "first_word", "second_word", "frequency", "score")
+
+
+def vocabulary_growth(lines: DataFrame, stop_words: DataFrame, step: int = 1000) -> DataFrame:
+    """Different non-stop words among the first ``step``, 2 ``step``, ... and all
+    words of each corpus, read file by file and line by line.  Copies of a line
+    count once.
+
+    Every word gets its place in the corpus; a word is new where it stands first,
+    so the curve is a running total of new words per step.
+    """
+    lines = lines.select("corpus", "file_path", "line_no", "line").dropDuplicates(["file_path", "line_no"])
+    words = remove_stop_words(tokenize(lines, ["corpus", "file_path", "line_no"], with_position=True), stop_words)
+    words = materialize(words.withColumn("part", F.floor(F.col("line_no") / 1000)), lines.sparkSession, "placed_words")
+    placed = running_total(words, ["corpus"], ["file_path", "part"], ["line_no", "position"], F.lit(1), "place")
+    at = F.floor((F.col("place") - 1) / step).alias("at")
+    first = placed.groupBy("corpus", "word").agg(F.min("place").alias("place"))
+    new = first.groupBy("corpus", at).agg(F.count("*").alias("new"))
+    steps = placed.groupBy("corpus", at).agg(F.max("place").alias("words")).join(new, ["corpus", "at"], "left")
+    steps = steps.withColumn("part", F.floor(F.col("at") / 10_000))
+    return running_total(steps, ["corpus"], ["part"], ["at"], F.coalesce("new", F.lit(0)), "distinct_words").select(
+        "corpus", "words", "distinct_words")

@@ -14,7 +14,7 @@ map-side and never gathered into a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewright.functions.phone import clean_phone, phone_valid
@@ -239,3 +239,27 @@ def intake_delays(incidents: DataFrame) -> DataFrame:
     total = incidents.select(F.count(F.lit(1)).cast("double")).scalar()
     return per_band.select("band", "copies", (F.col("copies") / total).alias("share"),
                            "max_delay_seconds")
+
+
+def posting_backlog(incidents: DataFrame, callbacks: DataFrame, classified: DataFrame) -> DataFrame:
+    """Requests that arrived, were posted and were still waiting, per kind and UTC day.
+
+    ``incidents`` and ``callbacks`` hold one ``(request_id, arrived)`` per
+    request.  A request is posted with its first successful reply, but not before
+    it arrived.  Days on which nothing happened are listed too.
+    """
+    requests = (incidents.select("request_id", F.lit("incident").alias("kind"), "arrived")
+                .unionByName(callbacks.select("request_id", F.lit("callback").alias("kind"), "arrived")))
+    done = classified.where("success").groupBy("request_id", "kind").agg(F.min("received_at").alias("done"))
+    # Seconds since 1970 give the UTC day in any session time zone.
+    day = lambda time: F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+    posted = F.when(F.col("done").isNotNull(), F.greatest("done", "arrived"))
+    moves = requests.join(done, ["request_id", "kind"], "left").select("kind", F.explode(F.array(
+        F.struct(day(F.col("arrived")).alias("day"), F.lit(1).alias("arrived"), F.lit(0).alias("posted")),
+        F.struct(day(posted).alias("day"), F.lit(0).alias("arrived"), F.lit(1).alias("posted")))).alias("move"))
+    per_day = moves.select("kind", "move.*").where("day IS NOT NULL").groupBy("kind", "day").agg(
+        F.sum("arrived").alias("arrived"), F.sum("posted").alias("posted"))
+    days = per_day.groupBy("kind").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    so_far = Window.partitionBy("kind").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = days.join(per_day, ["kind", "day"], "left").na.fill(0, ["arrived", "posted"])
+    return counts.withColumn("waiting", F.sum(F.col("arrived") - F.col("posted")).over(so_far))

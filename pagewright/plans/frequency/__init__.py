@@ -175,3 +175,13 @@ def text_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines of the text files in the office-file container."""
     files = read_table(spark, tables_dir, "word_files").where(F.lower("path").endswith(".txt"))
     return fq.file_lines(files)
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten set phrases of two words per corpus, by log-likelihood."""
+    return fq.word_collocations(_lines(spark, tables_dir), _stops(spark, tables_dir))
+
+
+def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-stop words met after each thousand words of a corpus."""
+    return fq.vocabulary_growth(_lines(spark, tables_dir), _stops(spark, tables_dir))

@@ -128,3 +128,12 @@ def requests_to_post(spark: SparkSession, tables_dir: str) -> DataFrame:
         sd.intake_incidents(_incidents(spark, tables_dir)),
         sd.prepare_callbacks(sd.one_per_request(_callbacks(spark, tables_dir))),
         sd.classify_replies(_replies(spark, tables_dir)))
+
+
+def posting_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests arrived, posted and waiting per day, to see outages."""
+    incidents = sd.intake_incidents(_incidents(spark, tables_dir)).where("valid")
+    callbacks = sd.one_per_request(_callbacks(spark, tables_dir))
+    return sd.posting_backlog(incidents.withColumnRenamed("received_at", "arrived"),
+                              callbacks.withColumnRenamed("requested_at", "arrived"),
+                              sd.classify_replies(_replies(spark, tables_dir)))

@@ -12,7 +12,7 @@ QUERIES = [
     "line_counts", "clean_lines", "line_tokens", "word_counts", "top_words_with_stop_words",
     "top_words", "corpus_stats", "frequency_histogram", "rare_word_share", "tf_idf",
     "sample_lines", "sample_words", "preview_clean_lines", "documents_top_words",
-    "word_frequency_job", "distinctive_words",
+    "word_frequency_job", "distinctive_words", "word_collocations", "vocabulary_growth",
 ]
 
 
@@ -23,7 +23,7 @@ def test_matches_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["top_words", "corpus_stats", "frequency_histogram", "tf_idf",
-                                  "distinctive_words"])
+                                  "distinctive_words", "word_collocations", "vocabulary_growth"])
 def test_matches_sql_on_odd_rows(spark, odd, name):
     df = getattr(plans, name)(spark, odd)
     assert_same(df, odd, load_sql("pagewright.plans.frequency", name))
