@@ -13,14 +13,13 @@ are taken only of rows that may reach the top ``k`` by that estimate.  The share
 of hits it may miss is set by a margin and not by the size of the index, so
 recall holds as the index grows.
 
-Keyword search is BM25 (Robertson and Zaragoza 2009), blocked the same way:
-term statistics are aggregates, and each (row group, query block) pair is
-scored in one task from an in-memory posting list of the group.
+Keyword search is BM25 (Robertson and Zaragoza 2009) and scans the same way:
+term statistics are aggregates, and each group of rows is scored from a posting
+list, or skipped by queries that can't find a better row there.
 """
 
 from __future__ import annotations
 
-import collections
 import functools
 import math
 from collections.abc import Iterator
@@ -49,6 +48,7 @@ RRF_K = 60
 
 # Bounds on the rows one scoring task holds at a time.
 INDEX_ROWS_PER_GROUP = 10_000
+KEYWORD_ROWS_PER_GROUP = 2_000
 QUERIES_PER_BLOCK = 8_192
 
 
@@ -149,8 +149,9 @@ def _blocks(n: int, per_block: int) -> int:
     return max(1, math.ceil(n / per_block))
 
 
-def _rank(cands: DataFrame, k: int) -> DataFrame:
-    ranked = top_k(cands, ["query_id"], [F.desc("score"), F.asc("content_id")], k)
+def _rank(cands: DataFrame, k: int, digits: int | None = None) -> DataFrame:
+    score = F.col("score") if digits is None else F.round("score", digits)
+    ranked = top_k(cands, ["query_id"], [score.desc(), F.asc("content_id")], k)
     return ranked.select("query_id", F.col("rank").cast("int"), "content_id", "score")
 
 
@@ -249,90 +250,86 @@ def approx_vector_search(index: DataFrame, queries: DataFrame, k: int = 5, dim:
 # Keyword search
 # ---------------------------------------------------------------------------
 
-def _bm25_in_group(k: int, avgdl: float):
-    """Scores the queries of one block against the rows of one group:
-    per query term, NumPy adds the term's BM25 weight to the rows holding
-    it; only the top ``k`` rows with a positive score per query leave."""
-
-    def run(rows: pd.DataFrame, qs: pd.DataFrame) -> pd.DataFrame:
-        out_q, out_c, out_s = [], [], []
-        if not rows.empty and not qs.empty:
-            ids = rows["content_id"].to_numpy()
-            dl = rows["dl"].to_numpy(dtype=np.float64)
-            norm = BM25_K1 * (1 - BM25_B + BM25_B * dl / avgdl)
-            postings_: dict = {}
-            for ri, terms in enumerate(rows["terms"]):
-                for term, f in collections.Counter(terms).items():
-                    postings_.setdefault(term, ([], []))
-                    postings_[term][0].append(ri)
-                    postings_[term][1].append(f)
-            postings_ = {t: (np.asarray(r), np.asarray(f, dtype=np.float64))
-                         for t, (r, f) in postings_.items()}
-            for qid, terms, idfs in zip(qs["query_id"], qs["terms"], qs["idfs"]):
-                scores = np.zeros(len(ids))
-                for term, idf in zip(terms, idfs):
-                    hit = postings_.get(term)
-                    if hit is not None:
-                        r, f = hit
-                        scores[r] += idf * f * (BM25_K1 + 1) / (f + norm[r])
-                pick = np.nonzero(scores > 0)[0]
-                if len(pick) > k:
-                    kth = np.partition(scores[pick], len(pick) - k)[len(pick) - k]
-                    pick = pick[scores[pick] >= kth]
-                order = sorted(pick, key=lambda j: (-scores[j], ids[j]))[:k]
-                out_q.extend([qid] * len(order))
-                out_c.extend(ids[order].tolist())
-                out_s.extend(scores[order].tolist())
-        return pd.DataFrame({"query_id": pd.Series(out_q, dtype="int64"),
-                             "content_id": pd.Series(out_c, dtype="object"),
-                             "score": pd.Series(out_s, dtype="float64")})
-
-    return run
+def _postings(rows: pd.DataFrame, avgdl: float) -> tuple[dict[str, int], np.ndarray, np.ndarray, np.ndarray]:
+    """The places of terms in a group's posting list, where each one's rows
+    start there, and all rows and their weights, term by term."""
+    lengths = rows["terms"].str.len().to_numpy(np.int64)
+    codes, terms = pd.factorize(np.concatenate([[], *rows["terms"]]).astype(object))
+    pairs, f = np.unique(codes * len(rows) + np.repeat(np.arange(len(rows)), lengths), return_counts=True)
+    code, row = np.divmod(pairs, len(rows))
+    weights = f * (BM25_K1 + 1) / (f + BM25_K1 * (1 - BM25_B + BM25_B * lengths[row] / avgdl))
+    return dict(zip(terms, range(len(terms)))), np.searchsorted(code, np.arange(len(terms) + 1)), row, weights
+
+
+def _keyword_candidates(rows: DataFrame, queries: DataFrame, k: int, avgdl: float, rows_per_group: int,
+                        queries_per_block: int, digits: int) -> DataFrame:
+    """Top ``k`` of ``rows`` (``content_id, terms``) per query and group of rows.
+
+    A group's best weight of each term bounds the score that a query can reach
+    there.  Where that is below the ``k``-th score of an earlier group of the same
+    task, no row of the group is scored.  A task remembers one number per query.
+    """
+    folder = work_location(rows.sparkSession, "query_terms", fresh=True)
+    queries.repartition(_blocks(queries.count(), queries_per_block)).write.parquet(folder)
+
+    def score(group: pd.DataFrame, block: pd.DataFrame, floors: np.ndarray) -> Iterator[tuple]:
+        ids = group["content_id"].to_numpy()
+        places, starts, row, weights = group.attrs["postings"]
+        best = np.maximum.reduceat(weights, starts[:-1]) if len(places) else weights
+        for i, (qid, terms, idfs) in enumerate(zip(block["query_id"], block["terms"], block["idfs"])):
+            found = [(places[t], idf) for t, idf in zip(terms, idfs) if t in places]
+            if not found or sum(idf * best[t] for t, idf in found) < floors[i] - 10.0 ** -digits:
+                continue
+            scores = np.zeros(len(ids))
+            for t, idf in found:
+                scores[row[starts[t]:starts[t + 1]]] += idf * weights[starts[t]:starts[t + 1]]
+            some = np.flatnonzero(scores)
+            top = some[_best(scores[some].round(digits), ids[some], k)]
+            if len(top) == k:
+                floors[i] = max(floors[i], scores[top].min())
+            yield from zip([qid] * len(top), ids[top], scores[top])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store, path = open_store({}, folder)
+        files = [f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")]
+        read = functools.lru_cache(maxsize=1)(lambda file: pq.read_table(file, filesystem=store).to_pandas())
+        floors: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for at in range(0, len(batch), rows_per_group):
+                group = batch[at:at + rows_per_group]
+                group.attrs["postings"] = _postings(group, avgdl)
+                for file in files:
+                    block = read(file)
+                    found = list(score(group, block, floors.setdefault(file, np.zeros(len(block)))))
+                    yield pd.DataFrame(found, columns=_CANDIDATES.names)
+
+    return rows.mapInPandas(run, _CANDIDATES)
 
 
 def keyword_search(index: DataFrame, queries: DataFrame, k: int = 10,
-                   rows_per_group: int = INDEX_ROWS_PER_GROUP,
-                   queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+                   rows_per_group: int = KEYWORD_ROWS_PER_GROUP,
+                   queries_per_block: int = QUERIES_PER_BLOCK, digits: int = 12) -> DataFrame:
     """Top-``k`` rows per query by BM25 of the query's distinct terms.
 
     Collection statistics (N, average length) and document frequencies are
-    aggregates.  Scoring is blocked like exact vector search: rows are
-    hashed into groups, queries (with their terms' idf attached) into
-    blocks, and each (group, block) pair is scored in one task.  A term
-    found in most rows and most queries therefore costs CPU in the tasks
-    that hold them, never a (query, row) pair per match in a shuffle.  Only
-    rows with score > 0 rank; ties go to ``content_id``.
+    aggregates.  Rows are scored where they are scanned, against queries read in
+    blocks from the shared folder, so neither side is copied in a shuffle and a
+    term found in most rows and most queries never makes a row per match.  Only
+    rows with score > 0 rank, by the score rounded to ``digits`` decimals; ties
+    go to ``content_id``.
     """
     text = F.concat(F.coalesce(F.col("document_title"), F.lit("")), F.lit(" "),
                     F.coalesce(F.col("content_text"), F.lit("")))
-    rows = index.select("content_id", split_terms(text).alias("terms")).withColumn(
-        "dl", F.size("terms"))
-    stats = rows.agg(F.count(F.lit(1)).cast("double").alias("n"), F.avg("dl").alias("avgdl")) \
-        .first()
-    n_rows, avgdl = stats["n"], stats["avgdl"]
-    if not n_rows:
-        return _rank(rows.select(F.lit(0).cast("long").alias("query_id"), "content_id",
-                                 F.lit(0.0).alias("score")).limit(0), k)
-    df_t = rows.select("content_id", F.explode(F.array_distinct("terms")).alias("term")) \
-        .groupBy("term").agg(F.count(F.lit(1)).alias("n_t"))
+    rows = index.select("content_id", split_terms(text).alias("terms"))
+    n_rows, avgdl = rows.agg(F.count("*"), F.avg(F.size("terms"))).first()
     q_terms = queries.select(F.col("query_id").cast("long").alias("query_id"),
                              F.explode(F.array_distinct(split_terms("query_text"))).alias("term"))
-    idf = F.ln(1 + (F.lit(n_rows) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
-    q = q_terms.join(df_t, "term").groupBy("query_id").agg(
-        F.collect_list(F.struct("term", idf.alias("idf"))).alias("t"))
+    df_t = rows.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count("*").alias("n_t"))
+    idf = F.ln(1 + (F.lit(float(n_rows)) - F.col("n_t") + 0.5) / (F.col("n_t") + 0.5))
+    q = q_terms.join(df_t, "term").groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", idf.alias("idf")))).alias("t"))
     q = q.select("query_id", F.col("t.term").alias("terms"), F.col("t.idf").alias("idfs"))
-    p = _blocks(int(n_rows), rows_per_group)
-    b = _blocks(queries.count(), queries_per_block)
-    g_rows = rows.select(F.pmod(F.xxhash64("content_id"), F.lit(p)).cast("int").alias("ib"),
-                         F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("qb"),
-                         "content_id", "terms", "dl")
-    g_qs = q.select(F.explode(F.sequence(F.lit(0), F.lit(p - 1))).alias("ib"),
-                    F.pmod(F.xxhash64("query_id"), F.lit(b)).cast("int").alias("qb"),
-                    "query_id", "terms", "idfs")
-    scorer = _bm25_in_group(k, float(avgdl))
-    cands = (g_rows.groupBy("ib", "qb").cogroup(g_qs.groupBy("ib", "qb"))
-             .applyInPandas(lambda r, qq: scorer(r, qq), _CANDIDATES))
-    return _rank(cands, k)
+    found = _keyword_candidates(rows, q, k, float(avgdl or 1) or 1.0, rows_per_group, queries_per_block, digits)
+    return _rank(found, k, digits)
 
 
 def hybrid_search(vector_ranked: DataFrame, keyword_ranked: DataFrame, k: int = 5,

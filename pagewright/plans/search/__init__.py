@@ -1,4 +1,5 @@
-"""Search queries over ``search_index`` and ``search_queries``.
+"""Search queries over ``search_index`` and ``search_queries``, and the job that
+looks up knowledge-base documents for incidents.
 
 Each query is ``f(spark, tables_dir) -> DataFrame``.
 """
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewright.operators import search as se
-from pagewright.sources.tables import read_table
+from pagewright.operators import service_desk as sd
+from pagewright.operators import word_files as wf
+from pagewright.plans.index import WORD_ROOT
+from pagewright.sources.tables import materialize, read_table
 
 VECTOR_K = 5
 KEYWORD_K = 10
@@ -74,3 +78,24 @@ def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     index, queries = _index(spark, tables_dir), _queries(spark, tables_dir)
     return se.hybrid_search(se.vector_search(index, queries, HYBRID_DEPTH),
                             se.keyword_search(index, queries, HYBRID_DEPTH), VECTOR_K)
+
+
+def run_incident_articles(incidents: DataFrame, files: DataFrame, root: str = "", k: int = 3) -> DataFrame:
+    """``(request_id, rank, doc_id, document_title, score)``: for every valid
+    incident the ``k`` Word files below ``root`` that best match its subject and
+    symptom.  Unreadable files are never found."""
+    spark = incidents.sparkSession
+    reported = sd.validate_incidents(sd.first_received(incidents)).where("valid").select(
+        F.col("request_id").alias("query_id"), F.concat_ws(" ", "subject", "symptom").alias("query_text"))
+    # Written once, since the search reads the texts three times.
+    documents = materialize(wf.extract_word_files(files, root).where("error IS NULL").select(
+        F.col("doc_id").alias("content_id"), "document_title", F.col("text").alias("content_text")), spark, "word_texts")
+    found = se.keyword_search(documents, reported, k, digits=6)
+    return found.join(documents.select("content_id", "document_title"), "content_id").select(
+        F.col("query_id").alias("request_id"), "rank", F.col("content_id").alias("doc_id"), "document_title", "score")
+
+
+def incident_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three Word documents that best match each valid incident."""
+    return run_incident_articles(read_table(spark, tables_dir, "incidents"),
+                                 read_table(spark, tables_dir, "word_files", spread=True), WORD_ROOT)

@@ -1,8 +1,16 @@
+import collections
+import math
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from pagewright.operators import search as se
+from pagewright.operators import service_desk as sd
+from pagewright.operators import word_files as wf
 from pagewright.plans import load_sql, sql_names
 from pagewright.plans import search as plans
+from pagewright.plans.index import WORD_ROOT
 
 from tests.oracle import assert_same
 
@@ -124,10 +132,31 @@ def test_filter_index_by_list_and_table_agree(spark, sf001):
     assert "PushedFilters: [Or(" in plan
 
 
-def test_keyword_search_with_a_hot_term_matches_brute_force(spark):
-    import math
-    import random
+def bm25(docs, queries, k, digits=12):
+    """``(query, rank, row, score)`` by scoring every row for every query."""
+    terms = lambda text: "".join(ch for ch in text.lower() if ch.isascii() and ch.isalnum() or ch.isspace()).split()
+    docs = {i: collections.Counter(terms(text)) for i, text in docs}
+    avgdl = sum(map(collections.Counter.total, docs.values())) / len(docs)
+    holders = collections.Counter(t for own in docs.values() for t in own)
+    out = []
+    for qid, text in queries:
+        scored = []
+        for i, own in docs.items():
+            s = sum(math.log(1 + (len(docs) - holders[t] + 0.5) / (holders[t] + 0.5)) * own[t] * 2.2
+                    / (own[t] + 1.2 * (0.25 + 0.75 * own.total() / avgdl)) for t in sorted(set(terms(text))) if t in own)
+            if s > 0:
+                scored.append((-round(s, digits), i, s))
+        out += [(qid, rank, i, s) for rank, (_, i, s) in enumerate(sorted(scored)[:k], start=1)]
+    return sorted(out)
+
+
+def assert_ranked(got, want):
+    got = sorted(map(tuple, got))
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, want))
 
+
+def test_keyword_search_with_a_hot_term_matches_brute_force(spark):
     # Made-up index rows for the test: every row holds the hot term "the".
     rnd = random.Random(3)
     words = ["alpha", "beta", "gamma", "delta", "eps"]
@@ -137,31 +166,40 @@ def test_keyword_search_with_a_hot_term_matches_brute_force(spark):
     index = spark.createDataFrame(rows, "content_id string, document_title string, content_text string")
     qdf = spark.createDataFrame(queries, "query_id long, query_text string")
     got = se.keyword_search(index, qdf, 10, rows_per_group=200, queries_per_block=2).collect()
-
-    docs = {cid: (title + " " + text).lower().split() for cid, title, text in rows}
-    n, avgdl = len(docs), sum(len(t) for t in docs.values()) / len(docs)
-    df = {}
-    for terms in docs.values():
-        for t in set(terms):
-            df[t] = df.get(t, 0) + 1
-    want = []
-    for qid, text in queries:
-        terms = set("".join(ch for ch in text.lower() if ch.isalnum() or ch.isspace()).split())
-        scored = []
-        for cid, dterms in docs.items():
-            s = 0.0
-            for t in terms:
-                f = dterms.count(t)
-                if f:
-                    idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
-                    s += idf * f * 2.2 / (f + 1.2 * (0.25 + 0.75 * len(dterms) / avgdl))
-            if s > 0:
-                scored.append((-s, cid))
-        for rank, (neg, cid) in enumerate(sorted(scored)[:10], start=1):
-            want.append((qid, rank, cid, -neg))
-    got = sorted((r.query_id, r.rank, r.content_id, r.score) for r in got)
-    assert [g[:3] for g in got] == [w[:3] for w in sorted(want)]
-    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(got, sorted(want)))
+    assert_ranked(got, bm25([(i, f"{title} {text}") for i, title, text in rows], queries, 10))
+
+
+def test_keyword_search_skips_groups_without_better_rows(spark):
+    # Made-up rows in one task: the first group holds the word often, the others once.
+    rows = [(f"c{i:03d}", "", "rare " * (9 if i < 10 else 1) + "filler " * (1 if i < 10 else 9)) for i in range(100)]
+    index = spark.createDataFrame(rows, "content_id string, document_title string, content_text string").coalesce(1)
+    terms = index.select("content_id", F.split(F.trim("content_text"), " ").alias("terms"))
+    queries = spark.createDataFrame([(1, ["rare"], [1.0])], "query_id long, terms array<string>, idfs array<double>")
+    found = se._keyword_candidates(terms, queries, 5, 10.0, 10, 10, 12).collect()
+    assert [r.content_id for r in found] == ["c000", "c001", "c002", "c003", "c004"]
+
+
+def test_keyword_search_of_nothing(spark):
+    index = spark.createDataFrame([("a", None, None)], "content_id string, document_title string, content_text string")
+    queries = spark.createDataFrame([(1, "word"), (2, None)], "query_id long, query_text string")
+    assert se.keyword_search(index, queries).count() == 0
+    assert se.keyword_search(index.limit(0), queries).count() == 0
+    assert se.keyword_search(index, queries.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_incident_articles_match_brute_force(spark, folder, request):
+    tables = request.getfixturevalue(folder)
+    files = spark.read.parquet(f"{tables}/word_files.parquet")
+    documents = wf.extract_word_files(files, WORD_ROOT).where("error IS NULL").collect()
+    valid = spark.read.parquet(f"{tables}/incidents.parquet").transform(sd.first_received).transform(sd.validate_incidents).where("valid")
+    reported = [(r.request_id, f"{r.subject or ''} {r.symptom or ''}") for r in valid.orderBy("request_id").limit(60).collect()]
+    titles = {d.doc_id: d.document_title for d in documents}
+    found = plans.incident_articles(spark, tables).collect()
+    assert all(titles[r.doc_id] == r.document_title for r in found)
+    chosen = {i for i, _ in reported}
+    assert_ranked([(r.request_id, r["rank"], r.doc_id, r.score) for r in found if r.request_id in chosen],
+                  bm25([(d.doc_id, f"{d.document_title} {d.text}") for d in documents], reported, 3, 6))
 
 
 def test_vector_problems_in_order(spark):
