@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pagewright.llm import (decontamination, language, licenses, line_dedup, mixing, near_duplicates, quality, sharding,
                             token_files, url_filter)
@@ -117,10 +118,21 @@ def test_benchmark_items_in_ties(spark, odd, benchmark):
     assert len(texts) == 3 and all("thing6, word9 and" in t and "word7 " not in t for t in texts)
 
 
-def test_beyond_the_broadcast_bound(spark, odd, benchmark, monkeypatch):
-    want = sorted(map(str, decontamination.find_passages(odd, benchmark).collect()))
-    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
-    assert sorted(map(str, decontamination.find_passages(odd, benchmark).collect())) == want
+def test_several_scans_find_what_one_finds(spark, odd):
+    items = spark.createDataFrame([(1, PROSE[:400]), (2, PROSE[300:]), (3, "thing5 word6"), (4, "É é"), (5, None)], "item_id long, text string")
+    assert decontamination.benchmark_windows(items).count() > 100
+    find = lambda **how: sorted(map(str, decontamination.find_passages(odd, items, **how).collect()))
+    assert find(hashes_per_scan=40) == find()
+
+
+@pytest.mark.parametrize("remove", ["documents", "spans"])
+def test_decontamination_keeps_columns_of_any_name(spark, odd, benchmark, remove):
+    names = ["hit_id", "hit_hash", "spans", "text_hash", "doc", "place"]
+    more = odd.select("*", *[F.lit(n).alias(n) for n in names])
+    left = decontamination.decontaminate(more, benchmark, remove=remove)
+    assert left.columns == more.columns and left.where("spans != 'spans' OR doc != 'doc'").count() == 0
+    plain = decontamination.decontaminate(odd, benchmark, remove=remove)
+    assert sorted(map(str, left.drop(*names).collect())) == sorted(map(str, plain.collect()))
 
 
 def test_deleting_documents_undoes_adding_them(spark):
