@@ -11,6 +11,14 @@ from pyspark.sql.types import StructField, StructType
 from pagewright.llm.textscan import Piece, pieces
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def annotate(docs: DataFrame, fields: Sequence[StructField],
              scan: Callable[[Piece], dict], keep: Sequence[str] | None = None,
              text: str = "text", setup: Callable[[], object] | None = None,

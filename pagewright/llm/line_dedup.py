@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField
 
-from pagewright.llm.common import annotate
+from pagewright.llm.common import annotate, free_name
 from pagewright.llm.textscan import CHARACTER, Piece, Spans, VISIBLE, mix
 from pagewright.sources.tables import materialize
 
@@ -206,14 +206,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, references: Data
         references = materialize(line_references(docs), spark, "line_references")
     repeated = materialize(repeated_lines(references, min_docs), spark, "repeated_lines")
     filters = materialize(build_filters(repeated), spark, "line_filters")
+    drop_id, drop_keys = free_name(docs, "drop_id"), free_name(docs, "drop_keys")
     drops = (maybe_repeated(references, filters).join(repeated, "line_key").where("doc_id < last_doc")
-             .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_list("line_key").alias("drop_keys")))
+             .groupBy(F.col("doc_id").alias(drop_id)).agg(F.collect_list("line_key").alias(drop_keys)))
 
     def scan(piece: Piece) -> dict:
         lines, keyed, keys = _line_keys(piece)
         bounds = np.searchsorted(keyed, lines.bounds)
         dropped, digests, texts = np.zeros(len(piece), np.int64), [], []
-        for i, gone in enumerate(piece.rows.column("drop_keys").to_pylist()):
+        for i, gone in enumerate(piece.rows.column(drop_keys).to_pylist()):
             start, end = piece.offsets[i], piece.offsets[i + 1]
             left = piece.data[start:end].tobytes()
             if gone:
@@ -230,5 +231,5 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, references: Data
     keep = docs.columns if keep is None else keep
     fields = [StructField("n_lines", LongType()), StructField("n_dropped", LongType()),
               StructField("kept_sha256", StringType())] + [StructField("kept_text", StringType())] * with_text
-    joined = docs.select(*dict.fromkeys([*keep, "doc_id", "text"])).join(drops, F.col("doc_id") == F.col("drop_id"), "left")
-    return annotate(joined, fields, scan, keep=keep, needs=["drop_keys"])
+    joined = docs.select(*dict.fromkeys([*keep, "doc_id", "text"])).join(drops, F.col("doc_id") == F.col(drop_id), "left")
+    return annotate(joined, fields, scan, keep=keep, needs=[drop_keys])

@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField
 
-from pagewright.llm.common import annotate
+from pagewright.llm.common import annotate, free_name
 from pagewright.llm.textscan import Piece, VISIBLE, mix, short_runs, windows
 from pagewright.sources.tables import materialize
 
@@ -279,7 +279,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80
     repeated exactly stays once.  Different texts under one ``doc_id`` are
     different documents, and so are those of rows without ``doc_id``, which stay
     only where no other document of their group has one."""
-    key = "near_duplicate_key"
+    key = free_name(docs, "near_duplicate_key")
     docs = _with_keys(spark, docs, key)
     verdicts = near_duplicates(spark, docs.select(F.col(key).alias("doc_id"), "text"), percent)
     verdicts = materialize(verdicts.select(F.col("doc_id").alias(key), "kept"), spark, "verdicts")

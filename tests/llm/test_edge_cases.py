@@ -135,6 +135,15 @@ def test_decontamination_keeps_columns_of_any_name(spark, odd, benchmark, remove
     assert sorted(map(str, left.drop(*names).collect())) == sorted(map(str, plain.collect()))
 
 
+def test_line_and_duplicate_removal_keep_columns_of_any_name(spark, odd):
+    names = ["drop_id", "drop_keys", "near_duplicate_key"]
+    more = odd.select("*", *[F.lit(n).alias(n) for n in names])
+    alone = near_duplicates.drop_near_duplicates(spark, more)
+    assert alone.columns == more.columns and alone.count() == near_duplicates.drop_near_duplicates(spark, odd).count()
+    for left in (alone, line_dedup.remove_repeated_lines(spark, more)):
+        assert {tuple(r) for r in left.select(*names).collect()} == {tuple(names)}
+
+
 def test_deleting_documents_undoes_adding_them(spark):
     line = "a line that several documents share"
     first = table(spark, [(n, f"{line}\nown {n}", "en", "a") for n in (1, 2)])
