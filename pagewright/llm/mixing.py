@@ -18,11 +18,13 @@ tokens weigh 1.  How often a document of a cell is taken depends on its
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagewright.operators.common import bounded_broadcast
 from pagewright.sources.tables import materialize
 
 GROUPS = ("source", "lang", "topic")
@@ -51,7 +53,8 @@ def topic(text: Column, topics: Sequence[tuple[str, Sequence[str]]] = TOPICS) ->
 def rake(spark: SparkSession, cells: DataFrame, groups: Sequence[str] = GROUPS, alpha: float = ALPHA,
          tolerance: float = 1e-3, rounds: int = 25) -> DataFrame:
     """``cells`` (the groups and their ``tokens``) with ``weight``, so that
-    weighted token shares meet the tempered targets within ``tolerance``."""
+    weighted token shares meet the tempered targets within ``tolerance``; a warning
+    is logged where ``rounds`` rounds don't get there."""
     whole = cells.agg(F.sum("tokens")).first()[0] or 1
     for g in groups:
         targets = cells.groupBy(g).agg((F.sum("tokens") / whole).alias("share"))
@@ -66,8 +69,10 @@ def rake(spark: SparkSession, cells: DataFrame, groups: Sequence[str] = GROUPS,
                 "weight", F.when(F.col("held") > 0, F.col("weight") * F.col(f"{g}_target") / F.col("held")).otherwise(F.col("weight"))).drop("held")
         cells = materialize(cells, spark, "raked_cells")
         off = cells.select(*[F.when(held(g) > 0, F.abs(held(g) / F.col(f"{g}_target") - 1)).otherwise(0.0).alias(g) for g in groups])
-        if (off.agg(F.max(F.greatest(*groups))).first()[0] or 0.0) <= tolerance:
+        if (off.agg(F.max(F.array_max(F.array(*groups)))).first()[0] or 0.0) <= tolerance:
             break
+    else:
+        logging.getLogger(__name__).warning("the weights miss their targets by more than %s after %d rounds", tolerance, rounds)
     return cells.select(*groups, "tokens", F.when(F.col("tokens") > 0, F.col("weight")).otherwise(1.0).alias("weight"))
 
 
@@ -82,8 +87,8 @@ def _draw(spark: SparkSession, rows: DataFrame, counts: DataFrame, keep: float,
     cells = rake(spark, counts.groupBy(*GROUPS).agg(F.sum("n_tokens").alias("tokens")), alpha=alpha)
     sums = cells.agg(F.sum("tokens").alias("all"), F.sum(F.col("tokens") * F.col("weight")).alias("weighted")).first()
     scale = keep * sums["all"] / sums["weighted"] if sums["weighted"] else keep
-    # Cells are few and of very uneven size: rows stay where they are.
-    weights = F.broadcast(cells.select(*[F.col(g).alias(f"cell_{g}") for g in GROUPS], "weight"))
+    # Cells are of very uneven size, so rows stay where they are while cells are few.
+    weights = bounded_broadcast(cells.select(*[F.col(g).alias(f"cell_{g}") for g in GROUPS], "weight"))
     same = F.lit(True)
     for g in GROUPS:
         same = same & F.col(g).eqNullSafe(F.col(f"cell_{g}"))

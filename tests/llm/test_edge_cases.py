@@ -144,6 +144,16 @@ def test_line_and_duplicate_removal_keep_columns_of_any_name(spark, odd):
         assert {tuple(r) for r in left.select(*names).collect()} == {tuple(names)}
 
 
+def test_raking_reports_targets_it_misses(spark, caplog):
+    # Sources and languages that always come together can't meet targets of their own.
+    cells = spark.createDataFrame([("a", "en", 90), ("b", "de", 9), ("b", "fr", 1)], "source string, lang string, tokens long")
+    mixing.rake(spark, cells, ["source", "lang"], rounds=1)
+    assert "miss their targets" in caplog.text
+    caplog.clear()
+    mixing.rake(spark, cells, ["source"], rounds=2)
+    assert not caplog.text
+
+
 def test_deleting_documents_undoes_adding_them(spark):
     line = "a line that several documents share"
     first = table(spark, [(n, f"{line}\nown {n}", "en", "a") for n in (1, 2)])
