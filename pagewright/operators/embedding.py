@@ -2,9 +2,10 @@
 
 The model is pluggable: an encoder is any picklable object with
 ``text_vectors(pd.Series[str]) -> list[np.ndarray]`` and
-``image_vectors(pd.Series[bytes]) -> list[np.ndarray]``, called on Arrow
-batches inside a pandas UDF, so a hosted or local multimodal model slots in
-without changing the jobs.
+``image_vectors(pd.Series[bytes]) -> list[np.ndarray]``, called on some
+hundred values at a time inside an Arrow UDF, so a hosted or local multimodal
+model slots in without changing the jobs.  Vectors take far more room than most
+texts, so a task never holds those of a whole Arrow batch.
 
 ``HashingEncoder`` is the built-in encoder: signed feature hashing
 (Weinberger et al. 2009) of word terms for text and of byte trigrams for
@@ -17,9 +18,11 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -28,6 +31,9 @@ from pagewright.functions.vectors import DIMENSION
 
 _TERM = re.compile(r"[a-z0-9]+")
 
+#: Values that are turned into vectors at a time.
+ROWS_AT_ONCE = 256
+
 
 class HashingEncoder:
     """Signed feature hashing into ``dim`` floats (see module docstring)."""
@@ -67,24 +73,25 @@ class HashingEncoder:
         return [self.image_vector(b) for b in blobs]
 
 
-def text_embedding(col: Column | str, encoder=None) -> Column:
-    """Column of ``array<float>`` vectors of a text column."""
-    enc = encoder or HashingEncoder()
+def vector_column(encode: Callable[[pd.Series], list], col: Column | str) -> Column:
+    """Column of ``array<float>`` vectors that ``encode`` makes of ``col``."""
 
-    @F.pandas_udf(ArrayType(FloatType()))
-    def embed(texts: pd.Series) -> pd.Series:
-        return pd.Series(enc.text_vectors(texts))
+    @F.arrow_udf(ArrayType(FloatType()))
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                vectors = encode(batch.slice(at, ROWS_AT_ONCE).to_pandas())
+                yield pa.array(vectors, pa.list_(pa.float32()), from_pandas=True)
 
     return embed(F.col(col) if isinstance(col, str) else col)
 
 
+def text_embedding(col: Column | str, encoder=None) -> Column:
+    """Column of ``array<float>`` vectors of a text column."""
+    return vector_column((encoder or HashingEncoder()).text_vectors, col)
+
+
 def image_embedding(col: Column | str, encoder=None) -> Column:
     """Column of ``array<float>`` vectors of an image-bytes column; null
     bytes give a null vector."""
-    enc = encoder or HashingEncoder()
-
-    @F.pandas_udf(ArrayType(FloatType()))
-    def embed(blobs: pd.Series) -> pd.Series:
-        return pd.Series(enc.image_vectors(blobs))
-
-    return embed(F.col(col) if isinstance(col, str) else col)
+    return vector_column((encoder or HashingEncoder()).image_vectors, col)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pagewright.operators import documents as dc
 from pagewright.operators import index as ix
 from pagewright.operators import search as se
-from pagewright.operators.embedding import HashingEncoder
+from pagewright.operators.embedding import HashingEncoder, text_embedding
 from pagewright.plans import documents as doc_plans
 from pagewright.plans import index as plans
 from pagewright.sources.blobs import describe_files
@@ -154,3 +154,18 @@ def test_word_documents(spark, tmp_path):
     assert open(f"{out}/pictures/{doc_id}/1", "rb").read() == b"picture"
     errors = spark.read.parquet(*map(str, tmp_path.glob("word_errors/*"))).collect()
     assert {e["path"] for e in errors} == {"in/b.doc", "in/c.docx", "in/f.docx"}
+
+
+class CountingEncoder:
+    """A text's vector is the number of texts that were encoded with it."""
+
+    def text_vectors(self, texts):
+        return [None if t is None else np.array([len(texts)], np.float32) for t in texts]
+
+
+def test_few_vectors_are_held_at_once(spark):
+    texts = spark.range(0, 2_000, 1, 1).select("id", F.when(F.col("id") % 7 != 0, F.col("id").cast("string")).alias("text"))
+    rows = texts.select("id", text_embedding("text", CountingEncoder()).alias("v")).collect()
+    assert [r.id for r in rows] == list(range(2_000))
+    assert all((r.v is None) == (r.id % 7 == 0) for r in rows)
+    assert max(r.v[0] for r in rows if r.v) <= 256
