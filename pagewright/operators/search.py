@@ -49,7 +49,7 @@ RRF_K = 60
 # Bounds on the rows one scoring task holds at a time.
 INDEX_ROWS_PER_GROUP = 10_000
 KEYWORD_ROWS_PER_GROUP = 2_000
-QUERIES_PER_BLOCK = 8_192
+QUERIES_PER_BLOCK = 1_024
 
 
 def index_vector_check(index: DataFrame, dim: int = DIMENSION) -> DataFrame:
@@ -121,12 +121,32 @@ SCREEN_DIMS = 256
 MARGIN = 2.0
 
 
-def _unit_vectors(column: pa.Array) -> np.ndarray:
-    """The rows of a list column (all of one length) scaled to unit length."""
-    m = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _vectors(column: pa.Array) -> np.ndarray:
+    """The rows of a list column (all of one length), not copied."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _unit(m: np.ndarray) -> np.ndarray:
+    """The rows of ``m`` in double precision, scaled to unit length."""
+    m = m.astype(np.float64)
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def _parts(m: np.ndarray) -> Iterator[slice]:
+    """Stretches of rows few enough to be held in double precision."""
+    return (slice(at, at + 512) for at in range(0, len(m), 512))
+
+
+def _products(q: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The cosines of the unit vectors ``q`` with the rows of ``m``."""
+    out = np.empty((len(q), len(m)))
+    for part in _parts(m):
+        rows = m[part].astype(np.float64)
+        out[:, part] = q @ rows.T
+        out[:, part] /= np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    return out
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[int]:
     """Places of the ``k`` highest scores, ties by id."""
     pick = np.arange(len(scores))
@@ -160,20 +180,20 @@ def _cosines(m: np.ndarray, q: np.ndarray, k: int, low_m: np.ndarray | None, low
     """For each query the places of the rows scored, and their cosines: all
     rows, or those the subspace vectors ``low_m`` and ``low_q`` leave."""
     if low_m is None or len(m) <= k:
-        yield from ((slice(None), s) for s in q @ m.T)
+        yield from ((slice(None), s) for s in _products(q, m))
         return
     close, near = low_q @ low_m.T, []
     spread = margin * (1 / low_m.shape[1] - 1 / m.shape[1]) ** 0.5
     for vec, s in zip(q, close):
         top = np.argpartition(s, len(s) - k)[len(s) - k:]
-        floor = (m[top] @ vec).min()
+        floor = _products(vec[None], m[top]).min()
         # Rows of a tight cluster share one error, so all may lie below the floor they set.
         near.append(np.flatnonzero(s >= min(s[top].min(), floor - spread * (1 - floor ** 2) - 1e-6)))
     # Where the screen leaves many rows, one product over all is faster.
     many = np.array([len(n) > len(m) // 16 for n in near])
-    whole = iter(q[many] @ m.T)
+    whole = iter(_products(q[many], m))
     for vec, own, full in zip(q, near, many):
-        yield (slice(None), next(whole)) if full else (own, m[own] @ vec)
+        yield (slice(None), next(whole)) if full else (own, _products(vec[None], m[own])[0])
 
 
 def scan_candidates(rows: DataFrame, qs: DataFrame, k: int, rows_per_group: int = INDEX_ROWS_PER_GROUP,
@@ -188,7 +208,7 @@ def scan_candidates(rows: DataFrame, qs: DataFrame, k: int, rows_per_group: int
     def project(vectors: np.ndarray) -> np.ndarray | None:
         if screen is None:
             return None
-        low = (vectors @ screen).astype(np.float32)
+        low = np.concatenate([(_unit(vectors[part]) @ screen).astype(np.float32) for part in _parts(vectors)])
         return low / np.maximum(np.linalg.norm(low, axis=1, keepdims=True), 1e-30)
 
     def score(ids: np.ndarray, m: np.ndarray, low: np.ndarray | None, qids: np.ndarray, q: np.ndarray):
@@ -208,13 +228,13 @@ def scan_candidates(rows: DataFrame, qs: DataFrame, k: int, rows_per_group: int
             table = pq.read_table(file, filesystem=store).combine_chunks()
             if not len(table):
                 return np.empty(0, np.int64), np.empty((0, 0))
-            return table["query_id"].to_numpy(), _unit_vectors(table["vec"].combine_chunks())
+            return table["query_id"].to_numpy(), _unit(_vectors(table["vec"].combine_chunks()))
 
         for batch in batches:
             for at in range(0, len(batch), rows_per_group):
                 group = batch.slice(at, rows_per_group)
                 ids = np.array(group.column("content_id").to_pylist(), dtype=object)
-                m = _unit_vectors(group.column("vec"))
+                m = _vectors(group.column("vec"))
                 low = project(m)
                 for file in files:
                     found = list(score(ids, m, low, *block(file)))

@@ -1,5 +1,6 @@
 import os
 import tempfile
+import tracemalloc
 
 import pytest
 from pyspark.sql import SparkSession
@@ -20,6 +21,27 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
+@pytest.fixture
+def peak_of_task(spark, monkeypatch):
+    """``peak_of_task(job, batch)``: bytes that the Arrow function of the frame
+    that ``job()`` makes last allocates at once for ``batch``."""
+    frame, functions = type(spark.range(0)), []
+    made = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, run, *rest, **named: (functions.append(run), made(df, run, *rest, **named))[1])
+
+    def peak(job, batch):
+        job()
+        tracemalloc.start()
+        try:
+            for _ in functions[-1](iter([batch])):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    return peak
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -2,6 +2,8 @@ import collections
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,3 +222,11 @@ def test_vector_problems_in_order(spark):
         "query_id long, query_text string, query_embedding array<float>")
     q = {r.query_id: r.problem for r in se.query_vector_check(queries).collect()}
     assert q == {2: "no_text", 3: "missing", 4: "zero_vector"}
+
+
+def test_vector_scan_makes_no_second_copy_of_the_index(spark, peak_of_task):
+    rows = np.random.default_rng(3).standard_normal((4_000, 1024)).astype(np.float32)
+    queries = spark.createDataFrame([(i, rows[i].tolist()) for i in range(3)], "query_id long, vec array<float>")
+    index = spark.createDataFrame([("a", rows[0].tolist())], "content_id string, vec array<float>")
+    batch = pa.RecordBatch.from_pydict({"content_id": [str(i) for i in range(4_000)], "vec": pa.array(list(rows))})
+    assert peak_of_task(lambda: se.scan_candidates(index, queries, 5), batch) < rows.nbytes
