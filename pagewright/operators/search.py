@@ -309,21 +309,23 @@ def _keyword_candidates(rows: DataFrame, queries: DataFrame, k: int, avgdl: floa
                 floors[i] = max(floors[i], scores[top].min())
             yield from zip([qid] * len(top), ids[top], scores[top])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store({}, folder)
         files = [f.path for f in store.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet")]
         read = functools.lru_cache(maxsize=1)(lambda file: pq.read_table(file, filesystem=store).to_pandas())
         floors: dict[str, np.ndarray] = {}
         for batch in batches:
             for at in range(0, len(batch), rows_per_group):
-                group = batch[at:at + rows_per_group]
+                group = batch.slice(at, rows_per_group).to_pandas()
                 group.attrs["postings"] = _postings(group, avgdl)
                 for file in files:
                     block = read(file)
                     found = list(score(group, block, floors.setdefault(file, np.zeros(len(block)))))
-                    yield pd.DataFrame(found, columns=_CANDIDATES.names)
+                    if found:
+                        kinds = (pa.int64(), batch.column("content_id").type, pa.float64())
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found), kinds)), names=_CANDIDATES.names)
 
-    return rows.mapInPandas(run, _CANDIDATES)
+    return rows.mapInArrow(run, StructType([_CANDIDATES["query_id"], rows.schema["content_id"], _CANDIDATES["score"]]))
 
 
 def keyword_search(index: DataFrame, queries: DataFrame, k: int = 10,

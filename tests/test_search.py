@@ -230,3 +230,12 @@ def test_vector_scan_makes_no_second_copy_of_the_index(spark, peak_of_task):
     index = spark.createDataFrame([("a", rows[0].tolist())], "content_id string, vec array<float>")
     batch = pa.RecordBatch.from_pydict({"content_id": [str(i) for i in range(4_000)], "vec": pa.array(list(rows))})
     assert peak_of_task(lambda: se.scan_candidates(index, queries, 5), batch) < rows.nbytes
+
+
+def test_keyword_scan_unpacks_one_group_at_a_time(spark, peak_of_task):
+    index = spark.createDataFrame([("a", "t", "some words")], "content_id string, document_title string, content_text string")
+    queries = spark.createDataFrame([(1, "words")], "query_id long, query_text string")
+    search = lambda rows: lambda: se.keyword_search(index, queries, 5, rows_per_group=rows)
+    batch = pa.RecordBatch.from_pydict({"content_id": [str(i) for i in range(4_000)],
+                                        "terms": [[f"w{i}", "words", *map(str, range(50))] for i in range(4_000)]})
+    assert peak_of_task(search(250), batch) < peak_of_task(search(4_000), batch) / 4
