@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pagewright.functions.text import normalize_whitespace
 from pagewright.functions.vectors import DIMENSION
 from pagewright.operators import search
+from pagewright.operators.embedding import ROWS_AT_ONCE, text_embedding, vector_column
 from pagewright.sources.tables import materialize
 
 SIDE = 32
@@ -160,8 +161,8 @@ def fit_joint_space(pictures: DataFrame, dim: int = DIMENSION, ridge: float = RI
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((FEATURES, FEATURES + dim))
-        for batch in batches:
-            pairs = [(describe_picture(b), describe_text(t, dim)) for b, t in zip(*(c.to_pylist() for c in batch.columns))]
+        for part in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, len(b), ROWS_AT_ONCE)):
+            pairs = [(describe_picture(b), describe_text(t, dim)) for b, t in zip(*(c.to_pylist() for c in part.columns))]
             pairs = [p for p in pairs if p[0] is not None and p[1] is not None]
             if pairs:
                 x, y = map(np.stack, zip(*pairs))
@@ -183,17 +184,12 @@ def picture_search(pictures: DataFrame, k: int = 5) -> DataFrame:
     pictures = pictures.select("picture_id", caption_text("caption").alias("caption"), "image_bytes")
     space = fit_joint_space(pictures)
 
-    @F.pandas_udf("array<float>")
-    def picture_vector(blobs: pd.Series, captions: pd.Series) -> pd.Series:
-        return pd.Series([space.unseen_vector(b, c) for b, c in zip(blobs, captions)], dtype=object)
-
-    @F.pandas_udf("array<float>")
-    def text_vector(texts: pd.Series) -> pd.Series:
-        return pd.Series(space.text_vectors(texts), dtype=object)
+    def unseen_vectors(rows: pd.Series) -> list:
+        return [space.unseen_vector(r["image_bytes"], r["caption"]) for r in rows]
 
     captions = pictures.where("caption IS NOT NULL").select("caption").distinct().withColumn("query_id", F.xxhash64("caption"))
-    index = pictures.select(F.col("picture_id").alias("content_id"), picture_vector("image_bytes", "caption").alias("content_embedding"))
-    queries = captions.select("query_id", text_vector("caption").alias("query_embedding"))
+    index = pictures.select(F.col("picture_id").alias("content_id"), vector_column(unseen_vectors, F.struct("image_bytes", "caption")).alias("content_embedding"))
+    queries = captions.select("query_id", text_embedding("caption", space).alias("query_embedding"))
     # Written once, since the search looks at every vector several times.
     spark = pictures.sparkSession
     found = search.vector_search(materialize(index, spark, "picture_vectors"), materialize(queries, spark, "caption_vectors"), k)

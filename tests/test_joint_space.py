@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +86,11 @@ def test_no_pictures(spark, pictures):
 def test_query_columns(spark, sf001):
     found = index.picture_search(spark, sf001)
     assert dict(found.dtypes) == {"caption": "string", "rank": "int", "picture_id": "bigint", "score": "double"}
+
+
+def test_fitting_holds_few_pictures_at_once(spark, peak_of_task):
+    picture = png(np.full((4, 4, 3), 200), 0)
+    frame = spark.createDataFrame([(bytearray(picture), "red bird")], "image_bytes binary, caption string")
+    batch = pa.RecordBatch.from_pydict({"image_bytes": [picture] * 3_000, "caption": ["red bird"] * 3_000})
+    vectors = 3_000 * (joint_space.FEATURES + 1024) * 8
+    assert peak_of_task(lambda: joint_space.fit_joint_space(frame), batch) < vectors / 2
