@@ -87,10 +87,9 @@ def write_files(df: DataFrame, path_col: str, bytes_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs_cache: dict = {}
         for batch in batches:
-            paths = batch.column(path_col).to_pylist()
-            blobs = batch.column(bytes_col).to_pylist()
             written, errors = [], []
-            for p, b in zip(paths, blobs):
+            # One file's bytes at a time are copied out of the batch.
+            for p, b in ((p.as_py(), b.as_py()) for p, b in zip(batch.column(path_col), batch.column(bytes_col))):
                 if b is None:
                     written.append(False)
                     errors.append(f"{bytes_col} is null")
