@@ -17,6 +17,9 @@ from pagewright.functions.text import clean_text, split_lines, split_tokens
 from pagewright.operators.common import bounded_broadcast, running_total, top_k
 from pagewright.sources.tables import materialize
 
+#: Lines that a task may count the words of, where it counts them per document.
+LINES_PER_TASK = 100_000
+
 
 def lines_from_documents(docs: DataFrame, text_col: str = "text", corpus_col: str = "lang",
                          key_col: str = "doc_id") -> DataFrame:
@@ -38,6 +41,17 @@ def file_lines(files: DataFrame) -> DataFrame:
         "file_path", F.posexplode(lines).alias("line_no", "line")).withColumn("line_no", F.col("line_no").cast("long"))
 
 
+def deal_lines(lines: DataFrame, per_task: int = LINES_PER_TASK) -> DataFrame:
+    """``lines`` over as many tasks as keep each at about ``per_task`` lines.
+
+    For counts per document and word: a task holds one for nearly every other
+    word that it reads, and a split of a compressed table can be huge.  Lines of
+    one document stay together in long stretches, so its words meet early.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / per_task))
+    return lines.repartition(tasks, F.col("file_path"), F.floor(F.col("line_no") / 10_000))
+
+
 def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``clean_line`` to each line (see ``clean_text``)."""
     keep = keep if keep is not None else [c for c in lines.columns if c != "line"]

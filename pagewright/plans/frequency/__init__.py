@@ -94,8 +94,8 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """tf, idf and tf-idf per text file and word (stop words kept)."""
-    lines = _lines(spark, tables_dir).select("file_path", "line")
-    return fq.tf_idf(fq.tokenize(lines, ["file_path"]), lines.select("file_path"))
+    lines = read_table(spark, tables_dir, "text_lines")
+    return fq.tf_idf(fq.tokenize(fq.deal_lines(lines), ["file_path"]), lines.select("file_path"))
 
 
 def sample_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

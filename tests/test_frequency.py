@@ -132,3 +132,12 @@ def test_lines_of_text_files(spark):
         assert r["line_no"] == len(lines.setdefault(r["file_path"], []))
         lines[r["file_path"]].append(r["line"])
     assert lines == {"a": ["one", "", "two", "three"], "c": [""], "d": ["x\u2028y\x0bz", ""], "e": ["last"]}
+
+
+def test_lines_per_task_are_bounded(spark):
+    lines = spark.range(0, 60_000, 1, 1).select(
+        F.lit("one.txt").alias("file_path"), F.col("id").alias("line_no"), F.lit("a b").alias("line"))
+    tasks = lines.sparkSession.sparkContext.defaultParallelism * 3
+    dealt = fq.deal_lines(lines, per_task=60_000 // tasks)
+    assert dealt.count() == 60_000 and dealt.rdd.getNumPartitions() >= tasks
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
