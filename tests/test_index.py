@@ -1,6 +1,7 @@
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from pagewright.operators import search as se
 from pagewright.operators.embedding import HashingEncoder, text_embedding
 from pagewright.plans import documents as doc_plans
 from pagewright.plans import index as plans
-from pagewright.sources.blobs import describe_files
+from pagewright.sources.blobs import describe_files, write_files
 
 
 def _mounts(out):
@@ -169,3 +170,10 @@ def test_few_vectors_are_held_at_once(spark):
     assert [r.id for r in rows] == list(range(2_000))
     assert all((r.v is None) == (r.id % 7 == 0) for r in rows)
     assert max(r.v[0] for r in rows if r.v) <= 256
+
+
+def test_one_file_at_a_time_is_copied(spark, peak_of_task, tmp_path):
+    frame = spark.createDataFrame([("x", bytearray(b"x"))], "path string, content binary")
+    batch = pa.RecordBatch.from_pydict({"path": [f"{tmp_path}/{i}" for i in range(20)], "content": [bytes([i]) * 500_000 for i in range(20)]})
+    assert peak_of_task(lambda: write_files(frame, "path", "content"), batch) < 3_000_000
+    assert (tmp_path / "7").read_bytes() == b"\x07" * 500_000
