@@ -51,6 +51,30 @@ def test_random_families(spark, percent):
     assert groups(spark, rows, percent) == Counter(r[:3] for r in brute.near_duplicates(rows, percent))
 
 
+def test_full_sets_only_of_pairs_that_may_link(spark, monkeypatch):
+    """Long texts that have one passage in common, and two near copies."""
+    made, write = {}, similarity_join.materialize
+
+    def kept(df, spark, name):
+        made.setdefault(name, []).append(write(df, spark, name))
+        return made[name][-1]
+
+    monkeypatch.setattr(similarity_join, "materialize", kept)
+    monkeypatch.setattr(similarity_join, "DEFAULT_BROADCAST_ROWS", 0)
+    passage = [f"p{k}" for k in range(150)]
+    # What a text repeats is more frequent than the passage, which comes first.
+    rows = [(n, " ".join(passage + [f"d{n}w{k}" for k in range(1000)] * 12)) for n in range(6)]
+    rows.append((9, rows[5][1] + " end"))
+    assert groups(spark, rows) == Counter(r[:3] for r in brute.near_duplicates(rows, 80))
+    assert {r["doc_id"] for df in made["members"] for r in df.collect()} == {5, 9}
+
+
+def test_marked_rows(spark):
+    docs = table(spark, [(n, "text") for n in range(-500, 500)] + [(None, "text")])
+    got = {r["doc_id"] for r in similarity_join._marked(docs, docs.where("doc_id % 7 = 0")).collect()}
+    assert {n for n in range(-500, 500) if n % 7 == 0} <= got and len(got) < 200
+
+
 def test_documents_without_text_or_id(spark):
     text = " ".join(f"w{k}" for k in range(50))
     got = groups(spark, [(5, text), (5, text), (None, text), (2, text + " more"), (7, None), (8, " \n"), (None, "")])
