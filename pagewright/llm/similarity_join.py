@@ -19,7 +19,7 @@ Two sets link when 100 * intersection >= percent * union.
    bounds their distance, which rules out most pairs of two families of copies.
 
 Pairs pass a length filter and a positional filter (what can still be shared
-after the number that brought them together) where they are made, and a suffix
+after the number that brought them together) where they are made, and a
 parity filter before their full sets are fetched and compared, once per pair:
 every member flips one bit, so two sets differ by at least as many members as
 their bits.
